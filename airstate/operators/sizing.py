@@ -1,0 +1,19 @@
+"""Join-side sizing: broadcast a side only after checking that it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows of a side that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``side`` for broadcast when it holds at most ``limit`` rows.
+
+    The count is one small action.  A larger side is returned unhinted and
+    the join falls back to a shuffle join chosen by the optimizer.
+    """
+    n = side.limit(limit + 1).count()
+    return F.broadcast(side) if n <= limit else side
