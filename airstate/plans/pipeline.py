@@ -117,3 +117,22 @@ def preview_current(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
     from airstate.operators.snapshots import preview
 
     return preview(refine_current(spark, data_dir), n)
+
+
+# An embedded, in-process database: only this JVM sees it.  Deployments set
+# ``spark.airstate.jdbc.url`` to their database's URL.
+EMBEDDED_JDBC_URL = "jdbc:derby:memory:airstate;create=true"
+BRONZE_DB_TABLE = "BRONZE_STATES"
+
+
+def database_url(spark: SparkSession) -> str:
+    return spark.conf.get("spark.airstate.jdbc.url", EMBEDDED_JDBC_URL)
+
+
+def export_bronze_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the newest bronze snapshot into the database table; returns the rows it holds for it."""
+    from airstate.operators.snapshots import latest_snapshot
+    from airstate.sources.database import export_snapshot
+
+    snapshot = latest_snapshot(inputs.bronze(spark, data_dir))
+    return export_snapshot(spark, snapshot, database_url(spark), BRONZE_DB_TABLE)
