@@ -119,14 +119,21 @@ def preview_current(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
     return preview(refine_current(spark, data_dir), n)
 
 
-# An embedded, in-process database: only this JVM sees it.  Deployments set
-# ``spark.airstate.jdbc.url`` to their database's URL.
-EMBEDDED_JDBC_URL = "jdbc:derby:memory:airstate;create=true"
 BRONZE_DB_TABLE = "BRONZE_STATES"
 
 
 def database_url(spark: SparkSession) -> str:
-    return spark.conf.get("spark.airstate.jdbc.url", EMBEDDED_JDBC_URL)
+    """The database of the relational copy: ``spark.airstate.jdbc.url`` when set.
+
+    Otherwise a fresh embedded in-memory database, which only this JVM sees
+    (so only local mode can write to it from the executors).
+    """
+    url = spark.conf.get("spark.airstate.jdbc.url", None)
+    if url:
+        return url
+    import uuid
+
+    return f"jdbc:derby:memory:airstate-{uuid.uuid4().hex[:12]};create=true"
 
 
 def export_bronze_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

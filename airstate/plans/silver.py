@@ -248,7 +248,7 @@ SELECT icao24, callsign, origin_country, longitude, latitude, vertical_rate, ver
 FROM ({CURRENT_SILVER_SQL}) WHERE isPoland"""
 
 
-def find_callsign(spark: SparkSession, data_dir: str, cs: str = "DLH4CK") -> DataFrame:
+def find_callsign(spark: SparkSession, data_dir: str, cs: str = "fbd5262") -> DataFrame:
     """Newest-snapshot reports whose callsign matches ``cs`` (trimmed, ASCII case ignored)."""
     s = current_silver(spark, data_dir)
     wanted = cs.strip(" \t\r\n\f\v").lower()
@@ -258,6 +258,12 @@ def find_callsign(spark: SparkSession, data_dir: str, cs: str = "DLH4CK") -> Dat
     return s.where(trimmed == F.lit(wanted)).select(*_FIND_COLUMNS)
 
 
+FIND_CALLSIGN_SQL = f"""
+SELECT icao24, callsign, longitude, latitude, baro_altitude, velocity, true_track, vertical_category, isPoland,
+       ingestion_timestamp
+FROM ({CURRENT_SILVER_SQL})
+WHERE lower(regexp_replace(callsign, '^\\s+|\\s+$', '', 'g')) = 'fbd5262'"""
+
 _FIND_COLUMNS = [
     "icao24", "callsign", "longitude", "latitude", "baro_altitude", "velocity",
     "true_track", "vertical_category", REGION_FLAG, STAMP,
@@ -341,3 +347,96 @@ ASOF_CURRENT_SQL = silver_sql(
     "FROM state_vectors WHERE ingestion_timestamp <= TIMESTAMPTZ '2026-03-02 12:00:00+00')"
 )
 
+
+
+BOUNDARY_RING_SQL = f"""
+WITH pts AS (
+  SELECT CAST(ord - 1 AS INTEGER) AS position, CAST(pt->>0 AS DOUBLE) AS longitude, CAST(pt->>1 AS DOUBLE) AS latitude
+  FROM (
+    SELECT unnest(CAST(json_extract(geojson, '$.features[0].geometry.coordinates[0]') AS JSON[])) AS pt,
+           generate_subscripts(CAST(json_extract(geojson, '$.features[0].geometry.coordinates[0]') AS JSON[]), 1) AS ord
+    FROM boundary_docs WHERE file_name = '{DEFAULT_REGION_DOC}'
+  )
+)
+SELECT * FROM pts
+UNION ALL
+SELECT (SELECT max(position) + 1 FROM pts), f.longitude, f.latitude
+FROM pts f, pts l
+WHERE f.position = 0 AND l.position = (SELECT max(position) FROM pts)
+  AND (f.longitude <> l.longitude OR f.latitude <> l.latitude)"""
+
+VALIDATE_BOUNDARIES_SQL = """
+WITH d AS (
+  SELECT file_id, file_name, CASE WHEN json_valid(geojson) THEN geojson END AS gj
+  FROM boundary_docs
+), p AS (
+  SELECT *, coalesce(json_extract_string(gj, '$.type') = 'FeatureCollection', false) AS parses FROM d
+), g AS (
+  SELECT *,
+    CASE WHEN parses THEN CAST(json_array_length(gj, '$.features') AS INTEGER) END AS features,
+    CASE WHEN parses THEN json_extract_string(gj, '$.features[0].geometry.type') END AS geometry_type
+  FROM p
+), r AS (
+  SELECT *,
+    CASE WHEN geometry_type = 'Polygon' THEN CAST(json_array_length(gj, '$.features[0].geometry.coordinates[0]') AS INTEGER) END AS ring_points,
+    CASE WHEN geometry_type = 'Polygon' THEN
+      CAST(json_extract_string(gj, '$.features[0].geometry.coordinates[0][0][0]') AS DOUBLE)
+        = CAST(json_extract_string(gj, '$.features[0].geometry.coordinates[0][#-1][0]') AS DOUBLE)
+      AND CAST(json_extract_string(gj, '$.features[0].geometry.coordinates[0][0][1]') AS DOUBLE)
+        = CAST(json_extract_string(gj, '$.features[0].geometry.coordinates[0][#-1][1]') AS DOUBLE) END AS ring_closed
+  FROM g
+)
+SELECT file_id, file_name, parses, features, geometry_type, ring_points, ring_closed,
+  coalesce(parses AND geometry_type = 'Polygon' AND ring_points + CASE WHEN ring_closed THEN 0 ELSE 1 END >= 4, false) AS usable
+FROM r"""
+
+ENRICHMENT_CHECK_SQL = f"""
+WITH raw AS ({LATEST_RAW_SQL}),
+typed AS ({typed_select('raw')}),
+silver AS ({CURRENT_SILVER_SQL}),
+c AS (
+  SELECT (SELECT count(*) FROM raw) AS row_count,
+    (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (ingestion_timestamp) FROM typed)) AS distinct_before,
+    (SELECT count(*) FROM silver) AS rows_after,
+    (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (ingestion_timestamp) FROM silver)) AS distinct_after
+)
+SELECT *, row_count = rows_after AND distinct_before = distinct_after AS counts_equal FROM c"""
+
+# Raw bronze text rows of the landed polls that ingest adds: one per state of
+# each distinct file whose poll is not already a bronze snapshot.
+POLL_ROWS_SQL = """
+SELECT s.icao24, s.callsign, s.origin_country, CAST(s.time_position AS VARCHAR) AS time_position,
+  CAST(s.last_contact AS VARCHAR) AS last_contact, CAST(s.longitude AS VARCHAR) AS longitude,
+  CAST(s.latitude AS VARCHAR) AS latitude, CAST(s.geo_altitude AS VARCHAR) AS geo_altitude,
+  CAST(s.on_ground AS VARCHAR) AS on_ground, CAST(s.velocity AS VARCHAR) AS velocity,
+  CAST(s.true_track AS VARCHAR) AS true_track, CAST(s.vertical_rate AS VARCHAR) AS vertical_rate,
+  CAST(s.sensors AS VARCHAR) AS sensors, CAST(s.baro_altitude AS VARCHAR) AS baro_altitude, s.squawk,
+  CAST(s.spi AS VARCHAR) AS spi, CAST(s.position_source AS VARCHAR) AS position_source,
+  CAST(s.category AS VARCHAR) AS category, polled_at AS ingestion_timestamp
+FROM (
+  SELECT polled_at, unnest(states) AS s FROM (SELECT DISTINCT ON (poll_id) * FROM polls)
+  WHERE polled_at NOT IN (SELECT DISTINCT ingestion_timestamp FROM state_vectors)
+)"""
+
+GROWN_BRONZE_SQL = f"SELECT * FROM state_vectors UNION ALL {POLL_ROWS_SQL}"
+
+NEWEST_OF_GROWN_SQL = (
+    f"SELECT * FROM ({GROWN_BRONZE_SQL}) WHERE ingestion_timestamp = "
+    f"(SELECT max(ingestion_timestamp) FROM ({GROWN_BRONZE_SQL}))"
+)
+
+LAYERED_RUN_ONCE_SQL = silver_sql(NEWEST_OF_GROWN_SQL)
+
+POLL_CYCLE_SQL = silver_sql(f"""
+WITH added AS (SELECT DISTINCT ingestion_timestamp AS polled_at FROM ({POLL_ROWS_SQL})),
+comp AS (SELECT polled_at, max(landed_at) AS completed_at FROM polls GROUP BY polled_at),
+base AS (SELECT max(ingestion_timestamp) AS b FROM state_vectors),
+run AS (
+  SELECT greatest(coalesce(max(CASE WHEN a.polled_at IS NOT NULL THEN c.polled_at END)
+           OVER (ORDER BY c.completed_at, c.polled_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           (SELECT b FROM base)), (SELECT b FROM base)) AS newest
+  FROM comp c LEFT JOIN added a USING (polled_at)
+)
+SELECT * FROM ({GROWN_BRONZE_SQL}) WHERE ingestion_timestamp IN (SELECT newest FROM run WHERE newest IS NOT NULL)""")
+
+BACKFILL_HISTORY_SQL = silver_sql("SELECT * FROM state_vectors")

@@ -12,7 +12,13 @@ from airstate.operators import gold, movement, sketches
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
 from airstate.plans import inputs
-from airstate.plans.silver import TYPED_STATES_SQL
+from airstate.plans.silver import LATEST_RAW_SQL, TYPED_STATES_SQL, silver_sql
+from airstate.plans.sqltext import (
+    category_sql,
+    inside_flag_sql,
+    position_source_sql,
+    ring_edges_sql,
+)
 from airstate.schema import CATEGORY_LABELS, POSITION_SOURCE_LABELS, REGION_FLAG, STAMP
 from airstate.sources import boundary
 from airstate.sources.polls import flatten_states
@@ -206,3 +212,92 @@ FROM g WHERE span_snapshots > seen_snapshots"""
 def aircraft_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's distinct positioned points over all snapshots, in time order."""
     return movement.aircraft_tracks(_typed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+ALL_SILVER_SQL = silver_sql("SELECT * FROM state_vectors")
+
+SNAPSHOT_SUMMARY_SQL = f"""
+SELECT ingestion_timestamp, count(*) AS reports, count(DISTINCT icao24) AS aircraft,
+  count(*) FILTER (WHERE on_ground = false) AS airborne,
+  count(*) FILTER (WHERE on_ground = true) AS grounded,
+  count(*) FILTER (WHERE isPoland) AS in_region,
+  avg(CAST(velocity AS DOUBLE)) FILTER (WHERE on_ground = false AND velocity IS NOT NULL AND NOT isnan(velocity)) AS avg_velocity,
+  avg(CAST(baro_altitude AS DOUBLE)) FILTER (WHERE on_ground = false AND baro_altitude IS NOT NULL AND NOT isnan(baro_altitude)) AS avg_baro_altitude
+FROM ({ALL_SILVER_SQL}) GROUP BY ingestion_timestamp"""
+
+CATEGORY_MIX_SQL = f"""
+SELECT ingestion_timestamp, {category_sql('category')} AS aircraft_category, count(*) AS reports, count(DISTINCT icao24) AS aircraft
+FROM ({TYPED_STATES_SQL}) GROUP BY ALL"""
+
+POSITION_SOURCE_MIX_SQL = f"""
+SELECT ingestion_timestamp, {position_source_sql('position_source')} AS position_source_name, count(*) AS reports,
+  count(DISTINCT icao24) AS aircraft, count(*) FILTER (WHERE longitude IS NOT NULL AND latitude IS NOT NULL) AS positioned
+FROM ({TYPED_STATES_SQL}) GROUP BY ALL"""
+
+REGION_VERTICAL_COUNTS_SQL = f"""
+SELECT ingestion_timestamp, isPoland, vertical_category, count(*) AS reports, count(DISTINCT icao24) AS aircraft
+FROM ({ALL_SILVER_SQL}) GROUP BY ALL"""
+
+TOP_COUNTRIES_LATEST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY aircraft DESC, reports DESC, origin_country) AS INTEGER) AS rank_no,
+  origin_country, aircraft, reports
+FROM (SELECT origin_country, count(DISTINCT icao24) AS aircraft, count(*) AS reports FROM ({LATEST_RAW_SQL}) GROUP BY 1)
+ORDER BY rank_no LIMIT 10"""
+
+SENSOR_COVERAGE_SQL = r"""
+WITH parsed AS (
+  SELECT ingestion_timestamp, icao24,
+    CASE WHEN regexp_full_match(sensors, '\s*\[\s*([+-]?[0-9]+\s*(,\s*[+-]?[0-9]+\s*)*)?\]\s*$')
+              AND trim(regexp_replace(regexp_replace(sensors, '^\s*\[', ''), '\]\s*$', '')) <> ''
+         THEN list_distinct(list_transform(
+                string_split(regexp_replace(regexp_replace(sensors, '^\s*\[', ''), '\]\s*$', ''), ','),
+                lambda x: TRY_CAST(trim(x) AS BIGINT))) END AS serials
+  FROM state_vectors
+), heard AS (
+  SELECT ingestion_timestamp, icao24, unnest(serials) AS sensor FROM parsed
+  WHERE serials IS NOT NULL AND list_count(serials) = len(serials)
+)
+SELECT sensor, count(*) AS reports, count(DISTINCT icao24) AS aircraft, count(DISTINCT ingestion_timestamp) AS snapshots
+FROM heard GROUP BY sensor"""
+
+DAILY_DISTINCT_AIRCRAFT_SQL = """
+WITH seen AS (
+  SELECT icao24, epoch_us(ingestion_timestamp) AS us FROM state_vectors
+  UNION ALL
+  SELECT s.icao24, epoch_us(polled_at) AS us
+  FROM (SELECT polled_at, unnest(states) AS s FROM (SELECT DISTINCT ON (poll_id) * FROM polls))
+)
+SELECT CAST(make_timestamp(us) AS DATE) AS day, count(DISTINCT icao24) AS aircraft, count(*) AS reports
+FROM seen GROUP BY 1"""
+
+_FLAGGED_SQL = f"""
+WITH {ring_edges_sql('boundaries/main_region.geojson').strip()},
+typed AS (SELECT row_number() OVER () AS rid, * FROM ({TYPED_STATES_SQL})),
+pts AS (SELECT rid, longitude AS lon, latitude AS lat FROM typed),
+flags AS ({inside_flag_sql('pts', 'rid')}),
+pres AS (SELECT t.ingestion_timestamp AS ts, t.icao24, bool_or(f.inside) AS inside
+         FROM typed t JOIN flags f USING (rid) GROUP BY 1, 2)"""
+
+REGION_ENTRIES_SQL = f"""{_FLAGGED_SQL},
+s AS (SELECT ts, lag(ts) OVER (ORDER BY ts) AS prev FROM (SELECT DISTINCT ingestion_timestamp AS ts FROM state_vectors))
+SELECT cur.icao24, s.prev AS from_stamp, cur.ts AS to_stamp
+FROM pres cur JOIN s ON cur.ts = s.ts JOIN pres p ON p.ts = s.prev AND p.icao24 = cur.icao24
+WHERE cur.inside AND NOT p.inside"""
+
+REGION_DWELL_SQL = f"""{_FLAGGED_SQL}
+SELECT icao24, count(*) AS snapshots_inside, min(ts) AS first_inside, max(ts) AS last_inside
+FROM pres WHERE inside GROUP BY icao24"""
+
+AIRCRAFT_TRACKS_SQL = f"""
+SELECT icao24,
+  list({{'ingestion_timestamp': ingestion_timestamp, 'last_contact': last_contact, 'longitude': longitude,
+         'latitude': latitude, 'baro_altitude': baro_altitude}}
+       ORDER BY ingestion_timestamp NULLS FIRST, last_contact NULLS FIRST, longitude NULLS FIRST,
+                latitude NULLS FIRST, baro_altitude NULLS FIRST) AS points,
+  CAST(count(*) AS INTEGER) AS points_count
+FROM (SELECT DISTINCT icao24, ingestion_timestamp, last_contact, longitude, latitude, baro_altitude
+      FROM ({TYPED_STATES_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL)
+GROUP BY icao24"""

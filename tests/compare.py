@@ -29,13 +29,15 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("num", v)
+        return ("num", float(f"{v:.12g}"))
     if isinstance(v, Decimal):
-        return ("num", float(v))
+        return ("num", float(f"{float(v):.12g}"))
     if isinstance(v, bool):
         return ("bool", v)
     if isinstance(v, int):
         return ("num", float(v))
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return ("seq", tuple(norm(x) for x in v))
     if isinstance(v, dict):

@@ -33,6 +33,32 @@ CASES = [
     ("duplicate_reports", checks.duplicate_reports, checks.DUPLICATE_REPORTS_SQL),
     ("clock_anomalies", checks.clock_anomalies, checks.CLOCK_ANOMALIES_SQL),
     ("report_age_stats", checks.report_age_stats, checks.REPORT_AGE_STATS_SQL),
+    ("find_callsign", silver.find_callsign, silver.FIND_CALLSIGN_SQL),
+    ("boundary_ring", silver.boundary_ring, silver.BOUNDARY_RING_SQL),
+    ("validate_boundaries", silver.validate_boundaries, silver.VALIDATE_BOUNDARIES_SQL),
+    ("enrichment_check", pipeline.enrichment_check, silver.ENRICHMENT_CHECK_SQL),
+    ("layered_run_once", pipeline.layered_run_once, silver.LAYERED_RUN_ONCE_SQL),
+    ("poll_cycle", pipeline.poll_cycle, silver.POLL_CYCLE_SQL),
+    ("backfill_history", pipeline.backfill_history, silver.BACKFILL_HISTORY_SQL),
+    ("export_bronze_to_database", pipeline.export_bronze_to_database, silver.LATEST_SNAPSHOT_SQL),
+    ("snapshot_summary", summaries.snapshot_summary, summaries.SNAPSHOT_SUMMARY_SQL),
+    ("category_mix", summaries.category_mix, summaries.CATEGORY_MIX_SQL),
+    ("position_source_mix", summaries.position_source_mix, summaries.POSITION_SOURCE_MIX_SQL),
+    ("region_vertical_counts", summaries.region_vertical_counts, summaries.REGION_VERTICAL_COUNTS_SQL),
+    ("top_countries_latest", summaries.top_countries_latest, summaries.TOP_COUNTRIES_LATEST_SQL),
+    ("sensor_coverage", summaries.sensor_coverage, summaries.SENSOR_COVERAGE_SQL),
+    ("daily_distinct_aircraft", summaries.daily_distinct_aircraft, summaries.DAILY_DISTINCT_AIRCRAFT_SQL),
+    ("region_entries", summaries.region_entries, summaries.REGION_ENTRIES_SQL),
+    ("region_dwell", summaries.region_dwell, summaries.REGION_DWELL_SQL),
+    ("aircraft_tracks", summaries.aircraft_tracks, summaries.AIRCRAFT_TRACKS_SQL),
+    ("bronze_quality_report", checks.bronze_quality_report, checks.BRONZE_QUALITY_REPORT_SQL),
+    ("conflicting_reports", checks.conflicting_reports, checks.CONFLICTING_REPORTS_SQL),
+    ("dedupe_bronze", pipeline.dedupe_bronze, checks.DEDUPE_BRONZE_SQL),
+    ("quarantine_bad_reports", pipeline.quarantine_bad_reports, checks.QUARANTINE_BAD_REPORTS_SQL),
+    ("poll_landing_report", checks.poll_landing_report, checks.POLL_LANDING_REPORT_SQL),
+    ("late_polls", checks.late_polls, checks.LATE_POLLS_SQL),
+    ("reconcile_lake_database", checks.reconcile_lake_database, checks.RECONCILE_LAKE_DATABASE_SQL),
+    ("refine_from_database_copy", checks.refine_from_database_copy, checks.REFINE_FROM_DATABASE_COPY_SQL),
 ]
 
 
