@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from airstate.schema import BOOL_COLUMNS, FLOAT_COLUMNS, INT_COLUMNS
 
-FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
-NAN_PATTERN = r"^[+-]?nan$"
-INF_PATTERN = r"^[+-]?(inf|infinity)$"
-INT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INT_FRACTION_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
+SIGNED_NAN = ["+nan", "-nan"]
+
+# White space removed around raw text before typing.
+SPACE = " \t\n\r\f\u000b"
 
 # Boolean spellings, compared in lower case.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
@@ -43,31 +44,37 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(SPACE))
 
 
 def parse_float32(c: Column | str) -> Column:
-    """Text to a 32-bit float; NULL for text that is not a number."""
+    """Text to a 32-bit float; NULL for text that is not a number.
+
+    Spark's cast parses decimal and exponent text (with an optional f/d
+    suffix) straight to the nearest 32-bit float, and reads nan, inf and
+    infinity in any case.  It also reads hexadecimal floating-point text,
+    which is not accepted here.
+    """
     t = strip_space(c)
-    low = F.lower(t)
     return (
-        F.when(t.rlike(FLOAT_PATTERN), t.try_cast("float"))
-        .when(low.rlike(NAN_PATTERN), F.lit(float("nan")).cast("float"))
-        .when(low.rlike(INF_PATTERN) & t.startswith("-"), F.lit(float("-inf")).cast("float"))
-        .when(low.rlike(INF_PATTERN), F.lit(float("inf")).cast("float"))
-        .otherwise(F.lit(None).cast("float"))
+        F.when(t.contains("x") | t.contains("X"), F.lit(None).cast("float"))
+        .when(F.lower(t).isin(SIGNED_NAN), F.lit(float("nan")).cast("float"))
+        .otherwise(t.try_cast("float"))
     )
 
 
 def parse_int32(c: Column | str) -> Column:
-    """Text to a 32-bit int, dropping a fraction toward zero; NULL otherwise."""
+    """Text to a 32-bit int, dropping a fraction toward zero; NULL otherwise.
+
+    Plain integer text is cast directly; only text that fails that cast is
+    checked for a fraction to drop.
+    """
     t = strip_space(c)
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
     digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
     whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(t.rlike(INT_PATTERN), whole.try_cast("int")).otherwise(
-        F.lit(None).cast("int")
-    )
+    dropped = F.when(t.rlike(INT_FRACTION_PATTERN), whole.try_cast("int"))
+    return F.coalesce(t.try_cast("int"), dropped)
 
 
 def parse_bool(c: Column | str) -> Column:

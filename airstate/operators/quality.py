@@ -30,6 +30,14 @@ def count_distinct_rows(df: DataFrame, ignore: Sequence[str] = (STAMP,)) -> int:
     return distinct_rows(df, ignore).first()[0]
 
 
+def rows_and_distinct(df: DataFrame, ignore: Sequence[str] = (STAMP,)) -> tuple[int, int]:
+    """(all rows, distinct rows over all columns but ``ignore``) in one aggregate."""
+    cols = [c for c in df.columns if c not in set(ignore)]
+    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_row.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct")).first()
+    return int(row["rows"] or 0), int(row["distinct"])
+
+
 def snapshot_row_counts(bronze: DataFrame) -> DataFrame:
     """Per stamp: all rows, distinct raw rows (18 state columns) and distinct addresses.
 

@@ -136,16 +136,15 @@ def ring_points(docs: DataFrame) -> DataFrame:
     )
 
 
-def boundary_ring(docs: DataFrame, file_name: str) -> DataFrame:
-    """Ring 0 of feature 0 of one document as ordered points (position, longitude, latitude).
-
-    Raises ``BoundaryError`` when the document is missing, does not parse,
-    or its feature 0 is not a Polygon (MultiPolygon is refused).
-    """
-    check = validate_boundaries(docs.where(F.col("file_name") == file_name)).collect()
-    if not check:
+def _checked_ring(docs: DataFrame, file_name: str):
+    """Validation and ring 0 of one document, fetched in one small query."""
+    one = docs.where(F.col("file_name") == file_name)
+    checks = validate_boundaries(one).alias("v")
+    rings = parse_documents(one).select("file_id", "ring").alias("r")
+    rows = checks.join(rings, "file_id").collect()
+    if not rows:
         raise BoundaryError(f"no boundary document named {file_name!r}")
-    row = check[0]
+    row = rows[0]
     if not row["parses"]:
         raise BoundaryError(f"{file_name!r} is not a valid GeoJSON FeatureCollection")
     if row["geometry_type"] != "Polygon":
@@ -154,6 +153,16 @@ def boundary_ring(docs: DataFrame, file_name: str) -> DataFrame:
         )
     if row["ring_points"] is None or row["ring_points"] > MAX_RING_POINTS:
         raise BoundaryError(f"ring 0 of {file_name!r} is missing or too large")
+    return row
+
+
+def boundary_ring(docs: DataFrame, file_name: str) -> DataFrame:
+    """Ring 0 of feature 0 of one document as ordered points (position, longitude, latitude).
+
+    Raises ``BoundaryError`` when the document is missing, does not parse,
+    or its feature 0 is not a Polygon (MultiPolygon is refused).
+    """
+    _checked_ring(docs, file_name)
     return ring_points(docs.where(F.col("file_name") == file_name)).select(
         "position", "longitude", "latitude"
     )
@@ -162,10 +171,13 @@ def boundary_ring(docs: DataFrame, file_name: str) -> DataFrame:
 def load_ring(docs: DataFrame, file_name: str) -> list[tuple[float, float]]:
     """The region ring of one document on the driver, closed, in document order.
 
-    The ring's size is checked (``MAX_RING_POINTS``) before it is collected.
+    The document is validated and its ring's size checked
+    (``MAX_RING_POINTS``) in the same query that fetches it.
     """
-    pts = boundary_ring(docs, file_name).orderBy("position").collect()
-    ring = [(float(r["longitude"]), float(r["latitude"])) for r in pts]
+    row = _checked_ring(docs, file_name)
+    ring = [(float(p[0]), float(p[1])) for p in row["ring"]]
+    if ring and ring[0] != ring[-1]:
+        ring.append(ring[0])
     if len(ring) < 4:
         raise BoundaryError(f"ring 0 of {file_name!r} has fewer than 4 points")
     return ring

@@ -9,6 +9,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which would leave every per-row step of a query on one core.  Such a
+    scan is redistributed round-robin over the default parallelism.  Large
+    tables are split by the scan itself and are returned unchanged, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one source table, e.g. ``state_vectors`` or ``polls``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))

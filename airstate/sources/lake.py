@@ -123,9 +123,23 @@ def read_table(
         raise
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows with layout columns, rebalanced by snapshot and sorted by snapshot then address.
+
+    The rebalance is a hash exchange on the snapshot key that adaptive
+    execution sizes at run time: small snapshots share a task and a
+    snapshot much larger than the rest is split over several tasks.  So a
+    snapshot lands in one or a few files instead of one small file per
+    task, and sorting by address gives Parquet row groups tight statistics.
+    """
+    laid = with_layout(drop_layout(df))
+    order = [SNAPSHOT_ID] + (["icao24"] if "icao24" in laid.columns else [])
+    return laid.hint("rebalance", SNAPSHOT_DATE, SNAPSHOT_ID).sortWithinPartitions(*order)
+
+
 def append_partitioned(df: DataFrame, path: str, fmt: str = "parquet", merge_schema: bool = False) -> None:
     """Append rows, partitioned by snapshot."""
-    writer = with_layout(drop_layout(df)).write.format(fmt).mode("append").partitionBy(*LAYOUT_COLUMNS)
+    writer = clustered(df).write.format(fmt).mode("append").partitionBy(*LAYOUT_COLUMNS)
     if merge_schema:
         writer = writer.option("mergeSchema", "true")
     writer.save(path)
@@ -137,7 +151,7 @@ def replace_snapshots(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     ``df`` must hold every row of each snapshot it touches.
     """
     (
-        with_layout(drop_layout(df))
+        clustered(df)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
