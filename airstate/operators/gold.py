@@ -47,24 +47,35 @@ def _finite(c: str) -> Column:
 
 def snapshot_summary(silver: DataFrame, flag: str = "isPoland") -> DataFrame:
     """Per snapshot: reports, aircraft, airborne, grounded, in-region counts and
-    mean airborne speed and barometric altitude."""
+    mean airborne speed and barometric altitude.
+
+    One pass: the first level collapses rows per (stamp, address) with all
+    counters and the partial sums and counts of the two means; the second
+    level adds them up per stamp.
+    """
     airborne = F.col("on_ground") == F.lit(False)
-    counts = per_group_aircraft(
-        silver,
-        [STAMP],
-        {
-            "airborne": airborne,
-            "grounded": F.col("on_ground") == F.lit(True),
-            "in_region": F.col(flag),
-        },
+    speed = F.when(airborne & _finite("velocity"), F.col("velocity").cast("double"))
+    height = F.when(airborne & _finite("baro_altitude"), F.col("baro_altitude").cast("double"))
+    first = silver.groupBy(STAMP, "icao24").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(_flag(airborne)).alias("_airborne"),
+        F.sum(_flag(F.col("on_ground") == F.lit(True))).alias("_grounded"),
+        F.sum(_flag(F.col(flag))).alias("_in_region"),
+        F.sum(speed).alias("_v_sum"),
+        F.count(speed).alias("_v_n"),
+        F.sum(height).alias("_h_sum"),
+        F.count(height).alias("_h_n"),
     )
-    means = silver.groupBy(STAMP).agg(
-        F.avg(F.when(airborne & _finite("velocity"), F.col("velocity").cast("double"))).alias("avg_velocity"),
-        F.avg(F.when(airborne & _finite("baro_altitude"), F.col("baro_altitude").cast("double"))).alias(
-            "avg_baro_altitude"
-        ),
+    totals = first.groupBy(STAMP).agg(
+        F.sum("_rows").cast("bigint").alias("reports"),
+        F.count("icao24").cast("bigint").alias("aircraft"),
+        F.sum("_airborne").cast("bigint").alias("airborne"),
+        F.sum("_grounded").cast("bigint").alias("grounded"),
+        F.sum("_in_region").cast("bigint").alias("in_region"),
+        (F.sum("_v_sum") / F.sum("_v_n")).alias("avg_velocity"),
+        (F.sum("_h_sum") / F.sum("_h_n")).alias("avg_baro_altitude"),
     )
-    return counts.join(means, STAMP).select(
+    return totals.select(
         STAMP, "reports", "aircraft", "airborne", "grounded", "in_region", "avg_velocity", "avg_baro_altitude"
     )
 

@@ -7,8 +7,8 @@ window is cheap; it is joined back to the reports through
 ``bounded_broadcast`` (broadcast after a size check, else a shuffle join).
 
 Pairs of consecutive snapshots are evaluated without a self-join: every
-(stamp, address) presence is emitted once for the pair it ends and once for
-the pair it starts, then grouped per (pair, address).
+(stamp, address) presence is emitted, in one pass, once for the pair it ends
+and once for the pair it starts, then grouped per (pair, address).
 """
 
 from __future__ import annotations
@@ -37,24 +37,31 @@ def _pairs(presence: DataFrame, flag: str | None = None) -> DataFrame:
 
     ``presence`` has one row per (stamp, icao24), with an optional boolean
     ``flag`` column.  Pairs are (prev_stamp, stamp) of ``stamp_sequence``.
+    Each presence row is emitted, in one pass, as the end of the pair it
+    closes and the start of the pair it opens.
     """
     seq = bounded_broadcast(stamp_sequence(presence))
-    p = presence.join(seq, STAMP)
     value = F.col(flag) if flag else F.lit(True)
-    as_to = p.where(F.col("prev_stamp").isNotNull()).select(
-        F.col(STAMP).alias("to_stamp"), F.col("prev_stamp").alias("from_stamp"), "icao24",
-        F.lit(False).alias("at_from"), F.lit(True).alias("at_to"),
-        F.lit(False).alias("flag_from"), value.alias("flag_to"),
+    ends = F.array(
+        F.struct(
+            F.col(STAMP).alias("to_stamp"), F.col("prev_stamp").alias("from_stamp"),
+            F.lit(False).alias("at_from"), F.lit(True).alias("at_to"),
+            F.lit(False).alias("flag_from"), value.alias("flag_to"),
+        ),
+        F.struct(
+            F.col("next_stamp").alias("to_stamp"), F.col(STAMP).alias("from_stamp"),
+            F.lit(True).alias("at_from"), F.lit(False).alias("at_to"),
+            value.alias("flag_from"), F.lit(False).alias("flag_to"),
+        ),
     )
-    as_from = p.where(F.col("next_stamp").isNotNull()).select(
-        F.col("next_stamp").alias("to_stamp"), F.col(STAMP).alias("from_stamp"), "icao24",
-        F.lit(True).alias("at_from"), F.lit(False).alias("at_to"),
-        value.alias("flag_from"), F.lit(False).alias("flag_to"),
+    emitted = (
+        presence.join(seq, STAMP)
+        .select("icao24", F.explode(ends).alias("e"))
+        .select("icao24", "e.*")
+        .where(F.col("to_stamp").isNotNull() & F.col("from_stamp").isNotNull())
     )
-    return (
-        as_to.unionByName(as_from)
-        .groupBy("to_stamp", "from_stamp", "icao24")
-        .agg(*[F.max(c).alias(c) for c in ["at_from", "at_to", "flag_from", "flag_to"]])
+    return emitted.groupBy("to_stamp", "from_stamp", "icao24").agg(
+        *[F.max(c).alias(c) for c in ["at_from", "at_to", "flag_from", "flag_to"]]
     )
 
 
