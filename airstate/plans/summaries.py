@@ -15,6 +15,7 @@ from airstate.plans import inputs
 from airstate.plans.silver import LATEST_RAW_SQL, TYPED_STATES_SQL, silver_sql
 from airstate.plans.sqltext import (
     category_sql,
+    typed_select,
     inside_flag_sql,
     position_source_sql,
     ring_edges_sql,
@@ -301,3 +302,57 @@ SELECT icao24,
 FROM (SELECT DISTINCT icao24, ingestion_timestamp, last_contact, longitude, latitude, baro_altitude
       FROM ({TYPED_STATES_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL)
 GROUP BY icao24"""
+
+REGION_TRAFFIC_MULTI_SQL = f"""
+WITH docs AS (
+  SELECT file_id, file_name, CASE WHEN json_valid(geojson) THEN geojson END AS gj FROM boundary_docs
+), usable AS (
+  SELECT * FROM docs
+  WHERE json_extract_string(gj, '$.type') = 'FeatureCollection'
+    AND json_extract_string(gj, '$.features[0].geometry.type') = 'Polygon'
+), pts AS (
+  SELECT file_id, ord, CAST(pt->>0 AS DOUBLE) AS x, CAST(pt->>1 AS DOUBLE) AS y
+  FROM (
+    SELECT file_id,
+      unnest(CAST(json_extract(gj, '$.features[0].geometry.coordinates[0]') AS JSON[])) AS pt,
+      generate_subscripts(CAST(json_extract(gj, '$.features[0].geometry.coordinates[0]') AS JSON[]), 1) AS ord
+    FROM usable
+  )
+), last AS (SELECT file_id, max(ord) AS m FROM pts GROUP BY file_id),
+closed AS (
+  SELECT file_id, ord, x, y FROM pts
+  UNION ALL
+  SELECT f.file_id, l.m + 1, f.x, f.y
+  FROM pts f JOIN last l ON f.file_id = l.file_id AND f.ord = 1
+  JOIN pts e ON e.file_id = l.file_id AND e.ord = l.m
+  WHERE f.x <> e.x OR f.y <> e.y
+), good AS (SELECT file_id FROM closed GROUP BY file_id HAVING count(*) >= 4),
+edges AS (
+  SELECT p.file_id,
+    CASE WHEN p.y < q.y OR (p.y = q.y AND p.x <= q.x) THEN p.x ELSE q.x END AS xa,
+    CASE WHEN p.y < q.y OR (p.y = q.y AND p.x <= q.x) THEN p.y ELSE q.y END AS ya,
+    CASE WHEN p.y < q.y OR (p.y = q.y AND p.x <= q.x) THEN q.x ELSE p.x END AS xb,
+    CASE WHEN p.y < q.y OR (p.y = q.y AND p.x <= q.x) THEN q.y ELSE p.y END AS yb
+  FROM closed p JOIN closed q ON q.file_id = p.file_id AND q.ord = p.ord + 1
+  WHERE p.file_id IN (SELECT file_id FROM good)
+), box AS (
+  SELECT file_id, min(least(xa, xb)) AS x0, max(greatest(xa, xb)) AS x1, min(ya) AS y0, max(yb) AS y1
+  FROM edges GROUP BY file_id
+), rep AS (
+  SELECT row_number() OVER () AS rid, icao24, CAST(longitude AS DOUBLE) AS x, CAST(latitude AS DOUBLE) AS y
+  FROM ({typed_select(f'({LATEST_RAW_SQL})')})
+), cand AS (
+  SELECT r.rid, r.icao24, r.x, r.y, b.file_id FROM rep r JOIN box b
+  ON r.x >= b.x0 AND r.x <= b.x1 AND r.y >= b.y0 AND r.y <= b.y1
+), tested AS (
+  SELECT c.rid, c.icao24, c.file_id,
+    bool_or((e.xb - e.xa) * (c.y - e.ya) - (e.yb - e.ya) * (c.x - e.xa) = 0
+            AND least(e.xa, e.xb) <= c.x AND c.x <= greatest(e.xa, e.xb) AND e.ya <= c.y AND c.y <= e.yb) AS on_edge,
+    count(*) FILTER (WHERE e.ya <= c.y AND c.y < e.yb
+            AND (e.xb - e.xa) * (c.y - e.ya) - (e.yb - e.ya) * (c.x - e.xa) > 0) AS crossings
+  FROM cand c JOIN edges e ON e.file_id = c.file_id
+  GROUP BY c.rid, c.icao24, c.file_id
+), inside AS (SELECT * FROM tested WHERE NOT on_edge AND crossings % 2 = 1)
+SELECT u.file_id, u.file_name, count(i.rid) AS inside_reports, count(DISTINCT i.icao24) AS inside_aircraft
+FROM usable u JOIN good g ON g.file_id = u.file_id LEFT JOIN inside i ON i.file_id = u.file_id
+GROUP BY u.file_id, u.file_name"""

@@ -47,6 +47,7 @@ CASES = [
     ("region_vertical_counts", summaries.region_vertical_counts, summaries.REGION_VERTICAL_COUNTS_SQL),
     ("top_countries_latest", summaries.top_countries_latest, summaries.TOP_COUNTRIES_LATEST_SQL),
     ("sensor_coverage", summaries.sensor_coverage, summaries.SENSOR_COVERAGE_SQL),
+    ("region_traffic_multi", summaries.region_traffic_multi, summaries.REGION_TRAFFIC_MULTI_SQL),
     ("daily_distinct_aircraft", summaries.daily_distinct_aircraft, summaries.DAILY_DISTINCT_AIRCRAFT_SQL),
     ("region_entries", summaries.region_entries, summaries.REGION_ENTRIES_SQL),
     ("region_dwell", summaries.region_dwell, summaries.REGION_DWELL_SQL),
@@ -69,3 +70,15 @@ def test_matches_reference_sql(spark, request, which, name, query, sql):
     got = rows_of_spark(query(spark, data_dir))
     want = rows_of_duck(duck(data_dir), sql)
     assert same_multiset(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_ingested_rows_type_like_the_polls(spark, request, which):
+    """Ingest spells numbers its own way; typed, its rows equal the landed states."""
+    from airstate.functions.casts import type_states
+    from airstate.plans.sqltext import typed_select
+
+    data_dir = request.getfixturevalue(which)
+    got = rows_of_spark(type_states(pipeline.ingest_polls(spark, data_dir)))
+    want = rows_of_duck(duck(data_dir), typed_select(f"({silver.POLL_ROWS_SQL})"))
+    assert same_multiset(got, want), diff(got, want)
