@@ -173,3 +173,18 @@ def daily_distinct(sightings: DataFrame, at: str = "at") -> DataFrame:
 
     days = sightings.select(snapshot_date(at).alias("day"), "icao24")
     return per_group_aircraft(days, ["day"], {}).select("day", "aircraft", "reports")
+
+
+def hourly_rollup(summary: DataFrame) -> DataFrame:
+    """Roll a per-snapshot summary up to UTC hours: snapshots, reports and
+    the least, greatest and mean aircraft count of a snapshot."""
+    hour = F.timestamp_micros(
+        F.floor(F.unix_micros(F.col(STAMP)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
+    )
+    return summary.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("snapshots"),
+        F.sum("reports").cast("bigint").alias("reports"),
+        F.min("aircraft").cast("bigint").alias("min_aircraft"),
+        F.max("aircraft").cast("bigint").alias("max_aircraft"),
+        F.avg("aircraft").alias("avg_aircraft"),
+    )

@@ -88,6 +88,13 @@ def region_entries(flagged: DataFrame, flag: str = "isPoland") -> DataFrame:
     return pairs.where(entered).select("icao24", "from_stamp", "to_stamp")
 
 
+def region_exits(flagged: DataFrame, flag: str = "isPoland") -> DataFrame:
+    """Addresses present in two consecutive snapshots, inside at the first and outside at the second."""
+    pairs = _pairs(inside_presence(flagged, flag), "inside")
+    left = F.col("at_from") & F.col("at_to") & F.col("flag_from") & ~F.col("flag_to")
+    return pairs.where(left).select("icao24", "from_stamp", "to_stamp")
+
+
 def region_dwell(flagged: DataFrame, flag: str = "isPoland") -> DataFrame:
     """Per address inside at least once: snapshots inside, first and last such stamp."""
     inside = flagged.where(F.col(flag)).select(STAMP, "icao24").distinct()

@@ -192,6 +192,17 @@ def region_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.region_entries(_flagged(spark, data_dir))
 
 
+def region_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft that left the region between two consecutive snapshots."""
+    return movement.region_exits(_flagged(spark, data_dir))
+
+
+def hourly_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: snapshots, reports and least, greatest and mean aircraft per snapshot."""
+    per_snapshot = gold.per_group_aircraft(_typed(spark, data_dir), [STAMP], {})
+    return gold.hourly_rollup(per_snapshot)
+
+
 def region_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft: snapshots inside the region, first and last."""
     return movement.region_dwell(_flagged(spark, data_dir))
@@ -356,3 +367,19 @@ edges AS (
 SELECT u.file_id, u.file_name, count(i.rid) AS inside_reports, count(DISTINCT i.icao24) AS inside_aircraft
 FROM usable u JOIN good g ON g.file_id = u.file_id LEFT JOIN inside i ON i.file_id = u.file_id
 GROUP BY u.file_id, u.file_name"""
+
+REGION_EXITS_SQL = f"""{_FLAGGED_SQL},
+s AS (SELECT ts, lag(ts) OVER (ORDER BY ts) AS prev FROM (SELECT DISTINCT ingestion_timestamp AS ts FROM state_vectors))
+SELECT cur.icao24, s.prev AS from_stamp, cur.ts AS to_stamp
+FROM pres cur JOIN s ON cur.ts = s.ts JOIN pres p ON p.ts = s.prev AND p.icao24 = cur.icao24
+WHERE p.inside AND NOT cur.inside"""
+
+HOURLY_TRAFFIC_ROLLUP_SQL = """
+WITH per AS (
+  SELECT ingestion_timestamp, count(*) AS reports, count(DISTINCT icao24) AS aircraft
+  FROM state_vectors GROUP BY ingestion_timestamp
+)
+SELECT make_timestamp(CAST(floor(epoch_us(ingestion_timestamp) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+  count(*) AS snapshots, sum(reports) AS reports, min(aircraft) AS min_aircraft, max(aircraft) AS max_aircraft,
+  avg(aircraft) AS avg_aircraft
+FROM per GROUP BY 1"""

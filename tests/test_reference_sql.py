@@ -51,6 +51,8 @@ CASES = [
     ("daily_distinct_aircraft", summaries.daily_distinct_aircraft, summaries.DAILY_DISTINCT_AIRCRAFT_SQL),
     ("region_entries", summaries.region_entries, summaries.REGION_ENTRIES_SQL),
     ("region_dwell", summaries.region_dwell, summaries.REGION_DWELL_SQL),
+    ("region_exits", summaries.region_exits, summaries.REGION_EXITS_SQL),
+    ("hourly_traffic_rollup", summaries.hourly_traffic_rollup, summaries.HOURLY_TRAFFIC_ROLLUP_SQL),
     ("aircraft_tracks", summaries.aircraft_tracks, summaries.AIRCRAFT_TRACKS_SQL),
     ("bronze_quality_report", checks.bronze_quality_report, checks.BRONZE_QUALITY_REPORT_SQL),
     ("conflicting_reports", checks.conflicting_reports, checks.CONFLICTING_REPORTS_SQL),
