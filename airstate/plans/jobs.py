@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstate.functions.casts import type_states
 from airstate.operators import snapshots as snap
@@ -67,11 +68,12 @@ def bronze_rows(spark: SparkSession, lake: lk.Lake, stamps: Sequence[datetime])
 
 
 def snap_id(stamp: datetime) -> int:
-    """Microseconds since the epoch, as ``lake.snapshot_id`` computes it."""
-    if stamp.tzinfo is None:
-        stamp = stamp.replace(tzinfo=timezone.utc)
-    delta = stamp - datetime(1970, 1, 1, tzinfo=timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    """Microseconds since the epoch of a stamp returned by Spark, as ``lake.snapshot_id`` has it.
+
+    Uses PySpark's own conversion, so naive stamps (which PySpark returns in
+    the local time of the Python process) map back to the same instant.
+    """
+    return T.TimestampType().toInternal(stamp)
 
 
 # ---------------------------------------------------------------- refine

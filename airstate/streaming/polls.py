@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
 from airstate.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, LAYOUT_COLUMNS, POLL_SCHEMA, STAMP
 from airstate.sources import lake as lk
@@ -83,9 +82,11 @@ class StreamIngest:
         self.base = base
         self.ring = ring
         self.base_stamps = None
+        self.base_newest = None
         if base is not None:
             rows = base.select(STAMP).where(F.col(STAMP).isNotNull()).distinct().collect()
             self.base_stamps = [r[STAMP] for r in rows]
+            self.base_newest = max(self.base_stamps, default=None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -109,18 +110,42 @@ class StreamIngest:
             touched = [r[0] for r in files.where(F.size("states") > 0).select("polled_at").distinct().collect()]
             self._refresh_current(spark, touched)
 
+    def _current_stamp(self, spark: SparkSession):
+        t = self.tables
+        if not lk._exists(spark, t.current):
+            return None
+        row = lk.read_table(spark, t.current, t.fmt).select(STAMP).limit(1).collect()
+        return row[0][0] if row else None
+
     def _refresh_current(self, spark: SparkSession, touched) -> None:
-        """Rebuild the current table when the batch touched the newest snapshot."""
-        if not touched:
+        """Rebuild the current table when the batch touched the newest snapshot.
+
+        Only the newest touched stamp, the current table's stamp and the
+        stamp newest in bronze before the stream are compared, and only the
+        rows of the chosen snapshot are read (by folder), so each batch costs
+        one snapshot, not the whole table.
+        """
+        shown = self._current_stamp(spark)
+        known = [s for s in [shown, self.base_newest] if s is not None]
+        best_known = max(known) if known else None
+        candidate = max(touched) if touched else None
+        if candidate is not None and (best_known is None or candidate >= best_known):
+            newest = candidate
+        elif shown is None and best_known is not None:
+            newest = best_known
+        else:
             return
-        bronze = read_stream_bronze(spark, self.tables)
+        stream_rows = lk.read_table(spark, self.tables.bronze, self.tables.fmt)
+        rows = stream_rows.where(F.col(lk.SNAPSHOT_ID) == F.lit(_micros(newest))).select(*BRONZE_COLUMNS)
         if self.base is not None:
-            bronze = self.base.select(*BRONZE_COLUMNS).unionByName(bronze)
-        newest = snap.newest_value(bronze, STAMP)
-        if newest is None or newest not in touched:
-            return
-        current = to_silver(bronze.where(F.col(STAMP) == F.lit(newest)), self.ring)
-        lk.replace_table(current, self.tables.current, self.tables.fmt)
+            rows = self.base.where(F.col(STAMP) == F.lit(newest)).select(*BRONZE_COLUMNS).unionByName(rows)
+        lk.replace_table(to_silver(rows, self.ring), self.tables.current, self.tables.fmt)
+
+
+def _micros(stamp) -> int:
+    from airstate.plans.jobs import snap_id
+
+    return snap_id(stamp)
 
 
 def start_poll_stream(
