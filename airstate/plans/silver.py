@@ -248,13 +248,22 @@ SELECT icao24, callsign, origin_country, longitude, latitude, vertical_rate, ver
 FROM ({CURRENT_SILVER_SQL}) WHERE isPoland"""
 
 
+UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
+
+
+def fold_ascii(text: str) -> str:
+    """Lower-case ASCII letters only, leaving every other character as it is."""
+    return text.translate(str.maketrans(UPPER_ASCII, LOWER_ASCII))
+
+
 def find_callsign(spark: SparkSession, data_dir: str, cs: str = "fbd5262") -> DataFrame:
     """Newest-snapshot reports whose callsign matches ``cs`` (trimmed, ASCII case ignored)."""
     s = current_silver(spark, data_dir)
-    wanted = cs.strip(" \t\r\n\f\v").lower()
+    wanted = fold_ascii(cs.strip(" \t\r\n\f\v"))
     if not wanted:
         return s.limit(0).select(*_FIND_COLUMNS)
-    trimmed = F.lower(F.regexp_replace("callsign", r"^\s+|\s+$", ""))
+    trimmed = F.translate(F.regexp_replace("callsign", r"^\s+|\s+$", ""), UPPER_ASCII, LOWER_ASCII)
     return s.where(trimmed == F.lit(wanted)).select(*_FIND_COLUMNS)
 
 
@@ -262,7 +271,7 @@ FIND_CALLSIGN_SQL = f"""
 SELECT icao24, callsign, longitude, latitude, baro_altitude, velocity, true_track, vertical_category, isPoland,
        ingestion_timestamp
 FROM ({CURRENT_SILVER_SQL})
-WHERE lower(regexp_replace(callsign, '^\\s+|\\s+$', '', 'g')) = 'fbd5262'"""
+WHERE translate(regexp_replace(callsign, '^\\s+|\\s+$', '', 'g'), '{UPPER_ASCII}', '{LOWER_ASCII}') = 'fbd5262'"""
 
 _FIND_COLUMNS = [
     "icao24", "callsign", "longitude", "latitude", "baro_altitude", "velocity",
