@@ -28,14 +28,19 @@ def latest_snapshot(df: DataFrame, by: str = STAMP) -> DataFrame:
 
     The stamp is found first (a one-column aggregate) and then used as a
     literal, so the filter reaches the scan: Parquet row groups and, on the
-    lake layout, whole snapshot folders are skipped.  On the lake layout the
-    folder key ``snapshot_id`` is used, which only lists folders.
+    lake layout, whole snapshot folders (by ``snapshot_id``) are skipped.
     """
-    key = SNAPSHOT_ID if SNAPSHOT_ID in df.columns else by
-    newest = newest_value(df, key)
+    if SNAPSHOT_ID in df.columns and by == STAMP:
+        newest = df.agg(F.max(SNAPSHOT_ID), F.max(by)).first()
+        if newest[0] is None:
+            return df.limit(0)
+        # Both keys: the folder key prunes lake folders, the stamp reaches
+        # Parquet statistics of tables laid out otherwise.
+        return df.where((F.col(SNAPSHOT_ID) == F.lit(newest[0])) & (F.col(by) == F.lit(newest[1])))
+    newest = newest_value(df, by)
     if newest is None:
         return df.limit(0)
-    return df.where(F.col(key) == F.lit(newest))
+    return df.where(F.col(by) == F.lit(newest))
 
 
 def as_of(df: DataFrame, t, by: str = STAMP) -> DataFrame:

@@ -64,7 +64,8 @@ def bronze_rows(spark: SparkSession, lake: lk.Lake, stamps: Sequence[datetime])
     b = lk.read_bronze(spark, lake)
     if not ids:
         return lk.drop_layout(b.limit(0)).select(*BRONZE_COLUMNS)
-    return lk.drop_layout(b.where(F.col(SNAPSHOT_ID).isin(ids))).select(*BRONZE_COLUMNS)
+    chosen = F.col(SNAPSHOT_ID).isin(ids) & F.col(STAMP).isin(list(stamps))
+    return lk.drop_layout(b.where(chosen)).select(*BRONZE_COLUMNS)
 
 
 def snap_id(stamp: datetime) -> int:
@@ -161,7 +162,7 @@ def backfill(spark: SparkSession, bronze: DataFrame, ring, lake: lk.Lake, batch_
 def run_once(spark: SparkSession, polls: DataFrame, ring, lake: lk.Lake) -> DataFrame:
     """The scheduled run: ingest landed polls, refine the newest snapshot, archive it."""
     ingest(spark, polls, lake)
-    report = refine(spark, lk.drop_layout(lk.read_bronze(spark, lake)), ring, lake)
+    report = refine(spark, lk.read_bronze(spark, lake), ring, lake)
     archive(spark, lake)
     return report
 
@@ -197,8 +198,7 @@ def poll_cycles(spark: SparkSession, polls: DataFrame, ring, lake: lk.Lake) -> N
     ]
     rows = bronze_rows(spark, lake, archived)
     lk.replace_snapshots(to_silver(rows, ring), lake.history, lake.fmt)
-    bronze = lk.drop_layout(lk.read_bronze(spark, lake))
-    refine(spark, bronze, ring, lake)
+    refine(spark, lk.read_bronze(spark, lake), ring, lake)
 
 
 # ---------------------------------------------------------------- cleaning

@@ -1,8 +1,8 @@
 """Named queries that run the pipeline's jobs and return the tables they leave.
 
 Each run keeps its lake in a fresh folder below ``spark.checkpoint.dir``;
-where bronze starts from the source ``state_vectors`` table, that table is
-first adopted into the partitioned lake layout (``seed_bronze``).
+where bronze starts from the source ``state_vectors`` table, the lake reads
+that table in place as its base and writes only new snapshots.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from airstate.functions.casts import type_states
 from airstate.operators.laststate import merge_last_known
 from airstate.plans import inputs, jobs
 from airstate.schema import BRONZE_COLUMNS, STAMP, TYPED_SCHEMA
-from airstate.session import run_folder
+from airstate.session import pin_utc, run_folder
+from airstate.sources.catalog import table_path
 from airstate.sources import lake as lk
 
 
@@ -23,9 +24,9 @@ def _lake(spark: SparkSession, name: str) -> lk.Lake:
 
 
 def _seeded_lake(spark: SparkSession, data_dir: str, name: str) -> lk.Lake:
-    lake = _lake(spark, name)
-    lk.seed_bronze(inputs.bronze(spark, data_dir), lake)
-    return lake
+    """A lake whose bronze starts as the source ``state_vectors`` table, read in place."""
+    pin_utc(spark)
+    return lk.Lake(run_folder(spark, name), base=table_path(data_dir, "state_vectors"))
 
 
 def refine_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,17 @@ class Lake:
     ``fmt`` is any Spark data source that supports partitioned appends and
     dynamic partition overwrite (``parquet`` by default; ``delta`` where its
     package is on the classpath).
+
+    ``base`` optionally names an existing raw bronze table (any layout,
+    read in ``base_fmt``) that the lake builds on without copying it: bronze
+    reads as that table plus the snapshots written here, and its stamps
+    count as committed.
     """
 
     root: str
     fmt: str = "parquet"
+    base: str | None = None
+    base_fmt: str = "parquet"
 
     @property
     def bronze(self) -> str:
@@ -165,9 +172,24 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def read_base(spark: SparkSession, lake: Lake) -> DataFrame | None:
+    """The existing raw bronze table the lake builds on, with layout columns."""
+    if lake.base is None:
+        return None
+    from airstate.schema import BRONZE_COLUMNS
+    from airstate.sources.catalog import spread_small_scan
+
+    raw = spread_small_scan(spark.read.format(lake.base_fmt).load(lake.base))
+    return with_layout(raw.select(*BRONZE_COLUMNS))
+
+
 def committed_stamps(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Stamps of the snapshots committed to bronze."""
-    return read_table(spark, lake.ledger, "parquet", LEDGER_SCHEMA)
+    """Stamps of the snapshots committed to bronze (the base table's included)."""
+    ledger = read_table(spark, lake.ledger, "parquet", LEDGER_SCHEMA)
+    base = read_base(spark, lake)
+    if base is None:
+        return ledger
+    return ledger.unionByName(base.select(F.col(STAMP).cast("timestamp").alias(STAMP)).where(F.col(STAMP).isNotNull()))
 
 
 def record_stamps(stamps: DataFrame, lake: Lake) -> None:
@@ -188,7 +210,9 @@ def read_bronze(spark: SparkSession, lake: Lake, schema: T.StructType | None = N
             T.StructField(SNAPSHOT_ID, T.LongType(), True),
         ]
     )
-    return read_table(spark, lake.bronze, lake.fmt, empty)
+    own = read_table(spark, lake.bronze, lake.fmt, empty)
+    base = read_base(spark, lake)
+    return own if base is None else own.unionByName(base)
 
 
 def seed_bronze(source: DataFrame, lake: Lake) -> None:
