@@ -38,6 +38,23 @@ def rows_and_distinct(df: DataFrame, ignore: Sequence[str] = (STAMP,)) -> tuple[
     return int(row["rows"] or 0), int(row["distinct"])
 
 
+def enrichment_report(before: DataFrame, after: DataFrame, ignore: Sequence[str] = (STAMP,)) -> DataFrame:
+    """One row comparing a frame before and after enrichment.
+
+    Columns: row_count, distinct_before, rows_after, distinct_after,
+    counts_equal.  Distinct counts ignore ``ignore`` and treat NULL and NaN
+    as equal to themselves.
+    """
+    spark = before.sparkSession
+    rows, distinct_before = rows_and_distinct(before, ignore)
+    rows_after, distinct_after = rows_and_distinct(after, ignore)
+    equal = rows == rows_after and distinct_before == distinct_after
+    return spark.createDataFrame(
+        [(rows, distinct_before, rows_after, distinct_after, equal)],
+        "row_count bigint, distinct_before bigint, rows_after bigint, distinct_after bigint, counts_equal boolean",
+    )
+
+
 def snapshot_row_counts(bronze: DataFrame) -> DataFrame:
     """Per stamp: all rows, distinct raw rows (18 state columns) and distinct addresses.
 

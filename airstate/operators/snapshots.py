@@ -13,6 +13,23 @@ from pyspark.sql import functions as F
 from airstate.schema import SNAPSHOT_ID, STAMP
 
 
+def stamp(df: DataFrame, at=None, column: str = STAMP) -> DataFrame:
+    """Give every row of one poll the same ingestion stamp.
+
+    ``at`` is a datetime or a Column; by default the time is captured once,
+    when ``stamp`` is called, so every action on the frame (and every copy
+    written from it) carries the same stamp.
+    """
+    from datetime import datetime, timezone
+
+    from pyspark.sql import Column
+
+    if at is None:
+        at = datetime.now(timezone.utc)
+    value = at if isinstance(at, Column) else F.lit(at).cast("timestamp")
+    return df.withColumn(column, value)
+
+
 def latest_stamp(df: DataFrame, by: str = STAMP) -> DataFrame:
     """One row, ``max_ingestion``: the greatest stamp; NULL for an empty table."""
     return df.agg(F.max(by).alias("max_ingestion"))

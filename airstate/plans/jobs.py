@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from airstate.functions.casts import type_states
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
-from airstate.operators.quality import rows_and_distinct
+from airstate.operators.quality import enrichment_report
 from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_ID, STAMP
 from airstate.sources import lake as lk
 from airstate.sources.polls import distinct_files, polls_to_bronze
@@ -92,13 +92,7 @@ def refine(spark: SparkSession, bronze: DataFrame, ring, lake: lk.Lake) -> DataF
     silver = to_silver(raw, ring)
     lk.replace_table(silver, lake.current, lake.fmt)
     current = lk.read_table(spark, lake.current, lake.fmt, SILVER_SCHEMA)
-    row_count, distinct_before = rows_and_distinct(type_states(raw))
-    rows_after, distinct_after = rows_and_distinct(current)
-    equal = row_count == rows_after and distinct_before == distinct_after
-    report = spark.createDataFrame(
-        [(row_count, distinct_before, rows_after, distinct_after, equal)],
-        "row_count bigint, distinct_before bigint, rows_after bigint, distinct_after bigint, counts_equal boolean",
-    )
+    report = enrichment_report(type_states(raw), current)
     report.withColumn("run_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")).write.mode(
         "append"
     ).parquet(f"{lake.reports}/enrichment")

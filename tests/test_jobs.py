@@ -163,3 +163,12 @@ def test_quarantine_split_gives_back_bronze(spark, scratch, odd_dir):
     assert bad.where(F.col("reason").isNull()).count() == 0
     both = clean.unionByName(bad.select(*BRONZE_COLUMNS))
     assert same_multiset(rows_of_spark(both), rows_of_spark(bronze.select(*BRONZE_COLUMNS)))
+
+
+def test_stamp_is_captured_once(spark):
+    from airstate.operators.snapshots import stamp
+
+    df = stamp(spark.range(5))
+    first = {r[STAMP] for r in df.collect()}
+    second = {r[STAMP] for r in df.collect()}
+    assert len(first) == 1 and first == second
