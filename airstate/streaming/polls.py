@@ -89,15 +89,27 @@ class StreamIngest:
             self.base_newest = max(self.base_stamps, default=None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        files = self.new_files(batch, batch_id)
+        self.write_rows(files, batch_id)
+        self.record_files(files, batch_id)
+        if self.ring is not None:
+            touched = [r[0] for r in files.where(F.size("states") > 0).select("polled_at").distinct().collect()]
+            self._refresh_current(batch.sparkSession, touched)
+
+    def new_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Distinct files of the batch not ingested by an earlier batch nor already in the base."""
         spark = batch.sparkSession
-        t = self.tables
-        seen = lk.read_table(spark, t.files, "parquet", FILE_LEDGER_SCHEMA).where(F.col(BATCH) < batch_id)
+        seen = lk.read_table(spark, self.tables.files, "parquet", FILE_LEDGER_SCHEMA).where(F.col(BATCH) < batch_id)
         files = batch.dropDuplicates(["poll_id"]).join(seen.select("poll_id"), "poll_id", "left_anti")
         if self.base_stamps:
             files = files.where(~F.col("polled_at").isin(self.base_stamps))
-        rows = polls_to_bronze(files, dedupe=False)
+        return files
+
+    def write_rows(self, files: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows into its own (snapshot, batch) folders, replacing an earlier attempt."""
+        t = self.tables
         (
-            lk.with_layout(rows)
+            lk.with_layout(polls_to_bronze(files, dedupe=False))
             .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             .write.format(t.fmt)
             .mode("overwrite")
@@ -105,10 +117,12 @@ class StreamIngest:
             .partitionBy(*LAYOUT_COLUMNS, BATCH)
             .save(t.bronze)
         )
-        files.select("poll_id", F.lit(batch_id).cast("bigint").alias(BATCH)).write.mode("append").parquet(t.files)
-        if self.ring is not None:
-            touched = [r[0] for r in files.where(F.size("states") > 0).select("polled_at").distinct().collect()]
-            self._refresh_current(spark, touched)
+
+    def record_files(self, files: DataFrame, batch_id: int) -> None:
+        """Record the batch's files as ingested (after their rows are written)."""
+        files.select("poll_id", F.lit(batch_id).cast("bigint").alias(BATCH)).write.mode("append").parquet(
+            self.tables.files
+        )
 
     def _current_stamp(self, spark: SparkSession):
         t = self.tables

@@ -48,3 +48,15 @@ def test_stream_restart_from_checkpoint(spark, scratch):
     start_poll_stream(spark, landing, tables, fmt="parquet", max_files_per_trigger=1).awaitTermination()
     start_poll_stream(spark, landing, tables, fmt="parquet").awaitTermination()
     assert read_stream_bronze(spark, tables).count() == 3
+
+
+def test_batch_interrupted_after_writing_rows_is_replayed_once(spark, scratch):
+    tables = StreamTables(scratch)
+    step = StreamIngest(tables)
+    b0 = files(spark, [(1, 0, 1, [state("480001"), state("480001")]), (2, 15, 1, [state("480002")])])
+    step.write_rows(step.new_files(b0, 0), 0)  # stopped before the files were recorded
+    step(b0, 0)  # the stream replays the same micro-batch after a restart
+    b1 = files(spark, [(1, 0, 30, [state("480001"), state("480001")])])
+    step(b1, 1)
+    step(b1, 1)
+    assert read_stream_bronze(spark, tables).count() == 3
