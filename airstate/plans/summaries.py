@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions.casts import type_states
 from airstate.functions.derived import decode
-from airstate.functions.geo import inside_ring
+from airstate.functions.geo import MAX_RING_POINTS, inside_ring
 from airstate.operators import gold, movement, sketches
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
@@ -122,12 +122,26 @@ def daily_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_distinct(lake_rows.unionByName(landed))
 
 
+# Most regions flagged in one projection.
+MAX_REGIONS = 256
+
+
 def region_traffic_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest-snapshot traffic inside every usable boundary document's region."""
+    """Newest-snapshot traffic inside every usable boundary document's region.
+
+    The usable rings (their total size checked first) become one constant
+    each; every report of the newest snapshot is flagged against all of them
+    in one projection, and counts per region come from one aggregate.
+    """
     docs = inputs.boundary_docs(spark, data_dir)
     usable = boundary.validate_boundaries(docs).where("usable").select("file_id", "file_name").collect()
+    if len(usable) > MAX_REGIONS:
+        raise ValueError(f"{len(usable)} usable regions; at most {MAX_REGIONS} are tested in one pass")
     rings = {}
     points = boundary.ring_points(docs.where(F.col("file_id").isin([r["file_id"] for r in usable])))
+    total = points.count()
+    if total > MAX_RING_POINTS:
+        raise ValueError(f"the usable rings hold {total} points; at most {MAX_RING_POINTS} are supported")
     for r in points.orderBy("file_id", "position").collect():
         rings.setdefault(r["file_id"], []).append((r["longitude"], r["latitude"]))
     typed = type_states(snap.latest_snapshot(inputs.bronze(spark, data_dir)))
