@@ -195,3 +195,15 @@ def source_files(df: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
+
+
+def stale_report_share(typed: DataFrame, max_age_seconds: int = 60) -> DataFrame:
+    """Per stamp: reports with a known age, how many are older than
+    ``max_age_seconds`` when polled, and that share (NULL when no age is known)."""
+    age = poll_seconds() - F.col("last_contact").cast("bigint")
+    per = typed.select(STAMP, age.alias("age")).groupBy(STAMP).agg(
+        F.count("age").cast("bigint").alias("reports"),
+        F.count(F.when(F.col("age") > max_age_seconds, 1)).cast("bigint").alias("stale_reports"),
+    )
+    share = F.when(F.col("reports") > 0, F.col("stale_reports") / F.col("reports"))
+    return per.withColumn("stale_share", share.cast("double"))

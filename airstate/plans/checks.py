@@ -71,6 +71,20 @@ FROM (SELECT ingestion_timestamp,
 GROUP BY ingestion_timestamp"""
 
 
+def stale_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: the share of reports last heard more than 60 s before the poll."""
+    return quality.stale_report_share(type_states(inputs.bronze(spark, data_dir)))
+
+
+STALE_REPORT_SHARE_SQL = f"""
+SELECT ingestion_timestamp, count(age) AS reports, count(*) FILTER (WHERE age > 60) AS stale_reports,
+  CASE WHEN count(age) > 0 THEN (count(*) FILTER (WHERE age > 60)) / count(age) END AS stale_share
+FROM (SELECT ingestion_timestamp,
+             CAST(floor(epoch_us(ingestion_timestamp) / 1000000) AS BIGINT) - last_contact AS age
+      FROM ({TYPED_STATES_SQL}))
+GROUP BY ingestion_timestamp"""
+
+
 def source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files holding rows of the newest bronze snapshot."""
     return quality.source_files(snap.latest_snapshot(inputs.bronze(spark, data_dir)))

@@ -33,6 +33,7 @@ CASES = [
     ("duplicate_reports", checks.duplicate_reports, checks.DUPLICATE_REPORTS_SQL),
     ("clock_anomalies", checks.clock_anomalies, checks.CLOCK_ANOMALIES_SQL),
     ("report_age_stats", checks.report_age_stats, checks.REPORT_AGE_STATS_SQL),
+    ("stale_report_share", checks.stale_report_share, checks.STALE_REPORT_SHARE_SQL),
     ("find_callsign", silver.find_callsign, silver.FIND_CALLSIGN_SQL),
     ("boundary_ring", silver.boundary_ring, silver.BOUNDARY_RING_SQL),
     ("validate_boundaries", silver.validate_boundaries, silver.VALIDATE_BOUNDARIES_SQL),
