@@ -11,7 +11,7 @@ from airstate.operators import snapshots as snap
 from airstate.operators.reconcile import reconcile, late_polls as find_late_polls, poll_landing
 from airstate.plans import inputs
 from airstate.plans.silver import TYPED_STATES_SQL
-from airstate.schema import STAMP, STATE_COLUMNS
+from airstate.schema import STATE_COLUMNS
 
 
 def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

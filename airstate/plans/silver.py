@@ -28,12 +28,10 @@ from airstate.plans.sqltext import (
     vertical_sql,
 )
 from airstate.schema import (
-    BRONZE_COLUMNS,
     CATEGORY_LABELS,
     DEFAULT_REGION_DOC,
     POSITION_SOURCE_LABELS,
     REGION_FLAG,
-    SILVER_COLUMNS,
     STAMP,
 )
 from airstate.sources import boundary

@@ -94,7 +94,7 @@ def drop_layout(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in LAYOUT_COLUMNS if c in df.columns])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -117,7 +117,7 @@ def read_table(
     reader = spark.read.format(fmt)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)

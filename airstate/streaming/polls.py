@@ -126,7 +126,7 @@ class StreamIngest:
 
     def _current_stamp(self, spark: SparkSession):
         t = self.tables
-        if not lk._exists(spark, t.current):
+        if not lk.path_exists(spark, t.current):
             return None
         row = lk.read_table(spark, t.current, t.fmt).select(STAMP).limit(1).collect()
         return row[0][0] if row else None
