@@ -84,13 +84,8 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def validate_boundaries(docs: DataFrame) -> DataFrame:
-    """One row per document: can its first feature serve as the region ring?
-
-    Columns: file_id, file_name, parses, features, geometry_type,
-    ring_points, ring_closed, usable.
-    """
-    p = parse_documents(docs)
+def _validation() -> list:
+    """Validation columns over a frame from ``parse_documents``."""
     ring = F.col("ring")
     points = F.size(ring)
     first, last = ring[0], F.element_at(ring, -1)
@@ -103,7 +98,7 @@ def validate_boundaries(docs: DataFrame) -> DataFrame:
     )
     closed_points = ring_points + F.when(ring_closed, 0).otherwise(1)
     usable = F.col("parses") & is_polygon & well_formed & (closed_points >= 4)
-    return p.select(
+    return [
         "file_id",
         "file_name",
         F.col("parses"),
@@ -114,7 +109,17 @@ def validate_boundaries(docs: DataFrame) -> DataFrame:
         ring_points.cast("int").alias("ring_points"),
         ring_closed.alias("ring_closed"),
         F.coalesce(usable, F.lit(False)).alias("usable"),
-    )
+    ]
+
+
+def validate_boundaries(docs: DataFrame) -> DataFrame:
+    """One row per document: can its first feature serve as the region ring?
+
+    Columns: file_id, file_name, parses, features, geometry_type,
+    ring_points, ring_closed, usable.
+    """
+    parsed = parse_documents(docs)
+    return parsed.select(*_validation())
 
 
 def ring_points(docs: DataFrame) -> DataFrame:
@@ -138,10 +143,8 @@ def ring_points(docs: DataFrame) -> DataFrame:
 
 def _checked_ring(docs: DataFrame, file_name: str):
     """Validation and ring 0 of one document, fetched in one small query."""
-    one = docs.where(F.col("file_name") == file_name)
-    checks = validate_boundaries(one).alias("v")
-    rings = parse_documents(one).select("file_id", "ring").alias("r")
-    rows = checks.join(rings, "file_id").collect()
+    parsed = parse_documents(docs.where(F.col("file_name") == file_name))
+    rows = parsed.select(*_validation(), "ring").collect()
     if not rows:
         raise BoundaryError(f"no boundary document named {file_name!r}")
     row = rows[0]
