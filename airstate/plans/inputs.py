@@ -32,6 +32,30 @@ def boundary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "boundary_docs")
 
 
+# Rings already loaded in this process, keyed by the documents' files and
+# their sizes and modification times, so a changed table is read again.
+_RINGS: dict = {}
+
+
+def _file_versions(spark: SparkSession, df: DataFrame) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    versions = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        versions.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(versions)
+
+
 def region_ring(spark: SparkSession, data_dir: str, doc: str = DEFAULT_REGION_DOC):
-    """Ring 0 of feature 0 of the region document, as (longitude, latitude) pairs."""
-    return load_ring(boundary_docs(spark, data_dir), doc)
+    """Ring 0 of feature 0 of the region document, as (longitude, latitude) pairs.
+
+    The ring is small and checked for size; it is loaded once per version
+    of the boundary table and reused by later queries of the process.
+    """
+    docs = boundary_docs(spark, data_dir)
+    key = (_file_versions(spark, docs), doc)
+    if key not in _RINGS:
+        _RINGS[key] = load_ring(docs, doc)
+    return list(_RINGS[key])
