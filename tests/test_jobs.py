@@ -172,3 +172,16 @@ def test_stamp_is_captured_once(spark):
     first = {r[STAMP] for r in df.collect()}
     second = {r[STAMP] for r in df.collect()}
     assert len(first) == 1 and first == second
+
+
+def test_scheduled_run_twice_changes_nothing(spark, scratch, small_dir):
+    from airstate.sources.catalog import table_path
+
+    lake = lk.Lake(scratch, base=table_path(small_dir, "state_vectors"))
+    polls = inputs.polls(spark, small_dir)
+    jobs.run_once(spark, polls, RING, lake)
+    before = [rows_of_spark(t) for t in (lk.read_bronze(spark, lake), jobs.read_current(spark, lake), jobs.read_history(spark, lake))]
+    jobs.run_once(spark, polls, RING, lake)
+    after = [rows_of_spark(t) for t in (lk.read_bronze(spark, lake), jobs.read_current(spark, lake), jobs.read_history(spark, lake))]
+    for a, b in zip(before, after):
+        assert same_multiset(a, b)
