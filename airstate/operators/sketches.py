@@ -28,9 +28,11 @@ def approx_distinct_aircraft(df: DataFrame, rsd: float = DISTINCT_RSD, exact_bel
     exactly in a second pass restricted to those snapshots, so tiny counts
     carry no sketch error.
     """
-    # One row per snapshot, written to the checkpoint folder so the
-    # sketch pass runs once for both uses below.
-    est = df.groupBy(STAMP).agg(F.approx_count_distinct("icao24", rsd).alias("approx")).checkpoint()
+    # One row per snapshot, written to the checkpoint folder (when the
+    # session has one) so the sketch pass runs once for both uses below.
+    est = df.groupBy(STAMP).agg(F.approx_count_distinct("icao24", rsd).alias("approx"))
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        est = est.checkpoint()
     small = est.where(F.col("approx") <= exact_below).select(STAMP)
     exact = (
         df.join(bounded_broadcast(small), STAMP, "left_semi")
