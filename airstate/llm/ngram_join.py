@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.llm.components import connected_components
@@ -31,7 +31,9 @@ MOST_FREQUENT = 200_000
 # Shingles looked at together when frequent ones are sought, and how often one
 # must occur among them.
 COUNTED_TOGETHER = 1_500_000
-FREQUENT = 4
+FREQUENT = 2
+# Hubs with which a set is compared in one round: those with most shingles in common.
+HUBS = 6
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -309,7 +311,7 @@ def _linked(entries: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         links = links.union(found)
         if last:
             break
-        few_found = 20 * found.count() < pairs.count()
+        few_found = 50 * found.count() < pairs.count()
         groups = stored(connected_components(links), "groups")
     return links
 
@@ -323,7 +325,10 @@ def _with_one(open_: DataFrame, turn: int, percent: int) -> DataFrame:
     place = F.xxhash64("shingle", "x.node", F.lit(turn))
     hubs = open_.where("x.early").groupBy("shingle").agg(F.min_by("x", place).alias("y"))
     pairs = open_.join(hubs, "shingle").where("x.g <> y.g").where(_may_link(percent))
-    return pairs.select(_ordered("x.node", "y.node")).distinct()
+    pairs = pairs.groupBy("x.node", F.col("y.node").alias("hub")).agg(F.count("*").alias("k"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("k"), "hub"))
+    best = pairs.withColumn("rank", rank).where(F.col("rank") <= HUBS)
+    return best.select(_ordered("node", "hub")).distinct()
 
 
 def _remaining(open_: DataFrame, percent: int) -> DataFrame:
