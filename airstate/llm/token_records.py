@@ -3,9 +3,9 @@
 A record is
 
     length of the data, 8 bytes | masked checksum of those 8 bytes, 4 bytes |
-    data: ids of 4 bytes each   | masked checksum of the data, 4 bytes
+    data                        | masked checksum of the data, 4 bytes
 
-with all numbers little-endian and unsigned.  A masked checksum is a CRC-32,
+where the data is one byte with the width of an id, 2 or 4, and the ids, with all numbers little-endian and unsigned.  A masked checksum is a CRC-32,
 rotated and shifted by a constant, so that checksums of data that itself
 holds checksums stay useful.
 """
@@ -27,7 +27,6 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from airstate.llm.tokens import encoder
 
 INDEX = "doc_id long, file string, position long, size long, start_in_file long, n_tokens long"
-FRAME = 16
 _MASK = 0xA282EAD8
 
 
@@ -56,6 +55,16 @@ def unframed(record: bytes) -> bytes:
     return data
 
 
+def packed_ids(ids: np.ndarray) -> bytes:
+    """Ids in 2 bytes each where they fit, else in 4, after a byte that says which."""
+    width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def unpacked_ids(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's address and the path on it."""
     return fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
@@ -86,8 +95,8 @@ def write_token_records(
                 out = system.open_output_stream(f"{root}/{name}")
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
-                record = framed(ids.tobytes())
+                ids = np.append(encode(text), np.uint32(end_id))
+                record = framed(packed_ids(ids))
                 out.write(record)
                 rows.append((doc_id, name, position, len(record), start, len(ids)))
                 position += len(record)
@@ -144,7 +153,7 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
                     if file != name:
                         name, source = file, system.open_input_file(f"{root}/{file}")
                     source.seek(position)
-                    found.append(unframed(source.read(size)))
+                    found.append(unpacked_ids(unframed(source.read(size))).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(found, pa.binary())], [*rows.schema.names, "ids"]
                 )
