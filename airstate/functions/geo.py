@@ -8,8 +8,8 @@ The ring's edges are bucketed into horizontal bands of latitude.  Only the
 edges of the point's band can be crossed by its horizontal ray or can carry
 the point, so each row tests a handful of edges instead of the whole ring.
 The band table is one constant (folded by Catalyst from a JSON literal), so
-the test is a projection: no Python worker, no join and no shuffle.  Its
-size is bounded by the ring, which is checked against ``MAX_RING_POINTS``.
+the test is a projection: no Python worker, no join and no shuffle.  It is
+as large as the ring.
 
 Each edge is stored with its lower end first, so reversing or rotating the
 ring gives the same floating-point arithmetic and the same answer.
@@ -24,8 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest ring accepted for the constant band table.
-MAX_RING_POINTS = 200_000
 # Most bands a ring is split into.
 MAX_BANDS = 4096
 
@@ -57,10 +55,6 @@ class BandIndex:
 
     def __init__(self, ring: Sequence[Sequence[float]], bands: int | None = None):
         closed = close_ring(ring)
-        if len(closed) > MAX_RING_POINTS:
-            raise ValueError(
-                f"ring has {len(closed)} points; at most {MAX_RING_POINTS} are supported"
-            )
         self.edges = ring_edges(closed)
         xs = [p[0] for p in closed]
         ys = [p[1] for p in closed]

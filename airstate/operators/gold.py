@@ -115,7 +115,10 @@ def top_countries(snapshot: DataFrame, n: int = 10) -> DataFrame:
 
 
 def traffic_grid(typed: DataFrame) -> DataFrame:
-    """Per snapshot and one-degree cell (floor of longitude, latitude): reports and aircraft."""
+    """Per snapshot and one-degree cell (floor of longitude, latitude): reports and aircraft.
+
+    A finite coordinate too large for a cell number has a NULL cell.
+    """
     finite = (
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
         & ~F.isnan("longitude") & ~F.isnan("latitude")
@@ -123,8 +126,8 @@ def traffic_grid(typed: DataFrame) -> DataFrame:
     )
     cells = typed.where(finite).select(
         STAMP, "icao24",
-        F.floor("longitude").cast("int").alias("lon_cell"),
-        F.floor("latitude").cast("int").alias("lat_cell"),
+        F.floor("longitude").try_cast("int").alias("lon_cell"),
+        F.floor("latitude").try_cast("int").alias("lat_cell"),
     )
     return per_group_aircraft(cells, [STAMP, "lon_cell", "lat_cell"], {})
 
@@ -188,3 +191,53 @@ def hourly_rollup(summary: DataFrame) -> DataFrame:
         F.max("aircraft").cast("bigint").alias("max_aircraft"),
         F.avg("aircraft").alias("avg_aircraft"),
     )
+
+
+# Latitude bands per degree, by which reports meet the edges they may cross.
+BANDS_A_DEGREE = 20
+
+
+def region_traffic(typed: DataFrame, regions: DataFrame, points: DataFrame) -> DataFrame:
+    """Per region (file_id, file_name): reports strictly inside its ring, and their aircraft.
+
+    ``points`` holds the closed rings in order.  Reports join the edges in
+    their band of latitude, so neither the number of regions nor the size of
+    their rings is bounded.  The even-odd rule and its arithmetic are those of
+    ``inside_ring``.
+    """
+
+    def band(y: str) -> Column:
+        last = 90 * BANDS_A_DEGREE
+        return F.greatest(F.lit(-last), F.least(F.lit(last), F.floor(F.col(y) * BANDS_A_DEGREE)))
+
+    after = Window.partitionBy("file_id").orderBy("position")
+    start = F.struct(F.col("latitude").alias("y"), F.col("longitude").alias("x"))
+    edges = points.select("file_id", "position", start.alias("p"))
+    edges = edges.withColumn("q", F.lead("p").over(after)).where("q is not null")
+    edges = edges.select("file_id", F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"))
+    edges = edges.select(
+        "file_id",
+        F.col("a.x").alias("xa"), F.col("a.y").alias("ya"),
+        F.col("b.x").alias("xb"), F.col("b.y").alias("yb"),
+    )
+    edges = edges.withColumn("band", F.explode(F.sequence(band("ya"), band("yb"))))
+    reports = typed.select(
+        "icao24", F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y")
+    ).where("x is not null and y is not null and not isnan(x) and not isnan(y)")
+    places = reports.groupBy("icao24", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    cross = F.expr("(xb - xa) * (y - ya) - (yb - ya) * (x - xa)")
+    within = F.expr("least(xa, xb) <= x and x <= greatest(xa, xb) and ya <= y and y <= yb")
+    tested = places.withColumn("band", band("y")).join(edges, "band").groupBy("file_id", "icao24", "x", "y", "n")
+    tested = tested.agg(
+        F.count(F.when((cross > 0) & F.expr("ya <= y and y < yb"), 1)).alias("crossed"),
+        F.count(F.when((cross == 0) & within, 1)).alias("touched"),
+    )
+    inside = tested.where("crossed % 2 = 1 and touched = 0")
+    by_aircraft = inside.groupBy("file_id", "icao24").agg(F.sum("n").alias("n"))
+    totals = by_aircraft.groupBy("file_id").agg(F.sum("n").alias("reports"), F.count("*").alias("aircraft"))
+    return regions.join(totals, "file_id", "left").select(
+        "file_id",
+        "file_name",
+        F.coalesce("reports", F.lit(0)).cast("bigint").alias("inside_reports"),
+        F.coalesce("aircraft", F.lit(0)).cast("bigint").alias("inside_aircraft"),
+    )

@@ -3,8 +3,8 @@ entries and dwell, coverage gaps and per-aircraft tracks.
 
 Consecutive snapshots come from the distinct stamps in ascending order.  The
 stamp table has one row per poll, not per report, so ordering it in one
-window is cheap; it is joined back to the reports through
-``bounded_broadcast`` (broadcast after a size check, else a shuffle join).
+window is cheap; adaptive execution chooses how it is joined back to the
+reports.
 
 Pairs of consecutive snapshots are evaluated without a self-join: every
 (stamp, address) presence is emitted, in one pass, once for the pair it ends
@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstate.operators.sizing import bounded_broadcast
 from airstate.schema import STAMP
 
 
@@ -40,7 +39,7 @@ def _pairs(presence: DataFrame, flag: str | None = None) -> DataFrame:
     Each presence row is emitted, in one pass, as the end of the pair it
     closes and the start of the pair it opens.
     """
-    seq = bounded_broadcast(stamp_sequence(presence))
+    seq = stamp_sequence(presence)
     value = F.col(flag) if flag else F.lit(True)
     ends = F.array(
         F.struct(
@@ -108,7 +107,7 @@ def region_dwell(flagged: DataFrame, flag: str = "isPoland") -> DataFrame:
 def coverage_gaps(df: DataFrame) -> DataFrame:
     """Addresses missing from some snapshot between their first and last sighting."""
     presence = df.select(STAMP, "icao24").where(F.col("icao24").isNotNull()).distinct()
-    seq = bounded_broadcast(stamp_sequence(presence).select(STAMP, "seq"))
+    seq = stamp_sequence(presence).select(STAMP, "seq")
     spans = presence.join(seq, STAMP).groupBy("icao24").agg(
         (F.max("seq") - F.min("seq") + 1).cast("bigint").alias("span_snapshots"),
         F.count(F.lit(1)).cast("bigint").alias("seen_snapshots"),
@@ -121,20 +120,11 @@ def coverage_gaps(df: DataFrame) -> DataFrame:
 TRACK_POINT = ["ingestion_timestamp", "last_contact", "longitude", "latitude", "baro_altitude"]
 
 
-def aircraft_tracks(typed: DataFrame) -> DataFrame:
-    """Per address: its distinct positioned points sorted by (stamp, last contact,
-    longitude, latitude, baro altitude), NULL first, and their count.
+def track_points(typed: DataFrame) -> DataFrame:
+    """The distinct positioned points of every address, one row each.
 
-    Repeats are removed by a distributed distinct before the per-address
-    collection, so each address's list holds only distinct points.  The list
-    is the result row itself, so its size is the size of the track.
+    One address can hold a large part of all reports, so its points aren't
+    gathered into a list; sort by address and stamp to follow a track.
     """
-    points = (
-        typed.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-        .select("icao24", *TRACK_POINT)
-        .distinct()
-    )
-    tracks = points.groupBy("icao24").agg(
-        F.sort_array(F.collect_list(F.struct(*TRACK_POINT))).alias("points")
-    )
-    return tracks.withColumn("points_count", F.size("points").cast("int"))
+    positioned = typed.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    return positioned.select("icao24", *TRACK_POINT).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airstate.functions.casts import kind_of, unparsable
 from airstate.schema import BRONZE_COLUMNS, STAMP, STATE_COLUMNS, TYPED_COLUMNS
 
-ICAO24_PATTERN = r"^[0-9a-f]{6}$"
+ICAO24_PATTERN = r"^[0-9a-f]{6}\z"
 
 
 def distinct_rows(df: DataFrame, ignore: Sequence[str] = (STAMP,)) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate aggregates: distinct aircraft and altitude percentiles per snapshot.
 
-Both are one pass of mergeable sketches (HyperLogLog++ and the
+Both are one pass of mergeable sketches (theta and the
 Greenwald-Khanna quantile summary) with partial aggregation per task, so
 their cost does not depend on how rows are spread over snapshots.
 """
@@ -10,37 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstate.operators.sizing import bounded_broadcast
 from airstate.schema import STAMP
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Estimates at or below this are replaced by an exact count of the snapshot.
-EXACT_BELOW = 64
+# A sketch keeps up to two to this power addresses.
+SKETCH_LOG_ENTRIES = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_aircraft(df: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per stamp: estimated distinct icao24.
-
-    Small snapshots (estimate at or below ``exact_below``) are recounted
-    exactly in a second pass restricted to those snapshots, so tiny counts
-    carry no sketch error.
-    """
-    # One row per snapshot, written to the checkpoint folder (when the
-    # session has one) so the sketch pass runs once for both uses below.
-    est = df.groupBy(STAMP).agg(F.approx_count_distinct("icao24", rsd).alias("approx"))
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        est = est.checkpoint()
-    small = est.where(F.col("approx") <= exact_below).select(STAMP)
-    exact = (
-        df.join(bounded_broadcast(small), STAMP, "left_semi")
-        .groupBy(STAMP)
-        .agg(F.count_distinct("icao24").alias("exact"))
-    )
-    return est.join(exact, STAMP, "left").select(
-        STAMP, F.coalesce("exact", "approx").cast("bigint").alias("approx_aircraft")
+def approx_distinct_aircraft(df: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """Per stamp: estimated distinct icao24, exact while the sketch holds all of them."""
+    sketch = F.theta_sketch_agg("icao24", log_entries)
+    return df.groupBy(STAMP).agg(
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_aircraft")
     )
 
 

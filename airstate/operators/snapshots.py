@@ -35,9 +35,13 @@ def latest_stamp(df: DataFrame, by: str = STAMP) -> DataFrame:
     return df.agg(F.max(by).alias("max_ingestion"))
 
 
-def newest_value(df: DataFrame, by: str = STAMP):
-    """The greatest value of ``by`` as a Python value (one small aggregate)."""
-    return df.agg(F.max(by)).first()[0]
+def newest_micros(df: DataFrame, by: str = STAMP) -> int | None:
+    """The greatest stamp in microseconds since 1970.
+
+    A number names one instant in every time zone, which a local datetime
+    doesn't where clocks are set back.
+    """
+    return df.agg(F.unix_micros(F.max(by))).first()[0]
 
 
 def latest_snapshot(df: DataFrame, by: str = STAMP) -> DataFrame:
@@ -47,17 +51,15 @@ def latest_snapshot(df: DataFrame, by: str = STAMP) -> DataFrame:
     literal, so the filter reaches the scan: Parquet row groups and, on the
     lake layout, whole snapshot folders (by ``snapshot_id``) are skipped.
     """
-    if SNAPSHOT_ID in df.columns and by == STAMP:
-        newest = df.agg(F.max(SNAPSHOT_ID), F.max(by)).first()
-        if newest[0] is None:
-            return df.limit(0)
-        # Both keys: the folder key prunes lake folders, the stamp reaches
-        # Parquet statistics of tables laid out otherwise.
-        return df.where((F.col(SNAPSHOT_ID) == F.lit(newest[0])) & (F.col(by) == F.lit(newest[1])))
-    newest = newest_value(df, by)
+    newest = newest_micros(df, by)
     if newest is None:
         return df.limit(0)
-    return df.where(F.col(by) == F.lit(newest))
+    chosen = F.col(by) == F.timestamp_micros(F.lit(newest))
+    if SNAPSHOT_ID in df.columns and by == STAMP:
+        # The folder key prunes lake folders; the stamp reaches the Parquet
+        # statistics of tables laid out otherwise.
+        chosen &= F.col(SNAPSHOT_ID) == F.lit(newest)
+    return df.where(chosen)
 
 
 def as_of(df: DataFrame, t, by: str = STAMP) -> DataFrame:

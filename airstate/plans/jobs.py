@@ -10,18 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from airstate.functions.casts import type_states
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
 from airstate.operators.quality import enrichment_report
-from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_ID, STAMP
+from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, STAMP
 from airstate.sources import lake as lk
 from airstate.sources.polls import distinct_files, polls_to_bronze
 
+DAY_MICROS = 86_400_000_000
 REPORT_COLUMNS = ["row_count", "distinct_before", "rows_after", "distinct_after", "counts_equal"]
 
 
@@ -47,34 +47,22 @@ def ingest(spark: SparkSession, polls: DataFrame, lake: lk.Lake) -> DataFrame:
     files = pending_files(spark, polls, lake)
     rows = polls_to_bronze(files, dedupe=False)
     lk.replace_snapshots(rows, lake.bronze, lake.fmt)
-    added = (
-        files.where(F.size("states") > 0)
-        .select(F.col("polled_at").alias(STAMP))
-        .distinct()
-        .collect()
-    )
-    stamps = spark.createDataFrame([(r[STAMP],) for r in added], lk.LEDGER_SCHEMA)
+    added = files.where(F.size("states") > 0).select(F.unix_micros("polled_at")).distinct().collect()
+    stamps = stamp_rows(spark, [r[0] for r in added])
     lk.record_stamps(stamps, lake)
     return stamps
 
 
-def bronze_rows(spark: SparkSession, lake: lk.Lake, stamps: Sequence[datetime]) -> DataFrame:
-    """Bronze rows of the given snapshots, read by folder."""
-    ids = [snap_id(s) for s in stamps]
-    b = lk.read_bronze(spark, lake)
-    if not ids:
-        return lk.drop_layout(b.limit(0)).select(*BRONZE_COLUMNS)
-    chosen = F.col(SNAPSHOT_ID).isin(ids) & F.col(STAMP).isin(list(stamps))
-    return lk.drop_layout(b.where(chosen)).select(*BRONZE_COLUMNS)
+def stamp_rows(spark: SparkSession, micros: Sequence[int]) -> DataFrame:
+    """Stamps given in microseconds since 1970, as rows."""
+    rows = spark.createDataFrame([(m,) for m in micros], "micros bigint")
+    return rows.select(F.timestamp_micros("micros").alias(STAMP))
 
 
-def snap_id(stamp: datetime) -> int:
-    """Microseconds since the epoch of a stamp returned by Spark, as ``lake.snapshot_id`` has it.
-
-    Uses PySpark's own conversion, so naive stamps (which PySpark returns in
-    the local time of the Python process) map back to the same instant.
-    """
-    return T.TimestampType().toInternal(stamp)
+def bronze_rows(spark: SparkSession, lake: lk.Lake, stamps: DataFrame) -> DataFrame:
+    """Bronze rows of the given snapshots."""
+    rows = lk.drop_layout(lk.read_bronze(spark, lake)).join(stamps, STAMP, "left_semi")
+    return rows.select(*BRONZE_COLUMNS)
 
 
 # ---------------------------------------------------------------- refine
@@ -125,29 +113,25 @@ def history_stamps(spark: SparkSession, lake: lk.Lake) -> DataFrame:
 # ---------------------------------------------------------------- backfill
 
 
-def backfill(spark: SparkSession, bronze: DataFrame, ring, lake: lk.Lake, batch_snapshots: int = 256) -> int:
-    """Refine every bronze snapshot missing from history, oldest first.
+def backfill(spark: SparkSession, bronze: DataFrame, ring, lake: lk.Lake) -> int:
+    """Refine every bronze snapshot missing from history, oldest day first.
 
-    Works in batches of ``batch_snapshots`` snapshots; each batch writes
-    whole snapshot folders, so a stopped run loses at most its open batch and
-    the next run continues where history ends.  Returns the snapshots added.
+    The missing stamps are found once.  Each UTC day is then read by a range
+    of stamps and written as whole snapshot folders, so a stopped run loses at
+    most its open day and the next run continues where history ends.  Returns
+    the snapshots added.
     """
-    added = 0
-    while True:
-        done = history_stamps(spark, lake)
-        todo = (
-            bronze.select(STAMP).where(F.col(STAMP).isNotNull()).distinct()
-            .join(done, STAMP, "left_anti")
-            .orderBy(STAMP)
-            .limit(batch_snapshots)
-            .collect()
-        )
-        if not todo:
-            return added
-        stamps = [r[STAMP] for r in todo]
-        rows = bronze.where(F.col(STAMP).isin(stamps))
-        lk.replace_snapshots(to_silver(rows, ring), lake.history, lake.fmt)
-        added += len(stamps)
+    missing = bronze.select(STAMP).where(F.col(STAMP).isNotNull()).distinct()
+    missing = missing.join(history_stamps(spark, lake), STAMP, "left_anti")
+    days: dict[int, list[int]] = {}
+    for (micros,) in missing.select(F.unix_micros(STAMP)).collect():
+        days.setdefault(micros // DAY_MICROS, []).append(micros)
+    for _, stamps in sorted(days.items()):
+        first, last = (F.timestamp_micros(F.lit(m)) for m in (min(stamps), max(stamps)))
+        rows = bronze.where(F.col(STAMP).between(first, last))
+        rows = rows.join(stamp_rows(spark, stamps), STAMP, "left_semi")
+        lk.replace_snapshots(to_silver(rows.select(*BRONZE_COLUMNS), ring), lake.history, lake.fmt)
+    return sum(map(len, days.values()))
 
 
 # ---------------------------------------------------------------- layered runs
@@ -167,32 +151,14 @@ def poll_completion(polls: DataFrame) -> DataFrame:
 
 
 def poll_cycles(spark: SparkSession, polls: DataFrame, ring, lake: lk.Lake) -> None:
-    """Run ingest, refine and archive once per poll in completion order, as one batch.
-
-    After cycle *i* history holds the snapshot newest in bronze after that
-    cycle.  That snapshot is the running maximum of the stamps ingested so
-    far (a late poll never overtakes a newer one, and a poll already in
-    bronze or with no states adds nothing), and its rows never change after
-    its own cycle, because later files of an ingested poll are skipped.  So
-    the cycles' combined effect is computed at once: every poll is appended
-    as its own bronze snapshot, history gets each distinct running maximum,
-    and the current table is the newest snapshot, which is what running the
-    cycles one at a time leaves behind.
+    """Run ingest, refine and archive once per poll, in the order in which polls completed.
+
+    Each cycle is the scheduled run on that poll's files.  A rerun after a
+    stop repeats at most the cycles since, and adds nothing twice.
     """
-    base = snap.newest_value(lk.read_bronze(spark, lake), STAMP)
-    added = ingest(spark, polls, lake).withColumn("added", F.lit(True))
-    cycles = poll_completion(polls).join(added, F.col("polled_at") == added[STAMP], "left")
-    in_order = Window.orderBy("completed_at", "polled_at").rowsBetween(Window.unboundedPreceding, 0)
-    newest = F.max(F.when(F.col("added"), F.col("polled_at"))).over(in_order)
-    if base is not None:
-        newest = F.greatest(newest, F.lit(base).cast("timestamp"))
-    archived = [
-        r["newest"]
-        for r in cycles.select(newest.alias("newest")).where(F.col("newest").isNotNull()).distinct().collect()
-    ]
-    rows = bronze_rows(spark, lake, archived)
-    lk.replace_snapshots(to_silver(rows, ring), lake.history, lake.fmt)
-    refine(spark, lk.read_bronze(spark, lake), ring, lake)
+    order = poll_completion(polls).orderBy("completed_at", "polled_at")
+    for (micros,) in order.select(F.unix_micros("polled_at")).collect():
+        run_once(spark, polls.where(F.col("polled_at") == F.timestamp_micros(F.lit(micros))), ring, lake)
 
 
 # ---------------------------------------------------------------- cleaning

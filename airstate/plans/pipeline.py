@@ -8,12 +8,11 @@ that table in place as its base and writes only new snapshots.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airstate.functions.casts import type_states
 from airstate.operators.laststate import merge_last_known
 from airstate.plans import inputs, jobs
-from airstate.schema import BRONZE_COLUMNS, STAMP, TYPED_SCHEMA
+from airstate.schema import BRONZE_COLUMNS, TYPED_SCHEMA
 from airstate.session import pin_utc, run_folder
 from airstate.sources.catalog import table_path
 from airstate.sources import lake as lk
@@ -53,7 +52,7 @@ def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed polls to bronze; returns the rows appended."""
     lake = _seeded_lake(spark, data_dir, "ingest")
-    added = [r[STAMP] for r in jobs.ingest(spark, inputs.polls(spark, data_dir), lake).collect()]
+    added = jobs.ingest(spark, inputs.polls(spark, data_dir), lake)
     return jobs.bronze_rows(spark, lake, added)
 
 
@@ -64,13 +63,6 @@ def layered_run_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_history(spark, lake)
 
 
-def poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, refine and archive once per landed poll in completion order; returns history."""
-    lake = _seeded_lake(spark, data_dir, "poll-cycle")
-    jobs.poll_cycles(spark, inputs.polls(spark, data_dir), inputs.region_ring(spark, data_dir), lake)
-    return jobs.read_history(spark, lake)
-
-
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine every bronze snapshot missing from history, oldest first; returns history."""
     lake = _lake(spark, "backfill")
@@ -92,25 +84,12 @@ def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.drop_layout(lk.read_table(spark, f"{root}/bronze_quarantine")).select(*BRONZE_COLUMNS, "reason")
 
 
-def upsert_last_known_state(spark: SparkSession, data_dir: str, batch_snapshots: int = 24) -> DataFrame:
-    """Merge bronze into the last-known-state table, ``batch_snapshots`` polls per merge.
-
-    Each merge writes a new version of the table and the next merge reads
-    it, the way a scheduled job would maintain it.
-    """
-    root = run_folder(spark, "last-known")
-    typed = type_states(inputs.bronze(spark, data_dir))
-    stamps = [r[STAMP] for r in typed.select(STAMP).distinct().orderBy(STAMP).collect()]
-    stored = spark.createDataFrame([], TYPED_SCHEMA)
-    version = 0
-    for i in range(0, max(len(stamps), 1), batch_snapshots):
-        chunk = stamps[i : i + batch_snapshots]
-        batch = typed.where(F.col(STAMP).isin(chunk)) if chunk else typed
-        version += 1
-        path = f"{root}/v{version:06d}"
-        merge_last_known(stored, batch).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-    return stored.select(*BRONZE_COLUMNS)
+def upsert_last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all pending reports into the last-known-state table, at first empty; returns it."""
+    path = run_folder(spark, "last-known") + "/v000001"
+    pending = type_states(inputs.bronze(spark, data_dir))
+    merge_last_known(spark.createDataFrame([], TYPED_SCHEMA), pending).write.parquet(path)
+    return spark.read.parquet(path).select(*BRONZE_COLUMNS)
 
 
 def preview_current(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

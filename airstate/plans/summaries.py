@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions.casts import type_states
 from airstate.functions.derived import decode
-from airstate.functions.geo import MAX_RING_POINTS, inside_ring
+from airstate.functions.geo import inside_ring
 from airstate.operators import gold, movement, sketches
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
@@ -122,55 +122,12 @@ def daily_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_distinct(lake_rows.unionByName(landed))
 
 
-# Most regions flagged in one projection.
-MAX_REGIONS = 256
-
-
 def region_traffic_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest-snapshot traffic inside every usable boundary document's region.
-
-    The usable rings (their total size checked first) become one constant
-    each; every report of the newest snapshot is flagged against all of them
-    in one projection, and counts per region come from one aggregate.
-    """
+    """Newest-snapshot traffic inside every usable boundary document's region."""
     docs = inputs.boundary_docs(spark, data_dir)
-    usable = boundary.validate_boundaries(docs).where("usable").select("file_id", "file_name").collect()
-    if len(usable) > MAX_REGIONS:
-        raise ValueError(f"{len(usable)} usable regions; at most {MAX_REGIONS} are tested in one pass")
-    rings = {}
-    points = boundary.ring_points(docs.where(F.col("file_id").isin([r["file_id"] for r in usable])))
-    total = points.count()
-    if total > MAX_RING_POINTS:
-        raise ValueError(f"the usable rings hold {total} points; at most {MAX_RING_POINTS} are supported")
-    for r in points.orderBy("file_id", "position").collect():
-        rings.setdefault(r["file_id"], []).append((r["longitude"], r["latitude"]))
+    usable = boundary.validate_boundaries(docs).where("usable").select("file_id", "file_name")
     typed = type_states(snap.latest_snapshot(inputs.bronze(spark, data_dir)))
-    if not usable:
-        return spark.createDataFrame(
-            [], "file_id bigint, file_name string, inside_reports bigint, inside_aircraft bigint"
-        )
-    flags = [inside_ring("longitude", "latitude", rings[r["file_id"]]).alias(f"in_{i}") for i, r in enumerate(usable)]
-    per_address = typed.select("icao24", *flags).groupBy("icao24").agg(
-        *[F.count(F.when(F.col(f"in_{i}"), 1)).alias(f"n_{i}") for i in range(len(usable))]
-    )
-    totals = per_address.agg(
-        *[F.sum(f"n_{i}").alias(f"r_{i}") for i in range(len(usable))],
-        *[F.count(F.when(F.col(f"n_{i}") > 0, 1)).alias(f"a_{i}") for i in range(len(usable))],
-    )
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(r["file_id"]).cast("bigint").alias("file_id"),
-                    F.lit(r["file_name"]).alias("file_name"),
-                    F.coalesce(F.col(f"r_{i}"), F.lit(0)).cast("bigint").alias("inside_reports"),
-                    F.col(f"a_{i}").cast("bigint").alias("inside_aircraft"),
-                )
-                for i, r in enumerate(usable)
-            ]
-        )
-    )
-    return totals.select(rows.alias("r")).select("r.*")
+    return gold.region_traffic(typed, usable, boundary.ring_points(docs))
 
 
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +192,9 @@ SELECT icao24, span_snapshots, seen_snapshots, span_snapshots - seen_snapshots A
 FROM g WHERE span_snapshots > seen_snapshots"""
 
 
-def aircraft_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's distinct positioned points over all snapshots, in time order."""
-    return movement.aircraft_tracks(_typed(spark, data_dir))
+def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's distinct positioned points over all snapshots, one row each."""
+    return movement.track_points(_typed(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -317,16 +274,9 @@ REGION_DWELL_SQL = f"""{_FLAGGED_SQL}
 SELECT icao24, count(*) AS snapshots_inside, min(ts) AS first_inside, max(ts) AS last_inside
 FROM pres WHERE inside GROUP BY icao24"""
 
-AIRCRAFT_TRACKS_SQL = f"""
-SELECT icao24,
-  list({{'ingestion_timestamp': ingestion_timestamp, 'last_contact': last_contact, 'longitude': longitude,
-         'latitude': latitude, 'baro_altitude': baro_altitude}}
-       ORDER BY ingestion_timestamp NULLS FIRST, last_contact NULLS FIRST, longitude NULLS FIRST,
-                latitude NULLS FIRST, baro_altitude NULLS FIRST) AS points,
-  CAST(count(*) AS INTEGER) AS points_count
-FROM (SELECT DISTINCT icao24, ingestion_timestamp, last_contact, longitude, latitude, baro_altitude
-      FROM ({TYPED_STATES_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL)
-GROUP BY icao24"""
+TRACK_POINTS_SQL = f"""
+SELECT DISTINCT icao24, ingestion_timestamp, last_contact, longitude, latitude, baro_altitude
+FROM ({TYPED_STATES_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL"""
 
 REGION_TRAFFIC_MULTI_SQL = f"""
 WITH docs AS (

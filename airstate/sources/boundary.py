@@ -3,7 +3,7 @@
 Documents are rows of (file_id, file_name, geojson text), from a table or
 from ``.geojson`` files.  Parsing and checking run on the executors with
 Spark's JSON functions; only the one ring a job needs is brought to the
-driver, and its size is checked before it becomes a constant.
+driver, where it becomes a constant.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airstate.functions.geo import MAX_RING_POINTS
-
 # Top level of a FeatureCollection; coordinates stay raw JSON text because
 # their nesting depends on the geometry type.
 _DOC_SCHEMA = T.StructType(
@@ -69,8 +67,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse each document; adds ``doc``, ``geometry_type`` and ``ring`` (ring 0 of feature 0)."""
     parsed = docs.withColumn("doc", F.from_json("geojson", _DOC_SCHEMA, _JSON_OPTIONS))
     geometry = F.col("doc.features")[0]["geometry"]
+    # As the only item of an array, text after the document isn't overlooked.
+    alone = F.from_json(F.concat(F.lit("["), "geojson", F.lit("]")), "array<struct<type:string>>")
     parses = (
         F.col("geojson").isNotNull()
+        & (F.size(alone) == 1)
         & F.col("doc").isNotNull()
         & F.col("doc._corrupt").isNull()
         & (F.col("doc.type") == "FeatureCollection")
@@ -154,8 +155,8 @@ def _checked_ring(docs: DataFrame, file_name: str):
         raise BoundaryError(
             f"feature 0 of {file_name!r} is a {row['geometry_type']!r}, not a 'Polygon'"
         )
-    if row["ring_points"] is None or row["ring_points"] > MAX_RING_POINTS:
-        raise BoundaryError(f"ring 0 of {file_name!r} is missing or too large")
+    if row["ring_points"] is None:
+        raise BoundaryError(f"ring 0 of {file_name!r} is missing")
     return row
 
 
@@ -174,8 +175,7 @@ def boundary_ring(docs: DataFrame, file_name: str) -> DataFrame:
 def load_ring(docs: DataFrame, file_name: str) -> list[tuple[float, float]]:
     """The region ring of one document on the driver, closed, in document order.
 
-    The document is validated and its ring's size checked
-    (``MAX_RING_POINTS``) in the same query that fetches it.
+    The document is validated in the same query that fetches it.
     """
     row = _checked_ring(docs, file_name)
     ring = [(float(p[0]), float(p[1])) for p in row["ring"]]

@@ -177,9 +177,8 @@ def read_base(spark: SparkSession, lake: Lake) -> DataFrame | None:
     if lake.base is None:
         return None
     from airstate.schema import BRONZE_COLUMNS
-    from airstate.sources.catalog import spread_small_scan
 
-    raw = spread_small_scan(spark.read.format(lake.base_fmt).load(lake.base))
+    raw = spark.read.format(lake.base_fmt).load(lake.base)
     return with_layout(raw.select(*BRONZE_COLUMNS))
 
 

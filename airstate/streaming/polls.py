@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airstate.operators.enrich import to_silver
-from airstate.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, LAYOUT_COLUMNS, POLL_SCHEMA, STAMP
+from airstate.operators.snapshots import newest_micros
+from airstate.schema import SILVER_SCHEMA, BRONZE_COLUMNS, BRONZE_SCHEMA, LAYOUT_COLUMNS, POLL_SCHEMA, STAMP
 from airstate.sources import lake as lk
 from airstate.sources.polls import polls_to_bronze
 
@@ -84,16 +85,15 @@ class StreamIngest:
         self.base_stamps = None
         self.base_newest = None
         if base is not None:
-            rows = base.select(STAMP).where(F.col(STAMP).isNotNull()).distinct().collect()
-            self.base_stamps = [r[STAMP] for r in rows]
-            self.base_newest = max(self.base_stamps, default=None)
+            self.base_stamps = base.select(F.col(STAMP).alias("polled_at")).distinct()
+            self.base_newest = newest_micros(base)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         files = self.new_files(batch, batch_id)
         self.write_rows(files, batch_id)
         self.record_files(files, batch_id)
         if self.ring is not None:
-            touched = [r[0] for r in files.where(F.size("states") > 0).select("polled_at").distinct().collect()]
+            touched = [r[0] for r in files.where(F.size("states") > 0).select(F.unix_micros("polled_at")).distinct().collect()]
             self._refresh_current(batch.sparkSession, touched)
 
     def new_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -101,8 +101,8 @@ class StreamIngest:
         spark = batch.sparkSession
         seen = lk.read_table(spark, self.tables.files, "parquet", FILE_LEDGER_SCHEMA).where(F.col(BATCH) < batch_id)
         files = batch.dropDuplicates(["poll_id"]).join(seen.select("poll_id"), "poll_id", "left_anti")
-        if self.base_stamps:
-            files = files.where(~F.col("polled_at").isin(self.base_stamps))
+        if self.base_stamps is not None:
+            files = files.join(self.base_stamps, "polled_at", "left_anti").select(batch.columns)
         return files
 
     def write_rows(self, files: DataFrame, batch_id: int) -> None:
@@ -128,8 +128,8 @@ class StreamIngest:
         t = self.tables
         if not lk.path_exists(spark, t.current):
             return None
-        row = lk.read_table(spark, t.current, t.fmt).select(STAMP).limit(1).collect()
-        return row[0][0] if row else None
+        # A stop while the table was replaced leaves its folder without files.
+        return newest_micros(lk.read_table(spark, t.current, t.fmt, SILVER_SCHEMA))
 
     def _refresh_current(self, spark: SparkSession, touched) -> None:
         """Rebuild the current table when the batch touched the newest snapshot.
@@ -150,18 +150,12 @@ class StreamIngest:
         else:
             return
         stream_rows = lk.read_table(spark, self.tables.bronze, self.tables.fmt)
-        rows = stream_rows.where(F.col(lk.SNAPSHOT_ID) == F.lit(_micros(newest))).select(*BRONZE_COLUMNS)
+        rows = stream_rows.where(F.col(lk.SNAPSHOT_ID) == F.lit(newest)).select(*BRONZE_COLUMNS)
         if self.base is not None:
-            rows = self.base.where(F.col(STAMP) == F.lit(newest)).select(*BRONZE_COLUMNS).unionByName(rows)
+            rows = self.base.where(F.col(STAMP) == F.timestamp_micros(F.lit(newest))).select(*BRONZE_COLUMNS).unionByName(rows)
         lk.replace_table(to_silver(rows, self.ring), self.tables.current, self.tables.fmt)
 
 
-def _micros(stamp) -> int:
-    from airstate.plans.jobs import snap_id
-
-    return snap_id(stamp)
-
-
 def start_poll_stream(
     spark: SparkSession,
     landing: str,

@@ -135,7 +135,7 @@ def test_backfill_resumes_without_copies(spark, scratch, small_dir):
     lake = lk.Lake(scratch)
     first = bronze.select(STAMP).distinct().orderBy(STAMP).limit(3).collect()
     jobs.backfill(spark, bronze.where(F.col(STAMP).isin([r[0] for r in first])), RING, lake)
-    jobs.backfill(spark, bronze, RING, lake, batch_snapshots=7)
+    jobs.backfill(spark, bronze, RING, lake)
     assert jobs.backfill(spark, bronze, RING, lake) == 0
     assert jobs.read_history(spark, lake).count() == bronze.count()
 

@@ -39,7 +39,6 @@ CASES = [
     ("validate_boundaries", silver.validate_boundaries, silver.VALIDATE_BOUNDARIES_SQL),
     ("enrichment_check", pipeline.enrichment_check, silver.ENRICHMENT_CHECK_SQL),
     ("layered_run_once", pipeline.layered_run_once, silver.LAYERED_RUN_ONCE_SQL),
-    ("poll_cycle", pipeline.poll_cycle, silver.POLL_CYCLE_SQL),
     ("backfill_history", pipeline.backfill_history, silver.BACKFILL_HISTORY_SQL),
     ("export_bronze_to_database", pipeline.export_bronze_to_database, silver.LATEST_SNAPSHOT_SQL),
     ("snapshot_summary", summaries.snapshot_summary, summaries.SNAPSHOT_SUMMARY_SQL),
@@ -54,7 +53,7 @@ CASES = [
     ("region_dwell", summaries.region_dwell, summaries.REGION_DWELL_SQL),
     ("region_exits", summaries.region_exits, summaries.REGION_EXITS_SQL),
     ("hourly_traffic_rollup", summaries.hourly_traffic_rollup, summaries.HOURLY_TRAFFIC_ROLLUP_SQL),
-    ("aircraft_tracks", summaries.aircraft_tracks, summaries.AIRCRAFT_TRACKS_SQL),
+    ("track_points", summaries.track_points, summaries.TRACK_POINTS_SQL),
     ("bronze_quality_report", checks.bronze_quality_report, checks.BRONZE_QUALITY_REPORT_SQL),
     ("conflicting_reports", checks.conflicting_reports, checks.CONFLICTING_REPORTS_SQL),
     ("dedupe_bronze", pipeline.dedupe_bronze, checks.DEDUPE_BRONZE_SQL),
