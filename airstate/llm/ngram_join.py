@@ -9,8 +9,9 @@ matrix with its transpose.  Only few of its entries are needed:
   be frequent come last in that order.
 * Blocks of documents around one text are multiplied with a single member
   first.  Those that it connects need no further comparison with each other.
-* Of the remaining pairs, overlaps are summed over the n-grams, and pairs whose
-  sum stays under what their sizes demand are dropped before texts are compared.
+* Each pair's overlap is first counted over these few n-grams alone.  Pairs that
+  can't reach what their sizes demand, even if all later n-grams were common,
+  are dropped before texts are compared.
 """
 
 from __future__ import annotations
@@ -133,6 +134,17 @@ def _frequent_shingles(profiles: DataFrame) -> np.ndarray:
     return np.sort(top.toArrow()["shingle"].to_numpy())
 
 
+def _first(found: np.ndarray, late: np.ndarray, percent: int) -> np.ndarray:
+    """Those shingles of a set, in the common order, of which any set that
+    overlaps it enough must hold one.  Shingles in ``late`` come last."""
+    if len(late):
+        at = np.searchsorted(late, found)
+        is_late = late[np.minimum(at, len(late) - 1)] == found
+        found = np.concatenate([found[~is_late], found[is_late]])
+    n = len(found)
+    return found[: n - -(-percent * n // 100) + 1] if n else found
+
+
 def _first_shingles(docs: DataFrame, size: int, percent: int, last: np.ndarray) -> DataFrame:
     """(shingle, node, n, at) for those shingles of each set of which any set
     that overlaps it enough must hold one; ``at`` is its place in the set."""
@@ -147,15 +159,9 @@ def _first_shingles(docs: DataFrame, size: int, percent: int, last: np.ndarray)
                 for text in rows.column(0):
                     found = shingles(text.as_py(), size)
                     nodes.append(set_hash(found))
-                    if len(late):
-                        at = np.searchsorted(late, found)
-                        is_late = late[np.minimum(at, len(late) - 1)] == found
-                        found = np.concatenate([found[~is_late], found[is_late]])
-                    n = len(found)
-                    keep = n - -(-percent * n // 100) + 1 if n else 0
-                    chosen.append(found[:keep])
-                    counts.append(keep)
-                    sizes.append(n)
+                    sizes.append(len(found))
+                    chosen.append(_first(found, late, percent))
+                    counts.append(len(chosen[-1]))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "shingle": np.concatenate(chosen),
@@ -203,6 +209,60 @@ def _around_hubs(entries: DataFrame) -> DataFrame:
     return ordered.mapInArrow(follow, schema)
 
 
+def _digests(texts: DataFrame, size: int, percent: int, last: np.ndarray) -> DataFrame:
+    """For each node its first shingles, 16 bits of each, and how many follow."""
+    shared = texts.sparkSession.sparkContext.broadcast(last)
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, later = [], []
+            for text in batch.column(1):
+                found = shingles(text.as_py(), size)
+                first = _first(found, shared.value, percent)
+                firsts.append(first.astype(np.uint16).tobytes())
+                later.append(len(found) - len(first))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(firsts, pa.binary()), pa.array(later, pa.int64())],
+                ["node", "first", "later"],
+            )
+
+    return texts.select("node", "text").mapInArrow(digest, "node long, first binary, later long")
+
+
+def _of_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with what ``rows`` hold for each of the two nodes.
+
+    Only rows of nodes in pairs are moved.
+    """
+    names = rows.columns[1:]
+    one = pairs.join(rows.toDF("a", *(f"{c}_a" for c in names)), "a")
+    two = pairs.join(rows.toDF("b", *(f"{c}_b" for c in names)), "b")
+    return one.join(two, ["a", "b"])
+
+
+def _possible(pairs: DataFrame, digests: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs whose sets may overlap enough, by their first shingles.
+
+    In the common order one set's first shingles end before the other's.  Up
+    to there all common ones are counted, and of that set only the later ones
+    can add to them.  Shingles that agree in 16 bits by chance only raise the
+    count, so no link is lost.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, m, y, n in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
+                one, two = np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)
+                most = int(np.isin(one, two).sum()) + max(m, n)
+                both = len(one) + m + len(two) + n
+                keep.append((100 + percent) * most >= percent * both)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    compared = _of_both(pairs, digests).select("a", "b", "first_a", "later_a", "first_b", "later_b")
+    return compared.mapInArrow(compare, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose whole sets overlap enough."""
 
@@ -224,8 +284,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
                 keep.append(100 * common >= percent * (len(one) + len(two) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_texts = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    with_texts = _of_both(pairs, texts).select("a", "b", "text_a", "text_b")
+    return with_texts.mapInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -243,9 +303,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     rows = profiles.where("n is not null").select("doc_id", "n", "node")
     nodes = rows.where("n > 0 and doc_id is not null").groupBy("node")
     nodes = stored(nodes.agg(F.min("doc_id").alias("doc_id")), "nodes")
+    last = _frequent_shingles(profiles)
     around = stored(
-        _around_hubs(_first_shingles(named, size, percent, _frequent_shingles(profiles))),
-        "shared-shingles",
+        _around_hubs(_first_shingles(named, size, percent, last)), "shared-shingles"
     )
     entries = around.select("shingle", "node", "n", "at").union(
         around.select("shingle", "hub", "hub_n", "hub_at").distinct()
@@ -257,7 +317,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     texts = stored(
         named.join(active, "doc_id").select("node", "text").dropDuplicates(["node"]), "texts"
     )
-    links = _linked(entries, texts, size, percent)
+    digests = stored(_digests(texts, size, percent, last), "digests")
+    links = _linked(entries, texts, digests, size, percent)
     components = nodes.join(connected_components(links), "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
@@ -273,7 +334,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 MOST_ROUNDS = 8
 
 
-def _linked(entries: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked(
+    entries: DataFrame, texts: DataFrame, digests: DataFrame, size: int, percent: int
+) -> DataFrame:
     """Links that connect all sets which any links connect.
 
     In each round every shingle picks one of its sets, and the others are
@@ -307,7 +370,8 @@ def _linked(entries: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         last = few_found or turn == MOST_ROUNDS or pairs_left < 3 * held
         pairs = _remaining(open_, percent) if last else _with_one(open_, turn, percent)
         pairs = stored(pairs, "pairs")
-        found = stored(_confirmed(pairs, texts, size, percent), "links")
+        possible = stored(_possible(pairs, digests, percent), "possible-pairs")
+        found = stored(_confirmed(possible, texts, size, percent), "links")
         links = links.union(found)
         if last:
             break
@@ -321,8 +385,11 @@ def _ordered(x: str, y: str) -> list[Column]:
 
 
 def _with_one(open_: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each shingle's sets paired with an early one, another in every turn."""
-    place = F.xxhash64("shingle", "x.node", F.lit(turn))
+    """Each shingle's sets paired with an early one, another in every turn.
+
+    All shingles prefer the same sets, so that near copies meet around few hubs.
+    """
+    place = F.xxhash64("x.node", F.lit(turn))
     hubs = open_.where("x.early").groupBy("shingle").agg(F.min_by("x", place).alias("y"))
     pairs = open_.join(hubs, "shingle").where("x.g <> y.g").where(_may_link(percent))
     pairs = pairs.groupBy("x.node", F.col("y.node").alias("hub")).agg(F.count("*").alias("k"))
