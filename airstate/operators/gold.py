@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstate.schema import STAMP
+from airstate.functions.derived import decode
+from airstate.schema import CATEGORY_LABELS, DICTIONARY_CATEGORY_LABELS, STAMP
 
 
 def _flag(c: Column) -> Column:
@@ -197,8 +198,8 @@ def hourly_rollup(summary: DataFrame) -> DataFrame:
 BANDS_A_DEGREE = 20
 
 
-def region_traffic(typed: DataFrame, regions: DataFrame, points: DataFrame) -> DataFrame:
-    """Per region (file_id, file_name): reports strictly inside its ring, and their aircraft.
+def inside_regions(typed: DataFrame, keys: Sequence[str], points: DataFrame) -> DataFrame:
+    """Places strictly inside a region's ring: file_id, ``keys``, x, y and ``n`` reports.
 
     ``points`` holds the closed rings in order.  Reports join the edges in
     their band of latitude, so neither the number of regions nor the size of
@@ -222,17 +223,22 @@ def region_traffic(typed: DataFrame, regions: DataFrame, points: DataFrame) -> D
     )
     edges = edges.withColumn("band", F.explode(F.sequence(band("ya"), band("yb"))))
     reports = typed.select(
-        "icao24", F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y")
+        *keys, F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y")
     ).where("x is not null and y is not null and not isnan(x) and not isnan(y)")
-    places = reports.groupBy("icao24", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    places = reports.groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).alias("n"))
     cross = F.expr("(xb - xa) * (y - ya) - (yb - ya) * (x - xa)")
     within = F.expr("least(xa, xb) <= x and x <= greatest(xa, xb) and ya <= y and y <= yb")
-    tested = places.withColumn("band", band("y")).join(edges, "band").groupBy("file_id", "icao24", "x", "y", "n")
+    tested = places.withColumn("band", band("y")).join(edges, "band").groupBy("file_id", *places.columns)
     tested = tested.agg(
         F.count(F.when((cross > 0) & F.expr("ya <= y and y < yb"), 1)).alias("crossed"),
         F.count(F.when((cross == 0) & within, 1)).alias("touched"),
     )
-    inside = tested.where("crossed % 2 = 1 and touched = 0")
+    return tested.where("crossed % 2 = 1 and touched = 0").drop("crossed", "touched")
+
+
+def region_traffic(typed: DataFrame, regions: DataFrame, points: DataFrame) -> DataFrame:
+    """Per region (file_id, file_name): reports strictly inside its ring, and their aircraft."""
+    inside = inside_regions(typed, ["icao24"], points)
     by_aircraft = inside.groupBy("file_id", "icao24").agg(F.sum("n").alias("n"))
     totals = by_aircraft.groupBy("file_id").agg(F.sum("n").alias("reports"), F.count("*").alias("aircraft"))
     return regions.join(totals, "file_id", "left").select(
@@ -241,3 +247,46 @@ def region_traffic(typed: DataFrame, regions: DataFrame, points: DataFrame) -> D
         F.coalesce("reports", F.lit(0)).cast("bigint").alias("inside_reports"),
         F.coalesce("aircraft", F.lit(0)).cast("bigint").alias("inside_aircraft"),
     )
+
+
+def overflights(typed: DataFrame, points: DataFrame) -> DataFrame:
+    """Airborne traffic over each region: distinct aircraft and reports.
+
+    One row per (file_id, UTC day, origin_country) (``level`` 'country'), per
+    (file_id, day) ('day') and per file_id ('total').  An aircraft counts once
+    in each row.
+    """
+    from airstate.sources.lake import snapshot_date
+
+    flying = typed.where("on_ground = false").withColumn("day", snapshot_date())
+    keys = ["file_id", "day", "origin_country"]
+    inside = inside_regions(flying, ["day", "origin_country", "icao24"], points)
+    by_aircraft = inside.groupBy(*keys, "icao24").agg(F.sum("n").alias("n"))
+    totals = by_aircraft.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
+        F.grouping_id().alias("left_out"),
+        F.count_distinct("icao24").alias("aircraft"),
+        F.sum("n").cast("bigint").alias("reports"),
+    )
+    level = F.when(F.col("left_out") == 0, "country").when(F.col("left_out") == 1, "day").otherwise("total")
+    return totals.select("file_id", level.alias("level"), "day", "origin_country", "aircraft", "reports")
+
+
+def category_meanings(typed: DataFrame) -> DataFrame:
+    """Both labels of every category code, with the reports and aircraft that send it.
+
+    Known codes that nobody sends have zeros.
+    """
+    known = typed.sparkSession.range(len(CATEGORY_LABELS)).select(
+        F.col("id").cast("int").alias("category"), F.lit(0).alias("reports"), F.lit(0).alias("aircraft")
+    )
+    sent = per_group_aircraft(typed, ["category"], {})
+    totals = known.unionByName(sent).groupBy("category").agg(
+        F.sum("reports").alias("reports"), F.sum("aircraft").alias("aircraft")
+    )
+    return totals.select(
+        "category",
+        decode("category", CATEGORY_LABELS).alias("aircraft_category"),
+        decode("category", DICTIONARY_CATEGORY_LABELS).alias("dictionary_category"),
+        "reports",
+        "aircraft",
+    )

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstate.operators.gold import inside_regions
 from airstate.schema import STAMP
 
 
@@ -128,3 +129,57 @@ def track_points(typed: DataFrame) -> DataFrame:
     """
     positioned = typed.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     return positioned.select("icao24", *TRACK_POINT).distinct()
+
+
+def region_crossings(typed: DataFrame, points: DataFrame) -> DataFrame:
+    """Addresses that crossed a region's border between two consecutive snapshots.
+
+    They are present in both and inside at exactly one: ``direction`` is 'in'
+    when that is the later one, else 'out'.  Only sightings inside a region are
+    spread over pairs, so traffic elsewhere costs one semi-join.
+    """
+    here = F.col(STAMP)
+    ends = F.array(
+        F.struct(
+            F.col("prev_stamp").alias("from_stamp"), here.alias("to_stamp"),
+            F.lit("in").alias("direction"), F.col("prev_stamp").alias("other"),
+        ),
+        F.struct(
+            here.alias("from_stamp"), F.col("next_stamp").alias("to_stamp"),
+            F.lit("out").alias("direction"), F.col("next_stamp").alias("other"),
+        ),
+    )
+    inside = inside_regions(typed, [STAMP, "icao24"], points).select("file_id", STAMP, "icao24").distinct()
+    moves = inside.join(stamp_sequence(typed), STAMP).select("file_id", "icao24", F.explode(ends).alias("e"))
+    keys = ["file_id", "icao24", "from_stamp", "to_stamp"]
+    once = moves.select("file_id", "icao24", "e.*").where("other is not null").groupBy(*keys)
+    once = once.agg(F.count("*").alias("n"), F.min("direction").alias("direction"), F.min("other").alias("other"))
+    present = typed.select("icao24", here.alias("other")).distinct()
+    return once.where("n = 1").join(present, ["icao24", "other"], "left_semi").select(*keys, "direction")
+
+
+def flight_log(silver: DataFrame, gap_minutes: int = 60, flag: str = "isPoland") -> DataFrame:
+    """Flights of every address and callsign: when, how high and whether over the region.
+
+    A flight ends where its airborne reports pause for more than
+    ``gap_minutes``.  Reports are first reduced to one row per snapshot, so a
+    default address that many transmitters share stays small.
+    """
+    callsign = F.nullif(F.trim("callsign"), F.lit(""))
+    height = F.when(~F.isnan("baro_altitude"), F.col("baro_altitude"))
+    seen = (
+        silver.where("on_ground = false and icao24 is not null")
+        .groupBy("icao24", callsign.alias("callsign"), STAMP)
+        .agg(F.max(height).alias("height"), F.max(flag).alias("over"))
+    )
+    in_order = Window.partitionBy("icao24", "callsign").orderBy(STAMP)
+    pause = F.unix_micros(STAMP) - F.unix_micros(F.lag(STAMP).over(in_order))
+    starts = F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0))
+    flights = seen.withColumn("starts", starts).withColumn("flight", F.sum("starts").over(in_order))
+    return flights.groupBy("icao24", "callsign", "flight").agg(
+        F.min(STAMP).alias("first_seen"),
+        F.max(STAMP).alias("last_seen"),
+        F.count("*").alias("snapshots"),
+        F.max("height").alias("max_baro_altitude"),
+        F.max("over").alias("over_region"),
+    ).drop("flight")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstate.schema import DEFAULT_REGION_DOC
+from airstate.schema import BRONZE_COLUMNS, DEFAULT_REGION_DOC, STAMP
 from airstate.session import pin_utc
 from airstate.sources.boundary import load_ring
 from airstate.sources.catalog import read_source
+from airstate.sources.polls import distinct_files, polls_to_bronze
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,14 @@ def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "polls")
 
 
+def grown_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze with the rows of all landed polls that it lacks, as ingesting them would leave it."""
+    rows, files = bronze(spark, data_dir).select(*BRONZE_COLUMNS), distinct_files(polls(spark, data_dir))
+    stamps = rows.select(STAMP).distinct()
+    files = files.join(stamps, files["polled_at"] == stamps[STAMP], "left_anti")
+    return rows.unionByName(polls_to_bronze(files, dedupe=False))
+
+
 def boundary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "boundary_docs")
 

@@ -12,12 +12,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstate.functions.casts import type_states
+from airstate.operators import gold
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
 from airstate.operators.quality import enrichment_report
-from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, STAMP
+from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_ID, STAMP
 from airstate.sources import lake as lk
 from airstate.sources.polls import distinct_files, polls_to_bronze
 
@@ -134,6 +136,37 @@ def backfill(spark: SparkSession, bronze: DataFrame, ring, lake: lk.Lake) -> int
     return sum(map(len, days.values()))
 
 
+# ---------------------------------------------------------------- gold
+
+GOLD_TABLES = {
+    "snapshot_summary": gold.snapshot_summary,
+    "country_traffic": gold.country_traffic,
+    "category_mix": gold.category_mix,
+    "region_vertical_counts": gold.region_vertical_counts,
+}
+_SNAPSHOT_KEY = T.StructType([T.StructField(SNAPSHOT_ID, T.LongType())])
+
+
+def write_gold(spark: SparkSession, lake: lk.Lake) -> None:
+    """Summarise into each gold table the history snapshots that it lacks.
+
+    A snapshot's folder appears whole, so a stopped run continues with the
+    missing ones, and a further run finds nothing to do.
+    """
+    history = lk.read_table(spark, lake.history, lake.fmt, _SNAPSHOT_KEY)
+    for name, summarise in GOLD_TABLES.items():
+        path = f"{lake.gold}/{name}"
+        held = lk.read_table(spark, path, lake.fmt, _SNAPSHOT_KEY).select(SNAPSHOT_ID).distinct()
+        missing = history.select(SNAPSHOT_ID).distinct().join(held, SNAPSHOT_ID, "left_anti")
+        if not missing.isEmpty():
+            lk.replace_snapshots(summarise(history.join(missing, SNAPSHOT_ID, "left_semi")), path, lake.fmt)
+
+
+def read_gold(spark: SparkSession, lake: lk.Lake, name: str) -> DataFrame:
+    schema = GOLD_TABLES[name](spark.createDataFrame([], SILVER_SCHEMA)).schema
+    return lk.read_table(spark, f"{lake.gold}/{name}", lake.fmt, schema).select(*schema.names)
+
+
 # ---------------------------------------------------------------- layered runs
 
 
@@ -145,6 +178,13 @@ def run_once(spark: SparkSession, polls: DataFrame, ring, lake: lk.Lake) -> Data
     return report
 
 
+def run_all_layers(spark: SparkSession, polls: DataFrame, ring, lake: lk.Lake) -> None:
+    """Ingest landed polls, bring history up to date and write the gold tables."""
+    ingest(spark, polls, lake)
+    backfill(spark, lk.drop_layout(lk.read_bronze(spark, lake)), ring, lake)
+    write_gold(spark, lake)
+
+
 def poll_completion(polls: DataFrame) -> DataFrame:
     """One row per poll (``polled_at``): when its last file landed (``completed_at``)."""
     return polls.groupBy("polled_at").agg(F.max("landed_at").alias("completed_at"))

@@ -63,6 +63,13 @@ def layered_run_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_history(spark, lake)
 
 
+def build_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all three layers from empty history and gold; returns the gold snapshot summary."""
+    lake = _seeded_lake(spark, data_dir, "gold")
+    jobs.run_all_layers(spark, inputs.polls(spark, data_dir), inputs.region_ring(spark, data_dir), lake)
+    return jobs.read_gold(spark, lake, "snapshot_summary")
+
+
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine every bronze snapshot missing from history, oldest first; returns history."""
     lake = _lake(spark, "backfill")

@@ -12,7 +12,7 @@ from airstate.operators import gold, movement, sketches
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
 from airstate.plans import inputs
-from airstate.plans.silver import LATEST_RAW_SQL, TYPED_STATES_SQL, silver_sql
+from airstate.plans.silver import GROWN_BRONZE_SQL, LATEST_RAW_SQL, TYPED_STATES_SQL, silver_sql
 from airstate.plans.sqltext import (
     category_sql,
     typed_select,
@@ -278,7 +278,9 @@ TRACK_POINTS_SQL = f"""
 SELECT DISTINCT icao24, ingestion_timestamp, last_contact, longitude, latitude, baro_altitude
 FROM ({TYPED_STATES_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL"""
 
-REGION_TRAFFIC_MULTI_SQL = f"""
+def regions_inside_sql(reports: str) -> str:
+    """CTEs ending in ``inside``: the rows of ``reports`` (typed) strictly inside each usable region."""
+    return f"""
 WITH docs AS (
   SELECT file_id, file_name, CASE WHEN json_valid(geojson) THEN geojson END AS gj FROM boundary_docs
 ), usable AS (
@@ -314,20 +316,22 @@ edges AS (
   SELECT file_id, min(least(xa, xb)) AS x0, max(greatest(xa, xb)) AS x1, min(ya) AS y0, max(yb) AS y1
   FROM edges GROUP BY file_id
 ), rep AS (
-  SELECT row_number() OVER () AS rid, icao24, CAST(longitude AS DOUBLE) AS x, CAST(latitude AS DOUBLE) AS y
-  FROM ({typed_select(f'({LATEST_RAW_SQL})')})
+  SELECT row_number() OVER () AS rid, CAST(longitude AS DOUBLE) AS x, CAST(latitude AS DOUBLE) AS y, * FROM ({reports})
 ), cand AS (
-  SELECT r.rid, r.icao24, r.x, r.y, b.file_id FROM rep r JOIN box b
+  SELECT r.rid, r.x, r.y, b.file_id FROM rep r JOIN box b
   ON r.x >= b.x0 AND r.x <= b.x1 AND r.y >= b.y0 AND r.y <= b.y1
 ), tested AS (
-  SELECT c.rid, c.icao24, c.file_id,
+  SELECT c.rid, c.file_id,
     bool_or((e.xb - e.xa) * (c.y - e.ya) - (e.yb - e.ya) * (c.x - e.xa) = 0
             AND least(e.xa, e.xb) <= c.x AND c.x <= greatest(e.xa, e.xb) AND e.ya <= c.y AND c.y <= e.yb) AS on_edge,
     count(*) FILTER (WHERE e.ya <= c.y AND c.y < e.yb
             AND (e.xb - e.xa) * (c.y - e.ya) - (e.yb - e.ya) * (c.x - e.xa) > 0) AS crossings
   FROM cand c JOIN edges e ON e.file_id = c.file_id
-  GROUP BY c.rid, c.icao24, c.file_id
-), inside AS (SELECT * FROM tested WHERE NOT on_edge AND crossings % 2 = 1)
+  GROUP BY c.rid, c.file_id
+), inside AS (SELECT t.file_id, r.* FROM tested t JOIN rep r USING (rid) WHERE NOT on_edge AND crossings % 2 = 1)"""
+
+
+REGION_TRAFFIC_MULTI_SQL = f"""{regions_inside_sql(typed_select(f'({LATEST_RAW_SQL})'))}
 SELECT u.file_id, u.file_name, count(i.rid) AS inside_reports, count(DISTINCT i.icao24) AS inside_aircraft
 FROM usable u JOIN good g ON g.file_id = u.file_id LEFT JOIN inside i ON i.file_id = u.file_id
 GROUP BY u.file_id, u.file_name"""
@@ -347,3 +351,5 @@ SELECT make_timestamp(CAST(floor(epoch_us(ingestion_timestamp) / 3600000000) AS
   count(*) AS snapshots, sum(reports) AS reports, min(aircraft) AS min_aircraft, max(aircraft) AS max_aircraft,
   avg(aircraft) AS avg_aircraft
 FROM per GROUP BY 1"""
+
+GROWN_SNAPSHOT_SUMMARY_SQL = SNAPSHOT_SUMMARY_SQL.replace(ALL_SILVER_SQL, silver_sql(GROWN_BRONZE_SQL))

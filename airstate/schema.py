@@ -156,6 +156,31 @@ CATEGORY_LABELS = {
     20: "Line Obstacle",
 }
 
+# The feed's field dictionary labels the same codes otherwise (16 and 17 have an en dash).
+DICTIONARY_CATEGORY_LABELS = {
+    0: "No information at all",
+    1: "No ADS-B Emitter Category Information",
+    2: "Light (< 15500 lbs)",
+    3: "Small (15500 to 75000 lbs)",
+    4: "Large (75000 to 300000 lbs)",
+    5: "High Vortex Large (aircraft such as B-757)",
+    6: "Heavy (> 300000 lbs)",
+    7: "High Performance (> 5g acceleration and 400 kts)",
+    8: "Rotorcraft",
+    9: "Glider / sailplane",
+    10: "Lighter-than-air",
+    11: "Parachutist / Skydiver",
+    12: "Ultralight / hang-glider / paraglider",
+    13: "Reserved",
+    14: "Unmanned Aerial Vehicle",
+    15: "Space / Trans-atmospheric vehicle",
+    16: "Surface Vehicle – Emergency Vehicle",
+    17: "Surface Vehicle – Service Vehicle",
+    18: "Point Obstacle (includes tethered balloons)",
+    19: "Cluster Obstacle",
+    20: "Line Obstacle",
+}
+
 # Position source names by code 0-3.
 POSITION_SOURCE_LABELS = {0: "ADS-B", 1: "ASTERIX", 2: "MLAT", 3: "FLARM"}
 

@@ -66,6 +66,10 @@ class Lake:
     def history(self) -> str:
         return f"{self.root}/silver_history"
 
+    @property
+    def gold(self) -> str:
+        return f"{self.root}/gold"
+
     @property
     def reports(self) -> str:
         return f"{self.root}/reports"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airstate.plans import checks, pipeline, silver, summaries
+from airstate.plans import checks, pipeline, silver, summaries, traffic
 from compare import diff, duck, rows_of_duck, rows_of_spark, same_multiset
 
 CASES = [
@@ -62,6 +62,11 @@ CASES = [
     ("late_polls", checks.late_polls, checks.LATE_POLLS_SQL),
     ("reconcile_lake_database", checks.reconcile_lake_database, checks.RECONCILE_LAKE_DATABASE_SQL),
     ("refine_from_database_copy", checks.refine_from_database_copy, checks.REFINE_FROM_DATABASE_COPY_SQL),
+    ("build_gold_tables", pipeline.build_gold_tables, summaries.GROWN_SNAPSHOT_SUMMARY_SQL),
+    ("region_boundary_crossings", traffic.region_boundary_crossings, traffic.REGION_BOUNDARY_CROSSINGS_SQL),
+    ("overflight_report", traffic.overflight_report, traffic.OVERFLIGHT_REPORT_SQL),
+    ("flight_log", traffic.flight_log, traffic.FLIGHT_LOG_SQL),
+    ("category_code_meanings", traffic.category_code_meanings, traffic.CATEGORY_CODE_MEANINGS_SQL),
 ]
 
 
