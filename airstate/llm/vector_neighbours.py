@@ -2,10 +2,11 @@
 
 A neighbour of a neighbour is likely a neighbour.  Starting from vectors that
 fall on the same side of random planes, each round introduces every vector's
-neighbours to each other and keeps the nearest.  Lists that hold nothing but
-near duplicates may miss some, so they are enlarged: such a vector is compared
-with all of its group, block by block.  Vectors that are compared with the
-whole table tell how many links the graph misses.
+neighbours to each other and keeps the nearest.  Among many copies such lists
+hold nothing but copies, so groups then meet anew through a few members each,
+and every vector is compared with all of its group, block by block.  Vectors
+that are compared with the whole table tell how many links are missing; where
+meetings don't find enough of them, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ NEIGHBOURS = 10
 # Random orders from which the first lists are made, and vectors compared in each stretch.
 FIRST_ORDERS = 4
 STRETCH = 64
-# Rounds before the first audit, and at most.
-FIRST_ROUNDS, MOST_ROUNDS = 2, 8
+# Rounds of introductions in each meeting.
+ROUNDS = 2
+# Meetings before the first audit, and before all vectors are compared.
+FIRST_MEETINGS, MOST_MEETINGS = 2, 5
+# Members through which a group meets others: few enough to leave places in the lists.
+SPEAKERS = 3
 # Vectors whose links are counted over the whole table, and the share of them to be found.
 AUDITED, RECALL = 512, 0.97
 # About how many vectors of a group are compared with as many others at a time.
@@ -84,8 +89,9 @@ def _nearest_within(ids: np.ndarray, v: np.ndarray, k: int) -> pa.RecordBatch:
     return _pairs(ids[rows], ids[near.ravel()], sim[rows, near.ravel()])
 
 
-def _first_pairs(vectors: DataFrame) -> DataFrame:
-    """Nearest pairs among vectors that lie on the same sides of random planes."""
+def _first_pairs(vectors: DataFrame, meeting: int) -> DataFrame:
+    """Nearest pairs among vectors that lie on the same sides of random planes,
+    which are others in each meeting."""
 
     def sides(order: int) -> DataFrame:
         def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +112,7 @@ def _first_pairs(vectors: DataFrame) -> DataFrame:
                     yield _nearest_within(ids[near], v[near], NEIGHBOURS)
 
     found = []
-    for order in range(FIRST_ORDERS):
+    for order in range(meeting * FIRST_ORDERS, (meeting + 1) * FIRST_ORDERS):
         ordered = sides(order).repartitionByRange("key", "vec_id")
         ordered = ordered.sortWithinPartitions("key", "vec_id").select("vec_id", "v")
         found.append(ordered.mapInArrow(compare, _PAIRS))
@@ -136,19 +142,40 @@ def _introduced(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     return groups.select("members").mapInArrow(compare, _PAIRS)
 
 
-def _links_within(groups: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """(``vec_id``, ``n_links``): links of each vector to all of its group.
+def _met(vectors: DataFrame, meeting: int) -> DataFrame:
+    """Pairs of each vector and its nearest that a meeting of ``vectors`` finds."""
+    graph = stored(_nearest(_first_pairs(vectors, meeting), NEIGHBOURS), "neighbours")
+    for _ in range(ROUNDS):
+        more = _introduced(graph, vectors)
+        graph = stored(_nearest(graph.select("a", "b", "sim").union(more), NEIGHBOURS), "neighbours")
+    return graph
 
-    Large groups are dealt into blocks, and every block is compared with every
-    other, so no task holds more than two of them.
-    """
+
+def _speakers(groups: DataFrame, vectors: DataFrame, meeting: int) -> DataFrame:
+    """Vectors without a group, and a few of each group, others in each meeting."""
+    chosen = [
+        F.min_by("node", F.xxhash64("node", F.lit(meeting * SPEAKERS + i))) for i in range(SPEAKERS)
+    ]
+    few = groups.groupBy("component").agg(F.array_distinct(F.array(*chosen)).alias("few"))
+    alone = vectors.join(groups, F.col("vec_id") == F.col("node"), "left_anti")
+    return alone.union(vectors.join(few.select(F.explode("few").alias("vec_id")), "vec_id", "left_semi"))
+
+
+def _blocks(groups: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(``component``, ``block``, ``m``): the members of each group, dealt into
+    blocks, so that no task holds more than two of them."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
     dealt = groups.join(sizes, "component").select(
         F.col("node").alias("vec_id"), "component", block.alias("block")
     )
     blocks = dealt.join(vectors, "vec_id").groupBy("component", "block")
-    blocks = stored(blocks.agg(F.collect_list(F.struct("vec_id", "v")).alias("m")), "blocks")
+    return stored(blocks.agg(F.collect_list(F.struct("vec_id", "v")).alias("m")), "blocks")
+
+
+def _links_within(groups: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """(``vec_id``, ``n_links``): links of each vector to all of its group."""
+    blocks = _blocks(groups, vectors)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,6 +193,41 @@ def _links_within(groups: DataFrame, vectors: DataFrame, least: float) -> DataFr
     return counted.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
+def spanning_pairs(near: np.ndarray) -> tuple[list[int], list[int]]:
+    """Pairs that connect what the symmetric matrix ``near`` connects, and no more."""
+    left, right = [], []
+    unseen = near.sum(axis=1) > 1
+    for root in np.flatnonzero(unseen):
+        reached = [root] if unseen[root] else []
+        unseen[root] = False
+        while reached:
+            new = np.flatnonzero(near[reached.pop()] & unseen)
+            unseen[new] = False
+            reached += new.tolist()
+            left += [root] * len(new)
+            right += new.tolist()
+    return left, right
+
+
+def _all_compared(vectors: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a``, ``b``) that connect all vectors that links connect, found by
+    comparing every block of the table with every other."""
+    everyone = vectors.select(F.col("vec_id").alias("node"), F.lit(0).alias("component"))
+    blocks = _blocks(everyone, vectors)
+
+    def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in zip(*batch.columns, strict=True):
+                ids = np.concatenate([m.values.field("vec_id").to_numpy() for m in (x, y)])
+                v = np.concatenate([matrix(m.values.field("v")) for m in (x, y)])
+                a, b = spanning_pairs(v @ v.T >= least)
+                yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
+
+    x, y = blocks.select("block", F.col("m").alias("x")), blocks.select(F.col("block").alias("other"), "m")
+    pairs = x.crossJoin(y).where("block <= other")
+    return pairs.select("x", "m").mapInArrow(connect, "a long, b long")
+
+
 def _audit(vectors: DataFrame, least: float) -> DataFrame:
     """(``vec_id``, ``n``): links to the whole table of a fixed number of vectors."""
     asked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toArrow()
@@ -188,24 +250,27 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     Vectors link where their cosine is at least ``least``; ``component_id`` is
     the smallest id that can be reached, and only that vector is ``kept``.
-    No link below ``least`` is ever reported.  Some may be missed: rounds go on
-    until the audited vectors have found ``RECALL`` of theirs.  Null, zero and
-    non-finite vectors link with nothing.  Ids are taken to be unique; of
-    repeated ones, any one row speaks for all.
+    No link below ``least`` is ever reported.  Some may be missed: groups meet
+    until the audited vectors have found ``RECALL`` of theirs, and if they never
+    do, all vectors are compared and none is missed.  Null, zero and non-finite
+    vectors link with nothing.  Ids are taken to be unique; of repeated ones,
+    any one row speaks for all.
     """
     units = stored(unit_vectors(vectors).dropDuplicates(["vec_id"]), "unit-vectors")
     truth = {r["vec_id"]: r["n"] for r in _audit(units, least).collect()}
-    graph = stored(_nearest(_first_pairs(units), NEIGHBOURS), "neighbours")
-    for done in range(1, MOST_ROUNDS + 1):
-        more = _introduced(graph, units)
-        graph = stored(_nearest(graph.select("a", "b", "sim").union(more), NEIGHBOURS), "neighbours")
-        if done < FIRST_ROUNDS:
-            continue
-        groups = stored(connected_components(graph.where(F.col("sim") >= least)), "groups")
+    groups, present = None, units
+    for meeting in range(MOST_MEETINGS):
+        near = _met(present, meeting).where(F.col("sim") >= least).select("a", "b")
+        groups = stored(connected_components(near if groups is None else near.union(groups)), "groups")
+        if meeting + 1 >= FIRST_MEETINGS:
+            links = stored(_links_within(groups, units, least), "vector-links")
+            found = links.where(F.col("vec_id").isin(list(truth))).agg(F.sum("n_links")).first()[0]
+            if (found or 0) >= RECALL * sum(truth.values()):
+                break
+        present = stored(_speakers(groups, units, meeting), "speakers")
+    else:
+        groups = stored(connected_components(_all_compared(units, least)), "groups")
         links = stored(_links_within(groups, units, least), "vector-links")
-        found = links.where(F.col("vec_id").isin(list(truth))).agg(F.sum("n_links")).first()[0]
-        if (found or 0) >= RECALL * sum(truth.values()):
-            break
     result = groups.join(links, F.col("node") == F.col("vec_id")).drop("vec_id")
     rows = vectors.select("vec_id").join(result, F.col("vec_id") == F.col("node"), "left")
     component = F.coalesce("component", "vec_id")

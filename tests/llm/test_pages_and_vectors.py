@@ -54,3 +54,11 @@ def test_vectors_link_as_by_brute_force(spark):
     links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     found = {r["vec_id"]: r["n_links"] for r in vector_neighbours.link_vectors(table).collect()}
     assert found == dict(enumerate(links.tolist())) | dict.fromkeys(range(100, 104), 0)
+
+
+def test_groups_of_copies_link_with_each_other(spark):
+    far = np.eye(8)[2:].tolist()
+    rows = [[1.0, 0.0] + [0.0] * 6] * 100 + [[0.93, (1 - 0.93**2) ** 0.5] + [0.0] * 6] * 100 + far
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_neighbours.link_vectors(table).collect()}
+    assert found == {i: (199, 0) if i < 200 else (0, i) for i in range(206)}
