@@ -32,7 +32,9 @@ ROUNDS = 2
 FIRST_MEETINGS, MOST_MEETINGS = 2, 5
 # Members through which a group meets others: few enough to leave places in the lists.
 SPEAKERS = 3
-# Vectors whose links are counted over the whole table, and the share of them to be found.
+# Vectors of each kind (alone, in a small group, in a large one) whose links are
+# counted over the whole table, and the share of its links that one has to have
+# found on average.
 AUDITED, RECALL = 512, 0.97
 # About how many vectors of a group are compared with as many others at a time.
 BLOCK = 512
@@ -228,9 +230,22 @@ def _all_compared(vectors: DataFrame, least: float) -> DataFrame:
     return pairs.select("x", "m").mapInArrow(connect, "a long, b long")
 
 
-def _audit(vectors: DataFrame, least: float) -> DataFrame:
-    """(``vec_id``, ``n``): links to the whole table of a fixed number of vectors."""
-    asked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toArrow()
+def _audit(groups: DataFrame, vectors: DataFrame, least: float) -> list[dict[int, tuple[int, float]]]:
+    """Links to the whole table of some vectors, and how many vectors each stands for.
+
+    The first part has vectors that are alone or in small groups, the second
+    those in large groups, whose many links would hide what the others miss.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
+    sized = groups.join(sizes, "component").select("node", "n")
+    kind = F.when(F.col("n").isNull(), 0).when(F.col("n") <= NEIGHBOURS + 1, 1).otherwise(2)
+    kinds = vectors.join(sized, F.col("vec_id") == F.col("node"), "left")
+    kinds = stored(kinds.select("vec_id", kind.alias("kind")), "kinds")
+    parts: list[dict[int, float]] = [{}, {}]
+    for k, n in kinds.groupBy("kind").count().collect():
+        some = kinds.where(F.col("kind") == k).orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED)
+        parts[k // 2] |= {r["vec_id"]: n / min(n, AUDITED) for r in some.collect()}
+    asked = vectors.where(F.col("vec_id").isin([*parts[0], *parts[1]])).toArrow()
     ids, v = asked["vec_id"].to_numpy(), matrix(asked["v"]) if asked.num_rows else None
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +256,15 @@ def _audit(vectors: DataFrame, least: float) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"vec_id": ids, "n": total})
 
     counted = vectors.mapInArrow(count, "vec_id long, n long")
-    return counted.groupBy("vec_id").agg((F.sum("n") - 1).alias("n"))
+    links = dict(counted.groupBy("vec_id").agg(F.sum("n") - 1).collect())
+    return [{i: (links[i], stands_for) for i, stands_for in part.items()} for part in parts]
+
+
+def recall(truth: dict[int, tuple[int, float]], found: dict[int, int]) -> float | None:
+    """The share of its links that a vector has found, averaged over those that
+    have links; None if none has."""
+    linked = [(found.get(i, 0) / n, weight) for i, (n, weight) in truth.items() if n > 0]
+    return sum(x * w for x, w in linked) / sum(w for _, w in linked) if linked else None
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -251,21 +274,26 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     Vectors link where their cosine is at least ``least``; ``component_id`` is
     the smallest id that can be reached, and only that vector is ``kept``.
     No link below ``least`` is ever reported.  Some may be missed: groups meet
-    until the audited vectors have found ``RECALL`` of theirs, and if they never
-    do, all vectors are compared and none is missed.  Null, zero and non-finite
-    vectors link with nothing.  Ids are taken to be unique; of repeated ones,
-    any one row speaks for all.
+    until the audited vectors have found ``RECALL`` of theirs on average, both in
+    large groups and elsewhere, and if they never do, all vectors are compared
+    and none is missed.  Null, zero and non-finite vectors link with nothing.
+    Ids are taken to be unique; of repeated ones, any one row speaks for all.
     """
     units = stored(unit_vectors(vectors).dropDuplicates(["vec_id"]), "unit-vectors")
-    truth = {r["vec_id"]: r["n"] for r in _audit(units, least).collect()}
     groups, present = None, units
     for meeting in range(MOST_MEETINGS):
         near = _met(present, meeting).where(F.col("sim") >= least).select("a", "b")
         groups = stored(connected_components(near if groups is None else near.union(groups)), "groups")
+        if meeting == 0:
+            audited = _audit(groups, units, least)
         if meeting + 1 >= FIRST_MEETINGS:
             links = stored(_links_within(groups, units, least), "vector-links")
-            found = links.where(F.col("vec_id").isin(list(truth))).agg(F.sum("n_links")).first()[0]
-            if (found or 0) >= RECALL * sum(truth.values()):
+            asked = links.where(F.col("vec_id").isin([i for part in audited for i in part]))
+            found = dict(asked.select("vec_id", "n_links").collect())
+            reached = [recall(part, found) for part in audited]
+            # Without a link outside large groups, nothing shows yet that small ones are found.
+            last = meeting + 1 == MOST_MEETINGS
+            if (reached[0] is not None or last) and all(x is None or x >= RECALL for x in reached):
                 break
         present = stored(_speakers(groups, units, meeting), "speakers")
     else:

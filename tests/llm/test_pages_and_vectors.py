@@ -62,3 +62,13 @@ def test_groups_of_copies_link_with_each_other(spark):
     table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_neighbours.link_vectors(table).collect()}
     assert found == {i: (199, 0) if i < 200 else (0, i) for i in range(206)}
+
+
+def test_large_group_does_not_hide_missing_pairs(spark, monkeypatch):
+    v = np.eye(21)[[0] * 200 + [1 + i // 2 for i in range(40)]]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    first = vector_neighbours._first_pairs
+    monkeypatch.setattr(vector_neighbours, "_first_pairs", lambda *a: first(*a).where("a < 200 and b < 200"))
+    monkeypatch.setattr(vector_neighbours, "MOST_MEETINGS", 2)
+    found = {r["vec_id"]: r["n_links"] for r in vector_neighbours.link_vectors(table).collect()}
+    assert found == {i: 199 if i < 200 else 1 for i in range(240)}
