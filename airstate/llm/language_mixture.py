@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The model is fitted on about this many documents of each language, chosen by
-# a hash of their text, and knows at most so many languages.
+# a hash of their text.
 FIT_DOCUMENTS = 4_000
-MOST_LANGUAGES = 100
 BUCKETS = 1 << 14
 # n-grams that are taken to be in one language.
 STRETCH = 48
@@ -57,8 +56,7 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     What comes to the driver is one fixed-size histogram per language.
     """
     rows = labelled.select("text", "lang").where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
-    languages = {r["lang"]: r["count"] for r in sizes.collect()}
+    languages = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not languages:
         return [], np.zeros((BUCKETS, 0), np.float32)
     share = F.create_map(

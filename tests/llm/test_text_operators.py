@@ -160,6 +160,12 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert language_mixture.predict(tested, model).where("lang <> lang_pred").count() == 0
 
 
+def test_every_language_is_learned(spark):
+    rows = [(chr(0x4E00 + i) * 20, f"l{i:03}") for i in range(130)]
+    model = language_mixture.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert model[0] == [lang for _, lang in rows]
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     path = tokenizer_file("byte_bpe_50k.json")
