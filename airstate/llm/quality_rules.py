@@ -19,17 +19,18 @@ SYMBOLS = r"[#*$%&|<>]+"
 # A group with fewer documents is judged by its language's quantiles.
 LEAST_DOCUMENTS = 200
 # What is measured per document, and the least distance from the median that
-# counts as unusual: where nearly all documents are alike, tiny differences
-# mean nothing.
+# counts as unusual: where nearly all documents are alike, small differences
+# mean nothing.  Tables among prose have up to one symbol per word.
 RATES = {
-    "symbol_rate": 0.1,
+    "symbol_rate": 1.0,
     "duplicate_line_rate": 0.3,
     "repeat_rate": 0.35,
     "word_length": 2.0,
 }
 # A measure is unusual beyond this many times the distance from the median to
-# the 5th or 95th percentile.
-SPREAD = 4.0
+# the lower or upper quartile, which junk moves little until it makes up a
+# quarter of a group.
+SPREAD = 10.0
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -121,7 +122,7 @@ def _sketch(rate: str) -> Column:
 
 def _fence(sketch: Column, least: float) -> Column:
     """How far a rate may lie below and above its median."""
-    points = F.array(*map(F.lit, (0.05, 0.5, 0.95)))
+    points = F.array(*map(F.lit, (0.25, 0.5, 0.75)))
     quantiles = F.call_function("kll_sketch_get_quantile_double", sketch, points)
 
     def around_median(q: Column) -> Column:

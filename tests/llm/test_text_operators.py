@@ -166,6 +166,19 @@ def test_every_language_is_learned(spark):
     assert model[0] == [lang for _, lang in rows]
 
 
+def test_junk_does_not_widen_its_own_fence(spark):
+    """Invented words; every eighth text of source b is deliberately corrupted."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(480):
+        words = [f"w{rng.randrange(9000)}" for _ in range(80)]
+        junk = i % 16 == 1
+        rows.append((i, " ".join(w + "###$$$" * junk for w in words), "en", "ab"[i % 2]))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = quality_rules.judge_quality(table).where("not kept").collect()
+    assert {r["doc_id"] for r in found} == set(range(1, 480, 16))
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     path = tokenizer_file("byte_bpe_50k.json")
