@@ -81,9 +81,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     ``place``); sorting by ``slot`` and ``place`` gives its order.
 
     Every document is used.  The mix is as long as the source that lasts
-    longest at its weight; shorter ones are gone through again, in whole
-    blocks, and ``epoch`` counts those passes.  So no source is cut, and the
-    weights hold to the end.  ``block`` numbers a source's blocks over all
+    longest at its weight; shorter ones are gone through again until the mix
+    ends, which may be midway, and ``epoch`` counts those passes.  So no source
+    is cut, and the weights hold to the end.  ``block`` numbers a source's blocks over all
     passes.  Within a source, documents come in an order that looks random
     but is always the same.
 
@@ -132,10 +132,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
         F.greatest(F.lit(1), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
     )
     known = {r["source"]: r["blocks"] for r in lengths.toLocalIterator()}
-    horizon = max((n / slots[s] for s, n in known.items()), default=0)
-    passes = [
-        (s, slots[s], n, max(1, round(horizon * slots[s] / n))) for s, n in known.items()
-    ]
+    end = max((-(-n * PERIOD // slots[s]) for s, n in known.items()), default=0)
+    passes = [(s, slots[s], n, -(-end * slots[s] // (n * PERIOD))) for s, n in known.items()]
     plan = spark.createDataFrame(passes, "source string, slots long, blocks long, passes long")
     timetable: dict[str | None, list[int]] = {s: [] for s in slots}
     for slot, (source, _) in enumerate(one_period(slots)):
@@ -151,9 +149,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     mixed = mixed.withColumn("block", block)
     turn, rest = F.floor(F.col("block") / F.col("slots")), F.col("block") % F.col("slots")
     slot = turn * PERIOD + F.element_at("times", (rest + 1).cast("int"))
-    return mixed.select(
+    mixed = mixed.select(
         "doc_id", "source", "epoch", "block", slot.alias("slot"), F.col("offset").alias("place")
     )
+    return mixed.where((F.col("epoch") == 0) | (F.col("slot") < end))
 
 
 def _known(counts: DataFrame, slots: dict[str | None, int]) -> DataFrame:

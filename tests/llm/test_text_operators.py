@@ -166,6 +166,19 @@ def test_every_language_is_learned(spark):
     assert model[0] == [lang for _, lang in rows]
 
 
+def test_weights_hold_to_the_end_of_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "BLOCK_BYTES", 10)
+    sizes = {"large": 200, **{f"s{i}": 40 for i in range(19)}}
+    rows = [(f"{s}-{i}", "x" * 10, s) for s, n in sizes.items() for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    weights = source_mixing.tempered_weights({s: 10 * n for s, n in sizes.items()})
+    found = source_mixing.mix_sources(table, weights).collect()
+    assert len({r["doc_id"] for r in found}) == len(rows)
+    counts = Counter(r["source"] for r in found)
+    for source, weight in weights.items():
+        assert abs(counts[source] - len(found) * weight / sum(weights.values())) < 2
+
+
 def test_junk_does_not_widen_its_own_fence(spark):
     """Invented words; every eighth text of source b is deliberately corrupted."""
     rng = random.Random(4)
