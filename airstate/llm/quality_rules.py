@@ -1,8 +1,8 @@
 """Document quality rules whose thresholds follow each language and source.
 
 Fixed cutoffs fit one kind of text.  Here every (language, source) pair gets
-its own, from quantile sketches of its documents' measures; sketches of pairs
-with few documents are merged into that of the language.
+its own, from quantile sketches of its documents' measures; the fewer documents
+a pair has, the more the language's merged sketches count.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from airstate.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
-# A group with fewer documents is judged by its language's quantiles.
-LEAST_DOCUMENTS = 200
+# With so many documents, a group's own quantiles count as much as its language's.
+EVEN_DOCUMENTS = 200
 # What is measured per document, and the least distance from the median that
 # counts as unusual: where nearly all documents are alike, small differences
 # mean nothing.  Tables among prose have up to one symbol per word.
@@ -133,6 +133,12 @@ def _fence(sketch: Column, least: float) -> Column:
     return _let(quantiles, around_median)
 
 
+def _blended(both: Column, own: Column) -> Column:
+    """A group's fence and its language's, averaged with weight ``own`` for the group's."""
+    sides = (own * both["own"][k] + (1 - own) * both["all"][k] for k in ("lower", "upper"))
+    return F.struct(*(side.alias(k) for side, k in zip(sides, ("lower", "upper"), strict=True)))
+
+
 def fences(measured: DataFrame) -> DataFrame:
     """``lower`` and ``upper`` bound of every rate for each (lang, source).
 
@@ -147,10 +153,11 @@ def fences(measured: DataFrame) -> DataFrame:
     joined = by_source.alias("s").join(
         by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang"))
     )
+    own = F.col("n") / (F.col("n") + EVEN_DOCUMENTS)
     bounds = []
     for c, least in RATES.items():
-        chosen = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(c)).otherwise(F.col(f"all_{c}"))
-        bounds.append(_fence(chosen, least).alias(f"{c}_fence"))
+        both = F.struct(_fence(F.col(c), least).alias("own"), _fence(F.col(f"all_{c}"), least).alias("all"))
+        bounds.append(_let(both, lambda x: _blended(x, own)).alias(f"{c}_fence"))
     return joined.select("s.lang", "s.source", *bounds)
 
 

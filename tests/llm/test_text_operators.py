@@ -192,6 +192,18 @@ def test_junk_does_not_widen_its_own_fence(spark):
     assert {r["doc_id"] for r in found} == set(range(1, 480, 16))
 
 
+def test_fences_change_smoothly_with_group_size(spark):
+    sizes = {"a": 199, "b": 200, "c": 2000}
+    rows = [
+        ("en", s, False, 0.0, 0.0, 0.0, 6.0 if s == "c" else 4 + 4 * i / n)
+        for s, n in sizes.items() for i in range(n)
+    ]
+    names = ", ".join(f"{c} double" for c in quality_rules.RATES)
+    measured = spark.createDataFrame(rows, f"lang string, source string, base_failed boolean, {names}")
+    upper = {r["source"]: r["word_length_fence"]["upper"] for r in quality_rules.fences(measured).collect()}
+    assert abs(upper["a"] - upper["b"]) < 0.3 and upper["b"] > upper["c"] + 1
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     path = tokenizer_file("byte_bpe_50k.json")
