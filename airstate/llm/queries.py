@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from airstate.llm import (
     capture_archives,
+    filter_audit,
+    group_sharding,
     host_trust,
     language_mixture,
     ngram_join,
+    phrase_mining,
     quality_rules,
     source_mixing,
     token_counts,
@@ -123,3 +126,25 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates and its group."""
     return vector_neighbours.link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words most belong together."""
+    return phrase_mining.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt over 8 shards of equal bytes, copies of a text together.
+
+    ``grown_shard`` is for layouts that keep documents in place when a shard is
+    added.  This one doesn't, so it is null.
+    """
+    dealt = group_sharding.shard_documents(table(spark, data_dir, "documents"), 8)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in all 120 orders."""
+    failures = filter_audit.text_failures(table(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(failures, table(spark, data_dir, "labels"), "ABCDE")
