@@ -33,6 +33,8 @@ SLICE_BYTES = 4_000_000
 # Places in the filter that tells tasks which phrases are frequent: 8 MB, however
 # many phrases there are.  Phrases that share a place only cost time.
 FILTER_BITS = 26
+# Shares of a language's phrases that are ranked side by side.
+RANKED_SHARES = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -278,13 +280,19 @@ def mine_phrases(
             F.col("longer").isNull() | (100 * F.col("longer") < part_of_longer * F.col("a"))
         ).select("lang", "phrase", "length", "a")
     scored = score_cuts(found, phrases)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each share come first, so that no task sorts a whole language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_SHARES))
+    ranked = _best(_best(scored.withColumn("share", share), ["lang", "share"], top), ["lang"], top)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
 
 
+def _best(scored: DataFrame, group: list[str], top: int) -> DataFrame:
+    order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+
 def _held(level: DataFrame, length: int) -> DataFrame:
     """The phrases of 2 words and more inside each of ``level``'s, which have ``length``."""
     spans = [(first, n) for n in range(2, length) for first in range(1, length - n + 2)]
