@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstate.functions.casts import type_states
 from airstate.operators.laststate import merge_last_known
-from airstate.plans import inputs, jobs
+from airstate.plans import compaction, inputs, jobs
 from airstate.schema import BRONZE_COLUMNS, TYPED_SCHEMA
 from airstate.session import pin_utc, run_folder
 from airstate.sources.catalog import table_path
@@ -77,6 +77,22 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_history(spark, lake)
 
 
+def compact_bronze(
+    spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Merge the small files that polls left in bronze; returns each day's rows and files."""
+    lake = _lake(spark, "compact")
+    lk.seed_bronze(inputs.bronze(spark, data_dir), lake)
+    return compaction.compact(spark, lake, target_bytes)
+
+
+# The rows and snapshots that compaction must find again; files depend on the writer.
+BRONZE_DAYS_SQL = """
+SELECT CAST(make_timestamp(epoch_us(ingestion_timestamp)) AS DATE) AS day,
+  count(DISTINCT ingestion_timestamp) AS snapshots, count(*) AS row_count
+FROM state_vectors GROUP BY 1"""
+
+
 def dedupe_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned bronze table (each distinct raw row once); returns it."""
     path = run_folder(spark, "dedupe") + "/bronze_clean"

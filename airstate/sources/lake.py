@@ -29,6 +29,15 @@ from pyspark.sql.utils import AnalysisException
 from airstate.schema import LAYOUT_COLUMNS, SNAPSHOT_DATE, SNAPSHOT_ID, STAMP
 
 LEDGER_SCHEMA = T.StructType([T.StructField(STAMP, T.TimestampType(), False)])
+# The ``snapshot_id`` of a compacted day's folder, whose files hold many snapshots.
+MANY_SNAPSHOTS = 0
+SWAP_SCHEMA = T.StructType(
+    [
+        T.StructField(SNAPSHOT_DATE, T.DateType(), False),
+        T.StructField("copy", T.StringType(), False),
+        T.StructField("done", T.BooleanType(), False),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -58,6 +67,10 @@ class Lake:
     def ledger(self) -> str:
         return f"{self.root}/bronze_snapshots"
 
+    @property
+    def swaps(self) -> str:
+        return f"{self.root}/bronze_swaps"
+
     @property
     def current(self) -> str:
         return f"{self.root}/silver_current"
@@ -105,6 +118,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the calling job made itself in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -214,10 +233,31 @@ def read_bronze(spark: SparkSession, lake: Lake, schema: T.StructType | None = N
         ]
     )
     own = read_table(spark, lake.bronze, lake.fmt, empty)
+    if path_exists(spark, lake.swaps):
+        own = _with_compacted_days(spark, own, lake)
     base = read_base(spark, lake)
     return own if base is None else own.unionByName(base)
 
 
+def open_swaps(spark: SparkSession, lake: Lake) -> dict:
+    """Days whose files are being replaced, with the copy that stands in for them."""
+    swaps = read_table(spark, lake.swaps, "parquet", SWAP_SCHEMA).groupBy(SNAPSHOT_DATE, "copy")
+    return dict(swaps.agg(F.max("done").alias("done")).where("not done").drop("done").collect())
+
+
+def _with_compacted_days(spark: SparkSession, own: DataFrame, lake: Lake) -> DataFrame:
+    """Bronze rows with their own snapshot's key, also where a file holds many snapshots."""
+    open_days = open_swaps(spark, lake)
+    if open_days:
+        own = own.where(~F.coalesce(F.col(SNAPSHOT_DATE).isin(list(open_days)), F.lit(False)))
+    single = F.coalesce(F.col(SNAPSHOT_ID) != MANY_SNAPSHOTS, F.lit(True))
+    fresh = own.where(single).withColumn(SNAPSHOT_ID, F.col(SNAPSHOT_ID).cast("long"))
+    rows = fresh.unionByName(own.where(~single).withColumn(SNAPSHOT_ID, snapshot_id()))
+    for copy in open_days.values():
+        rows = rows.unionByName(with_layout(spark.read.parquet(copy)), allowMissingColumns=True)
+    return rows
+
+
 def seed_bronze(source: DataFrame, lake: Lake) -> None:
     """Adopt an existing raw bronze table into the partitioned lake layout.
 
