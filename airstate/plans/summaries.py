@@ -230,7 +230,7 @@ SELECT CAST(row_number() OVER (ORDER BY aircraft DESC, reports DESC, origin_coun
 FROM (SELECT origin_country, count(DISTINCT icao24) AS aircraft, count(*) AS reports FROM ({LATEST_RAW_SQL}) GROUP BY 1)
 ORDER BY rank_no LIMIT 10"""
 
-SENSOR_COVERAGE_SQL = r"""
+HEARD_SQL = r"""
 WITH parsed AS (
   SELECT ingestion_timestamp, icao24,
     CASE WHEN regexp_full_match(sensors, '\s*\[\s*([+-]?[0-9]+\s*(,\s*[+-]?[0-9]+\s*)*)?\]\s*$')
@@ -242,7 +242,9 @@ WITH parsed AS (
 ), heard AS (
   SELECT ingestion_timestamp, icao24, unnest(serials) AS sensor FROM parsed
   WHERE serials IS NOT NULL AND list_count(serials) = len(serials)
-)
+)"""
+
+SENSOR_COVERAGE_SQL = f"""{HEARD_SQL}
 SELECT sensor, count(*) AS reports, count(DISTINCT icao24) AS aircraft, count(DISTINCT ingestion_timestamp) AS snapshots
 FROM heard GROUP BY sensor"""
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airstate.plans import checks, pipeline, silver, summaries, traffic
+from airstate.plans import checks, pipeline, silver, summaries, tracking, traffic
 from compare import diff, duck, rows_of_duck, rows_of_spark, same_multiset
 
 CASES = [
@@ -67,6 +67,11 @@ CASES = [
     ("overflight_report", traffic.overflight_report, traffic.OVERFLIGHT_REPORT_SQL),
     ("flight_log", traffic.flight_log, traffic.FLIGHT_LOG_SQL),
     ("category_code_meanings", traffic.category_code_meanings, traffic.CATEGORY_CODE_MEANINGS_SQL),
+    ("close_encounters", tracking.close_encounters, tracking.CLOSE_ENCOUNTERS_SQL),
+    ("aircraft_attribute_history", tracking.aircraft_attribute_history, tracking.AIRCRAFT_ATTRIBUTE_HISTORY_SQL),
+    ("positions_at_times", tracking.positions_at_times, tracking.POSITIONS_AT_TIMES_SQL),
+    ("rolling_distinct_aircraft", tracking.rolling_distinct_aircraft, tracking.ROLLING_DISTINCT_AIRCRAFT_SQL),
+    ("receiver_overlap", tracking.receiver_overlap, tracking.RECEIVER_OVERLAP_SQL),
 ]
 
 
