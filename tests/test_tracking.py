@@ -31,7 +31,7 @@ def test_encounters_equal_comparing_all(spark, monkeypatch, crowd):
     rng, rows = random.Random(2), []
     # Around the date line, both poles, the zero meridian and a busy airport.
     for lon, lat, spread in [(180, 10, 0.3), (-180, 10, 0.3), (0, 90, 0.2), (90, -89.9, 0.1), (0, 0, 0.3), (19, 52, 0.02)]:
-        for i in range(30):
+        for i in range(70):
             x = (lon + rng.uniform(-spread, spread) * (60 if abs(lat) > 80 else 1) + 180) % 360 - 180
             y = max(-90.0, min(90.0, lat + rng.uniform(-spread, spread)))
             height = rng.choice([1000.0, 1250.0, 1310.0, -20.0, 299.0, None, math.nan, math.inf])
