@@ -8,7 +8,7 @@ from airstate.schema import BRONZE_COLUMNS, DEFAULT_REGION_DOC, STAMP
 from airstate.session import pin_utc
 from airstate.sources.boundary import load_ring
 from airstate.sources.catalog import read_source
-from airstate.sources.polls import distinct_files, polls_to_bronze
+from airstate.sources.polls import files_of_new_polls, polls_to_bronze
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,8 @@ def polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grown_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with the rows of all landed polls that it lacks, as ingesting them would leave it."""
-    rows, files = bronze(spark, data_dir).select(*BRONZE_COLUMNS), distinct_files(polls(spark, data_dir))
-    stamps = rows.select(STAMP).distinct()
-    files = files.join(stamps, files["polled_at"] == stamps[STAMP], "left_anti")
+    rows = bronze(spark, data_dir).select(*BRONZE_COLUMNS)
+    files = files_of_new_polls(polls(spark, data_dir), rows.select(STAMP).distinct())
     return rows.unionByName(polls_to_bronze(files, dedupe=False))
 
 

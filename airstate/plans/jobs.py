@@ -21,7 +21,7 @@ from airstate.operators.enrich import to_silver
 from airstate.operators.quality import enrichment_report
 from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_ID, STAMP
 from airstate.sources import lake as lk
-from airstate.sources.polls import distinct_files, polls_to_bronze
+from airstate.sources.polls import files_of_new_polls, polls_to_bronze
 
 DAY_MICROS = 86_400_000_000
 REPORT_COLUMNS = ["row_count", "distinct_before", "rows_after", "distinct_after", "counts_equal"]
@@ -32,9 +32,7 @@ REPORT_COLUMNS = ["row_count", "distinct_before", "rows_after", "distinct_after"
 
 def pending_files(spark: SparkSession, polls: DataFrame, lake: lk.Lake) -> DataFrame:
     """Distinct landed files whose poll is not yet a committed bronze snapshot."""
-    committed = lk.committed_stamps(spark, lake).distinct()
-    files = distinct_files(polls)
-    return files.join(committed, files["polled_at"] == committed[STAMP], "left_anti")
+    return files_of_new_polls(polls, lk.committed_stamps(spark, lake).distinct())
 
 
 def ingest(spark: SparkSession, polls: DataFrame, lake: lk.Lake) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from airstate.operators import snapshots as snap
@@ -9,6 +10,7 @@ from airstate.operators.quality import source_files
 from airstate.plans import inputs
 from airstate.schema import BRONZE_COLUMNS, STAMP
 from airstate.sources import lake as lk
+from airstate.sources import polls as polls_source
 from airstate.sources.database import append_jdbc, export_snapshot, read_jdbc, read_jdbc_sliced
 from compare import rows_of_spark, same_multiset
 
@@ -57,3 +59,17 @@ def test_jdbc_round_trip_and_rerun(spark, small_dir):
     assert sliced.rdd.getNumPartitions() == 5
     assert same_multiset(rows_of_spark(sliced), rows_of_spark(read_jdbc(spark, url, "COPY")))
     assert sliced.count() == with_null.count()
+
+
+@pytest.mark.parametrize("told", [100_000, 0])
+def test_copies_of_files_are_dropped_without_moving_states(spark, odd_dir, monkeypatch, told):
+    monkeypatch.setattr(polls_source, "MOST_TOLD", told)
+    landed = inputs.polls(spark, odd_dir)
+    files = polls_source.distinct_files(landed)
+    ids = [r[0] for r in files.select("poll_id").collect()]
+    assert len(ids) == len(set(ids)) == landed.select("poll_id").distinct().count() < landed.count()
+    assert same_multiset(rows_of_spark(files), rows_of_spark(landed.dropDuplicates(["poll_id"])))
+    assert files.columns == landed.columns
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert bool(moved) == (told == 0)
