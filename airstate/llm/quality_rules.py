@@ -18,18 +18,15 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 # With so many documents, a group's own quantiles count as much as its language's.
 EVEN_DOCUMENTS = 200
-# What is measured per document, and the least distance from the median that
-# counts as unusual: where nearly all documents are alike, small differences
-# mean nothing.  Tables among prose have up to one symbol per word.
-RATES = {
-    "symbol_rate": 1.0,
-    "duplicate_line_rate": 0.3,
-    "repeat_rate": 0.35,
-    "word_length": 2.0,
-}
+RATES = ["symbol_rate", "duplicate_line_rate", "repeat_rate", "word_length"]
+# Most documents have none of these, so those that have some are compared with
+# each other.
+OFTEN_ZERO = {"symbol_rate", "duplicate_line_rate", "repeat_rate"}
 # A measure is unusual beyond this many times the distance from the median to
 # the lower or upper quartile, which junk moves little until it makes up a
-# quarter of a group.
+# quarter of a group.  It is not unusual within the distance from the median to the
+# quartile of all documents: where a group's are all alike, small differences mean
+# nothing.
 SPREAD = 10.0
 
 
@@ -117,25 +114,42 @@ def text_measures(text: Column) -> Column:
 
 
 def _sketch(rate: str) -> Column:
-    return F.call_function("kll_sketch_agg_double", F.col(rate))
+    measured = F.when(F.col(rate) > 0, F.col(rate)) if rate in OFTEN_ZERO else F.col(rate)
+    return F.call_function("kll_sketch_agg_double", measured)
 
 
-def _fence(sketch: Column, least: float) -> Column:
-    """How far a rate may lie below and above its median."""
+def _merged(sketch: str) -> Column:
+    return F.call_function("kll_merge_agg_double", F.col(sketch))
+
+
+def _quartiles(sketch: Column) -> Column:
+    """The three quartiles of what a sketch has seen; null if that is nothing."""
     points = F.array(*map(F.lit, (0.25, 0.5, 0.75)))
-    quantiles = F.call_function("kll_sketch_get_quantile_double", sketch, points)
+    seen = F.call_function("kll_sketch_get_n_double", sketch) > 0
+    return F.when(seen, F.call_function("kll_sketch_get_quantile_double", sketch, points))
+
+
+def _fence(sketch: Column, least: list[float]) -> Column:
+    """How far a rate may lie below and above its median.  ``least`` has the
+    quartiles of all documents."""
 
     def around_median(q: Column) -> Column:
-        below = F.greatest(SPREAD * (q[1] - q[0]), F.lit(least))
-        above = F.greatest(SPREAD * (q[2] - q[1]), F.lit(least))
+        below = F.greatest(SPREAD * (q[1] - q[0]), F.lit(least[1] - least[0]))
+        above = F.greatest(SPREAD * (q[2] - q[1]), F.lit(least[2] - least[1]))
         return F.struct((q[1] - below).alias("lower"), (q[1] + above).alias("upper"))
 
-    return _let(quantiles, around_median)
+    return _let(_quartiles(sketch), around_median)
 
 
 def _blended(both: Column, own: Column) -> Column:
-    """A group's fence and its language's, averaged with weight ``own`` for the group's."""
-    sides = (own * both["own"][k] + (1 - own) * both["all"][k] for k in ("lower", "upper"))
+    """A group's fence and its language's, averaged with weight ``own`` for the group's.
+
+    A group without any such measure has its language's.
+    """
+    sides = (
+        F.coalesce(own * both["own"][k] + (1 - own) * both["all"][k], both["all"][k])
+        for k in ("lower", "upper")
+    )
     return F.struct(*(side.alias(k) for side, k in zip(sides, ("lower", "upper"), strict=True)))
 
 
@@ -143,20 +157,25 @@ def fences(measured: DataFrame) -> DataFrame:
     """``lower`` and ``upper`` bound of every rate for each (lang, source).
 
     Sketches merge, so they are built in the tasks that read the documents and
-    each group's size doesn't matter.
+    each group's size doesn't matter.  Languages and the whole corpus are
+    summed up from the groups' sketches.
     """
     groups = measured.where("not base_failed").groupBy("lang", "source")
     by_source = groups.agg(F.count("*").alias("n"), *(_sketch(c).alias(c) for c in RATES))
-    by_lang = by_source.groupBy("lang").agg(
-        *(F.call_function("kll_merge_agg_double", F.col(c)).alias(f"all_{c}") for c in RATES)
-    )
+    by_source = stored(by_source, "source-sketches")
+    by_lang = by_source.groupBy("lang").agg(*(_merged(c).alias(f"all_{c}") for c in RATES))
+    everywhere = by_source.agg(*(_merged(c).alias(c) for c in RATES))
+    least = everywhere.select(*(_quartiles(F.col(c)).alias(c) for c in RATES)).first()
     joined = by_source.alias("s").join(
         by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang"))
     )
     own = F.col("n") / (F.col("n") + EVEN_DOCUMENTS)
     bounds = []
-    for c, least in RATES.items():
-        both = F.struct(_fence(F.col(c), least).alias("own"), _fence(F.col(f"all_{c}"), least).alias("all"))
+    for c in RATES:
+        among_all = least[c] or [0.0, 0.0, 0.0]
+        both = F.struct(
+            _fence(F.col(c), among_all).alias("own"), _fence(F.col(f"all_{c}"), among_all).alias("all")
+        )
         bounds.append(_let(both, lambda x: _blended(x, own)).alias(f"{c}_fence"))
     return joined.select("s.lang", "s.source", *bounds)
 
@@ -187,13 +206,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "measures",
     )
     bounds = fences(measured).alias("b")
-    outside = [
-        F.when(
-            (F.col(c) < F.col(f"b.{c}_fence.lower")) | (F.col(c) > F.col(f"b.{c}_fence.upper")),
-            F.lit(c),
-        )
-        for c in RATES
-    ]
+    outside = []
+    for c in RATES:
+        below, above = (F.col(c) < F.col(f"b.{c}_fence.lower"), F.col(c) > F.col(f"b.{c}_fence.upper"))
+        outside.append(F.when(above if c in OFTEN_ZERO else below | above, F.lit(c)))
     same_group = F.col("m.lang").eqNullSafe(F.col("b.lang")) & F.col("m.source").eqNullSafe(
         F.col("b.source")
     )

@@ -71,6 +71,10 @@ def test_quality_counts_equal_plain_python(docs):
         repeated = {j for i in range(len(w) - 2) if often[tuple(w[i : i + 3])] > 1 for j in (i, i + 1, i + 2)}
         got = found[r["doc_id"]]
         assert (got["n_words"], got["word_chars"], got["n_repeat_words"]) == (len(w), sum(map(len, w)), len(repeated))
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        assert got["n_dup_lines"] == len(lines) - len(set(lines))
+        assert got["n_symbols"] == sum(c in "#*$%&|<>" for c in text)
+        assert got["base_failed"] == (len(w) < 50 or 100 * len(repeated) > 50 * len(w))
         assert not (got["base_failed"] and got["kept"])
 
 
@@ -192,6 +196,22 @@ def test_junk_does_not_widen_its_own_fence(spark):
     assert {r["doc_id"] for r in found} == set(range(1, 480, 16))
 
 
+def test_a_text_is_judged_by_what_is_usual_in_its_source(spark):
+    """Invented words; source a is full of symbols, source b has hardly any."""
+    rng = random.Random(5)
+
+    def text(symbols):
+        marked = set(rng.sample(range(80), symbols))
+        return " ".join(f"w{rng.randrange(9000)}" + "$" * (i in marked) for i in range(80))
+
+    rows = [(i, text(rng.randint(20, 40) if i % 2 else rng.randint(0, 3)), "en", "ba"[i % 2]) for i in range(2000)]
+    same = text(40)
+    rows += [(5000, same, "en", "a"), (5001, same, "en", "b")]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    rejected = judged.where("not kept").select("doc_id", "unusual").collect()
+    assert [tuple(r) for r in rejected] == [(5001, ["symbol_rate"])]
+
+
 def test_fences_change_smoothly_with_group_size(spark):
     sizes = {"a": 199, "b": 200, "c": 2000}
     rows = [
