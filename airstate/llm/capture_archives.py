@@ -18,24 +18,30 @@ from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.llm.storage import stored
-from airstate.llm.token_records import file_system
+from airstate.llm.token_records import arrow_address, file_system
 
 # Captures of one range of the index, which one task merges.
 RANGE_CAPTURES = 50_000
+# Bytes of archives that one task reads back.
+READ_BYTES = 64 * 1024 * 1024
+# The last second that a record's date can name.
+LAST_SECOND = 253_402_300_799
 _CAPTURE = "url_key string, captured long, page_id long, file string, position long, size long"
 _NAMES = [c.split()[0] for c in _CAPTURE.split(", ")]
 _HEADER = re.compile(rb"([^:\r\n]+): ?([^\r\n]*)\r\n")
 
 
-def url_key(url: str | None) -> str:
+def url_key(url: Column) -> Column:
     """A URL with its host's labels in reverse, so that a domain's pages sort together."""
-    rest = (url or "").partition("://")[2] or url or ""
-    host = re.match(r"[^/?#]*", rest).group()
-    return ",".join(reversed(host.lower().split("."))) + ")" + rest[len(host) :].partition("#")[0]
+    after = F.regexp_extract(url, "(?s)://(.*)", 1)
+    rest = F.when(after != "", after).otherwise(F.coalesce(url, F.lit("")))
+    host = F.regexp_extract(rest, "^[^/?#]*", 0)
+    path = F.regexp_extract(F.substr(rest, F.length(host) + 1), "(?s)^[^#]*", 0)
+    return F.concat(F.array_join(F.reverse(F.split(F.lower(host), r"\.")), ","), F.lit(")"), path)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -133,23 +139,25 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ``captured``, in seconds since 1970) and return the merged index.
 
     The index names each record's file, position and size, and ``place`` rises
-    in the order of URL key, time and page.  Null URLs and pages are empty, a
-    null time is 0; rows without an id are left out, as records are named by
-    it.  Repeated rows are each written.
+    in the order of URL key, time and page.  Null URLs and pages are empty; a
+    time that is null or that no four-digit year holds is 0; rows without an id
+    are left out, as records are named by it.  Repeated rows are each written.
     """
+    address = arrow_address(pages.sparkSession, folder)
+    time = F.col("captured").cast("long")
+    time = F.when(time.between(0, LAST_SECOND), time).otherwise(0)
     pages = pages.where("page_id is not null").select(
-        "page_id", "url", "html", F.coalesce("captured", F.lit(0)).cast("long").alias("captured")
+        "page_id", "url", "html", time.alias("captured"), url_key(F.col("url")).alias("k")
     )
-    key = F.udf(url_key, "string")
     count = pages.count()
-    ranges = pages.select(key("url").alias("k"), "captured", "page_id").repartitionByRange(
+    ranges = pages.select("k", "captured", "page_id").repartitionByRange(
         max(1, -(-count // RANGE_CAPTURES)), "k", "captured", "page_id"
     )
     bounds = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct("k", "captured", "page_id")))
     starts = sorted(tuple(r[1]) for r in bounds.collect())[1:]
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
+        system, root = file_system(address)
         name, out, position, run = f"{uuid.uuid4().hex}.warc.gz", None, 0, []
 
         def sorted_run() -> pa.RecordBatch:
@@ -165,15 +173,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             )
 
         for batch in batches:
-            for page_id, url, html, captured, original in zip(*batch.columns, strict=True):
+            for page_id, url, html, captured, key, original in zip(*batch.columns, strict=True):
                 if out is None:
                     system.create_dir(root)
                     out = system.open_output_stream(f"{root}/{name}", compression=None)
-                page, address, time = page_id.as_py(), url.as_py() or "", captured.as_py()
+                page, time = page_id.as_py(), captured.as_py()
                 payload = (html.as_py() or "").encode()
-                record = warc_record(page, address, time, payload, original.as_py())
+                record = warc_record(page, url.as_py() or "", time, payload, original.as_py())
                 out.write(record)
-                run.append((url_key(address), time, page, name, position, len(record)))
+                run.append((key.as_py(), time, page, name, position, len(record)))
                 position += len(record)
                 if len(run) >= RANGE_CAPTURES:
                     yield sorted_run()
@@ -195,7 +203,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 )
 
     marked = pages.join(_revisits(pages), "page_id", "left")
-    marked = marked.select("page_id", "url", "html", "captured", "original")
+    marked = marked.select("page_id", "url", "html", "captured", "k", "original")
     runs = stored(marked.mapInArrow(write, f"range long, run array<struct<{_CAPTURE}>>"), "runs")
     merged = runs.groupBy("range").agg(F.collect_list("run").alias("runs"))
     return merged.mapInArrow(merge, f"{_CAPTURE}, place long")
@@ -205,9 +213,11 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` names, read in the order in which they lie:
     ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``,
     ``refers_to``, ``url_key`` and ``place``."""
+    address = arrow_address(index.sparkSession, folder)
+    tasks = 1 + (index.agg(F.sum("size")).first()[0] or 0) // READ_BYTES
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
+        system, root = file_system(address)
         name, source = None, None
         for batch in batches:
             rows = []
@@ -240,7 +250,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 [*found.columns, *batch.columns[3:]], [*kinds.names, "url_key", "place"]
             )
 
-    ordered = index.repartitionByRange("file", "position").sortWithinPartitions("file", "position")
+    ordered = index.repartitionByRange(tasks, "file", "position").sortWithinPartitions("file", "position")
     return ordered.select("file", "position", "size", "url_key", "place").mapInArrow(
         read,
         "page_id long, payload_bytes long, payload_digest string, record_type string, "

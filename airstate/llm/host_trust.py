@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from airstate.llm.storage import stored
 
 DAMPING = 0.85
-ROUNDS = 8
+# Ranks are settled once this share of them or less came in with the last job.
+SETTLED = 1e-3
 # Rounds planned as one job before their result is written.
-ROUNDS_A_JOB = 4
+ROUNDS_A_JOB = 6
 _KINDS = ("trust", "distrust")
 
 _ASCII_UPPER, _ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,7 +50,7 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
         )
         for h, p, verdict in sorted(rules, key=lambda r: (-len(r[0] + r[1]), r))
     ]
-    return F.coalesce(*fitting) if fitting else F.lit(None)
+    return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank of ``trust`` along links and ``distrust`` against them.
 
     ``seeds`` has ``host`` and the two starting values.  Both spread in one
-    join per round.  Hosts that only appear in links begin with nothing.
+    join per round, until hardly anything is left to spread.  Hosts that only appear in links begin with nothing.
     """
 
     def spread(from_: str, to: str, kind: str) -> DataFrame:
@@ -93,16 +94,20 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     paths = spread("source", "target", "trust").union(spread("target", "source", "distrust"))
     paths = stored(paths, "host-paths")
     start = seeds.select("host", *((F.col(k) * (1 - DAMPING)).alias(k) for k in _KINDS))
-    now = start
-    for done in range(1, ROUNDS + 1):
-        moved = now.join(paths, "host").select(
-            F.col("target").alias("host"),
-            *((F.col(k) * F.col(f"pass_{k}") * DAMPING).alias(k) for k in _KINDS),
-        )
-        now = start.union(moved).groupBy("host").agg(*(F.sum(k).alias(k) for k in _KINDS))
-        if done % ROUNDS_A_JOB == 0:
-            now = stored(now, "host-ranks")
-    return now
+    now, before = start, 0.0
+    while True:
+        for _ in range(ROUNDS_A_JOB):
+            moved = now.join(paths, "host").select(
+                F.col("target").alias("host"),
+                *((F.col(k) * F.col(f"pass_{k}") * DAMPING).alias(k) for k in _KINDS),
+            )
+            now = start.union(moved).groupBy("host").agg(*(F.sum(k).alias(k) for k in _KINDS))
+        now = stored(now, "host-ranks")
+        # Every rank only rises, so the sum tells how much all of them changed.
+        total = now.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
+        if total - before <= SETTLED * total:
+            return now
+        before = total
 
 
 def _share(verdict: str) -> Column:

@@ -115,10 +115,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to archives and read their records back by the merged index.
 
-    The table has no capture times; ids stand in for them, in seconds.
+    The table has no capture times, so all pages get the same one.
     """
     folder = scratch_folder(spark, "archives")
-    pages = table(spark, data_dir, "pages").withColumn("captured", F.col("page_id"))
+    pages = table(spark, data_dir, "pages").withColumn("captured", F.lit(0))
     index = stored(capture_archives.write_archives(pages, folder), "capture-index")
     return capture_archives.read_archives(index, folder)
 

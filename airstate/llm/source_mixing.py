@@ -8,12 +8,15 @@ its share or behind it.
 
 With weights in multiples of 1 / ``PERIOD`` the schedule repeats after
 ``PERIOD`` slots.  Only one period is worked out; a block's slot follows from
-its number, so documents are placed in parallel.
+its number, so documents are placed in parallel.  Sources whose weight is too small
+for one slot in every period owe a block only now and then; it goes beside the
+block of the slot that lies in the middle between its release and its deadline.
 """
 
 from __future__ import annotations
 
 import heapq
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,13 +90,19 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     passes.  Within a source, documents come in an order that looks random
     but is always the same.
 
+    Without documents or weights the mix is empty.
     Sources without a weight are left out.  A null source is one of its own.
     Null and empty texts take part with size 0.  Repeated rows stay repeated.
     """
-    slots = whole_shares(weights)
-    if not slots:
-        raise ValueError("no weights")
+    if any(w <= 0 for w in weights.values()):
+        raise ValueError("weights must be positive")
     spark = docs.sparkSession
+    total = sum(weights.values())
+    often = {s: w for s, w in weights.items() if w * PERIOD >= total}
+    slots = whole_shares(often)
+    # Blocks per slot of each source, in proportion to the weights.
+    filled = sum(often.values()) or total
+    rates = {s: slots[s] / PERIOD if s in slots else w / filled for s, w in weights.items()}
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", size.alias("bytes"), F.xxhash64("doc_id").alias("at"))
     counts = sized.groupBy("source").agg(F.count("*").alias("documents"))
@@ -102,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     same = F.col("s.source").eqNullSafe(F.col("c.source"))
     grouped = (
         sized.alias("s")
-        .join(F.broadcast(_known(counts, slots)).select("source", width).alias("c"), same)
+        .join(F.broadcast(_known(counts, rates)).select("source", width).alias("c"), same)
         .select("s.*", F.floor((F.col("at") + F.lit(2.0**63)) / F.col("width")).alias("part"))
     )
     grouped = stored(grouped, "sized-documents")
@@ -132,10 +141,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
         F.greatest(F.lit(1), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
     )
     known = {r["source"]: r["blocks"] for r in lengths.toLocalIterator()}
-    end = max((-(-n * PERIOD // slots[s]) for s, n in known.items()), default=0)
-    passes = [(s, slots[s], n, -(-end * slots[s] // (n * PERIOD))) for s, n in known.items()]
-    plan = spark.createDataFrame(passes, "source string, slots long, blocks long, passes long")
-    timetable: dict[str | None, list[int]] = {s: [] for s in slots}
+    end = max((ceil(n / rates[s]) for s, n in known.items()), default=0)
+    passes = [(s, slots.get(s), rates[s], n, max(1, ceil(end * rates[s] / n))) for s, n in known.items()]
+    plan = spark.createDataFrame(passes, "source string, slots long, rate double, blocks long, passes long")
+    timetable: dict[str | None, list[int]] = {s: [] for s in rates}
     for slot, (source, _) in enumerate(one_period(slots)):
         timetable[source].append(slot)
     table = spark.createDataFrame(list(timetable.items()), "source string, times array<long>")
@@ -144,19 +153,21 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     same = F.col("d.source").eqNullSafe(F.col("p.source"))
     epochs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes") - 1)).alias("epoch")
     mixed = placed.alias("d").join(F.broadcast(plan).alias("p"), same)
-    mixed = mixed.select("d.*", "slots", "blocks", "times", epochs)
+    mixed = mixed.select("d.*", "slots", "rate", "blocks", "times", epochs)
     block = F.least(F.col("block"), F.col("blocks") - 1) + F.col("epoch") * F.col("blocks")
     mixed = mixed.withColumn("block", block)
     turn, rest = F.floor(F.col("block") / F.col("slots")), F.col("block") % F.col("slots")
-    slot = turn * PERIOD + F.element_at("times", (rest + 1).cast("int"))
+    slot = F.when(
+        F.col("slots").isNull(), F.floor((F.col("block") + 0.5) / F.col("rate"))
+    ).otherwise(turn * PERIOD + F.get("times", rest.cast("int")))
     mixed = mixed.select(
         "doc_id", "source", "epoch", "block", slot.alias("slot"), F.col("offset").alias("place")
     )
     return mixed.where((F.col("epoch") == 0) | (F.col("slot") < end))
 
 
-def _known(counts: DataFrame, slots: dict[str | None, int]) -> DataFrame:
-    """Counts of those sources that have a weight; ``slots`` bounds their number."""
-    names = [s for s in slots if s is not None]
+def _known(counts: DataFrame, rates: dict[str | None, float]) -> DataFrame:
+    """Counts of those sources that have a weight; ``rates`` bounds their number."""
+    names = [s for s in rates if s is not None]
     wanted = F.col("source").isin(names)
-    return counts.where(wanted | F.col("source").isNull() if None in slots else wanted)
+    return counts.where(wanted | F.col("source").isNull() if None in rates else wanted)

@@ -16,11 +16,12 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote, urlencode
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -65,9 +66,32 @@ def unpacked_ids(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's address and the path on it."""
-    return fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    """A folder's address as Arrow knows it, for tasks that write files themselves.
+
+    Hadoop's ``s3a`` is Arrow's ``s3``; the session's endpoint and keys go with it.
+    """
+    scheme, _, rest = folder.partition("://")
+    if not rest:
+        return f"file://{folder}" if ":" not in folder else folder
+    if scheme not in ("s3a", "s3n"):
+        return folder
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def setting(name: str) -> str:
+        return hadoop.get(f"fs.s3a.{name}") or ""
+
+    key, secret = (quote(setting(name), safe="") for name in ("access.key", "secret.key"))
+    protocol, _, host = setting("endpoint").rpartition("://")
+    plain = protocol == "http" or setting("connection.ssl.enabled") == "false"
+    options = {"endpoint_override": host, "scheme": "http" if plain else "https", "region": setting("endpoint.region")}
+    options = urlencode({k: v for k, v in options.items() if v})
+    return f"s3://{f'{key}:{secret}@' if key else ''}{rest}?{options}"
+
+
+def file_system(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address from ``arrow_address`` and the path on it."""
+    return fs.FileSystem.from_uri(address)
 
 
 def write_token_records(
@@ -83,10 +107,11 @@ def write_token_records(
 
     Store the returned index before use: evaluating it is what writes files.
     """
+    address = arrow_address(docs.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
-        system, root = file_system(folder)
+        system, root = file_system(address)
         out, position, start = None, 0, 0
         for batch in batches:
             if out is None and batch.num_rows:
@@ -141,9 +166,10 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     read through one open file.
     """
     schema = StructType([*index.schema, StructField("ids", BinaryType())])
+    address = arrow_address(index.sparkSession, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
+        system, root = file_system(address)
         name, source = None, None
         for batch in batches:
             for first in range(0, batch.num_rows, 500):

@@ -5,8 +5,9 @@ import random
 from base64 import b32encode
 
 import numpy as np
+import pytest
 
-from airstate.llm import capture_archives, host_trust, vector_neighbours
+from airstate.llm import capture_archives, host_trust, token_records, vector_neighbours
 from airstate.llm.storage import stored
 
 
@@ -72,3 +73,44 @@ def test_large_group_does_not_hide_missing_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_neighbours, "MOST_MEETINGS", 2)
     found = {r["vec_id"]: r["n_links"] for r in vector_neighbours.link_vectors(table).collect()}
     assert found == {i: 199 if i < 200 else 1 for i in range(240)}
+
+
+def test_archives_take_any_id_time_and_address(spark, scratch):
+    big = 2**62
+    rows = [(big, "HTTP://A.B/x#y", "p", big), (big + 1, "http://a.b?q", "p", -5), (3, "://", None, 9), (None, "u", "v", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, captured long")
+    index = stored(capture_archives.write_archives(pages, scratch), "index")
+    found = capture_archives.read_archives(index, scratch).orderBy("place").collect()
+    assert [(r["page_id"], r["url_key"]) for r in found] == [(3, ":)//"), (big, "b,a)/x"), (big + 1, "b,a)?q")]
+
+
+def test_archives_and_pages_of_empty_tables(spark, scratch):
+    none = spark.createDataFrame([], "page_id long, url string, html string, captured long")
+    index = stored(capture_archives.write_archives(none, scratch), "index")
+    assert capture_archives.read_archives(index, scratch).count() == 0
+    assert host_trust.judge_pages(none, []).count() == 0
+
+
+def test_object_store_addresses(spark):
+    # Invented credentials.
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    settings = {"access.key": "me", "secret.key": "a/b+c", "endpoint": "http://store:9000", "endpoint.region": "here"}
+    for name, value in settings.items():
+        hadoop.set(f"fs.s3a.{name}", value)
+    address = token_records.arrow_address(spark, "s3a://lake/x/y")
+    for name in settings:
+        hadoop.unset(f"fs.s3a.{name}")
+    assert address == "s3://me:a%2Fb%2Bc@lake/x/y?endpoint_override=store%3A9000&scheme=http&region=here"
+    system, path = token_records.file_system(address)
+    assert (system.type_name, path) == ("s3", "lake/x/y")
+    assert token_records.arrow_address(spark, "/x/y") == "file:///x/y"
+
+
+def test_distrust_reaches_back_along_a_chain(spark):
+    """Twenty invented hosts, each linking to the next; only the last one is blocked."""
+    rows = [(i, f"http://h{i}.net/", f"<a href='http://h{i + 1}.net/'>") for i in range(20)] + [(20, "http://h20.net/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r for r in host_trust.judge_pages(pages, [("h20.net", "/", "block")]).collect()}
+    for i in range(21):
+        assert found[i]["distrust"] == pytest.approx(0.15 * 0.85 ** (20 - i))
+        assert found[i]["verdict"] == "block"

@@ -232,3 +232,24 @@ def test_empty_tables(docs):
     assert token_counts.count_tokens(none, path).count() == 0
     assert window_packing.pack_documents(none, path, 1).count() == 0
     assert language_mixture.predict(none, language_mixture.fit(none)).count() == 0
+
+
+def test_tiny_sources_are_not_repeated_beyond_their_weight(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "BLOCK_BYTES", 10)
+    rows = [(i, "x" * 10, "big") for i in range(30_000)] + [(-1, "y" * 10, "tiny"), (-2, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"big": 30_000.0, "tiny": 1.2, None: 0.1}
+    found = source_mixing.mix_sources(table, weights).groupBy("source").count().collect()
+    counts = dict(map(tuple, found))
+    # The null source's one block sets the length: 300,000 slots.
+    assert counts[None] == 1 and abs(counts["tiny"] - 12) <= 1 and abs(counts["big"] - 300_000) <= 30
+    assert source_mixing.mix_sources(table, {}).count() == 0
+    assert source_mixing.mix_sources(table.where("false"), weights).count() == 0
+
+
+def test_more_sources_than_a_period_has_slots(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "PERIOD", 50)
+    rows = [(i, "x", f"s{i}") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = source_mixing.mix_sources(table, {s: 1.0 for _, _, s in rows}).collect()
+    assert len(found) == len({r["doc_id"] for r in found}) == 200
