@@ -19,7 +19,7 @@ from airstate.llm.storage import stored
 from airstate.llm.tokens import encoder
 
 # The most frequent words, whose counts every task holds; others are joined.
-FREQUENT_WORDS = 100_000
+FREQUENT_WORDS = 300_000
 
 _BOUNDARY = regex.compile(r"(?<!\s) (?!\s)")
 
