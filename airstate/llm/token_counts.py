@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airstate.llm.storage import stored
 from airstate.llm.tokens import encoder
 
-# The most frequent words, whose counts every task holds; others are joined.
+# Most words whose token counts every task holds; all rarer ones are joined.
 FREQUENT_WORDS = 300_000
 
 _BOUNDARY = regex.compile(r"(?<!\s) (?!\s)")
@@ -59,6 +59,23 @@ def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     )
 
 
+def _frequent(words: DataFrame) -> DataFrame:
+    """The most frequent of ``words``, at most ``FREQUENT_WORDS``.
+
+    How many words there are of about each frequency tells where to draw the
+    line, so that no task has to sort them.
+    """
+    level = F.floor(16 * F.log2("n"))
+    sizes = sorted(words.groupBy(level).count().collect(), reverse=True)
+    held, least = 0, None
+    for found, size in sizes:
+        held += size
+        if held > FREQUENT_WORDS:
+            break
+        least = found
+    return words.where(level >= F.lit(least))
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each row's whole text.
 
@@ -83,8 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     words = texts.mapInArrow(_distinct_words, "word string, n long")
     words = words.groupBy("word").agg(F.sum("n").alias("n"))
     words = stored(words.mapInArrow(encode_words, "word string, n long, tokens long"), "words")
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    known = {r.word: r.tokens for r in top.select("word", "tokens").toLocalIterator()}
+    known = dict(_frequent(words).select("word", "tokens").toLocalIterator())
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

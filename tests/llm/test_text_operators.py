@@ -78,7 +78,9 @@ def test_quality_counts_equal_plain_python(docs):
         assert not (got["base_failed"] and got["kept"])
 
 
-def test_encoder_and_token_counts_equal_the_library(docs):
+@pytest.mark.parametrize("held", [300_000, 50, 0])
+def test_encoder_and_token_counts_equal_the_library(docs, monkeypatch, held):
+    monkeypatch.setattr(token_counts, "FREQUENT_WORDS", held)
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = TextEncoder(tokenizer_file(name))
