@@ -123,3 +123,14 @@ def inside_ring(
     )
     inside = F.when(in_box, ~on_edge & (crossings % 2 == 1))
     return F.coalesce(inside, F.lit(False))
+
+
+EARTH_KM = 6371.0
+
+
+def great_circle_km(a: Column, b: Column) -> Column:
+    """Distance between two positions, structs of longitude and latitude in degrees, on a sphere."""
+    lon_a, lat_a, lon_b, lat_b = (p[c].cast("double") for p in (a, b) for c in ("longitude", "latitude"))
+    across = F.sin((F.radians(lat_b) - F.radians(lat_a)) / 2)
+    along = F.sin(F.radians(lon_b - lon_a) / 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(across * across + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along * along))

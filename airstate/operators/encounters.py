@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstate.functions.geo import EARTH_KM, great_circle_km
 from airstate.schema import STAMP
 
-EARTH_KM = 6371.0
 MAX_KM = 9.26
 MAX_METRES = 300.0
 # A cell's side in limits: wider cells need fewer copies but more comparisons.
@@ -42,14 +42,6 @@ def _placed(typed: DataFrame) -> DataFrame:
     )
 
 
-def great_circle_km(a: str, b: str) -> Column:
-    """Distance between the positions (longitude, latitude) of two aliased frames."""
-    lat_a, lat_b = F.radians(f"{a}.latitude"), F.radians(f"{b}.latitude")
-    across = F.sin((lat_b - lat_a) / 2)
-    along = F.sin(F.radians(F.col(f"{b}.longitude") - F.col(f"{a}.longitude")) / 2)
-    return 2 * EARTH_KM * F.asin(F.sqrt(across * across + F.cos(lat_a) * F.cos(lat_b) * along * along))
-
-
 def close_encounters(typed: DataFrame, max_km: float = MAX_KM, max_m: float = MAX_METRES) -> DataFrame:
     """Per snapshot, the pairs of addresses with airborne reports closer than both limits.
 
@@ -85,7 +77,7 @@ def close_encounters(typed: DataFrame, max_km: float = MAX_KM, max_m: float = MA
         F.col(f"a.{STAMP}").alias(STAMP),
         F.col("a.icao24").alias("icao24_a"),
         F.col("b.icao24").alias("icao24_b"),
-        great_circle_km("a", "b").alias("distance_km"),
+        great_circle_km(*(F.struct(f"{side}.longitude", f"{side}.latitude") for side in "ab")).alias("distance_km"),
         gap.alias("altitude_gap_m"),
     )
     close = pairs.where(F.col("distance_km") < max_km).groupBy(STAMP, "icao24_a", "icao24_b")

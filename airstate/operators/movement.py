@@ -13,11 +13,13 @@ and once for the pair it starts, then grouped per (pair, address).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstate.functions.geo import great_circle_km
 from airstate.operators.gold import inside_regions
 from airstate.schema import STAMP
+from airstate.sources.lake import snapshot_date
 
 
 def stamp_sequence(df: DataFrame) -> DataFrame:
@@ -158,24 +160,36 @@ def region_crossings(typed: DataFrame, points: DataFrame) -> DataFrame:
     return once.where("n = 1").join(present, ["icao24", "other"], "left_semi").select(*keys, "direction")
 
 
-def flight_log(silver: DataFrame, gap_minutes: int = 60, flag: str = "isPoland") -> DataFrame:
-    """Flights of every address and callsign: when, how high and whether over the region.
+def flight_sightings(silver: DataFrame, gap_minutes: int = 60, flag: str = "isPoland") -> DataFrame:
+    """One row per snapshot of every flight, which ``flight`` numbers by address and callsign.
 
     A flight ends where its airborne reports pause for more than
     ``gap_minutes``.  Reports are first reduced to one row per snapshot, so a
-    default address that many transmitters share stays small.
+    default address that many transmitters share stays small.  ``position`` is the
+    least valid one of the snapshot.
     """
     callsign = F.nullif(F.trim("callsign"), F.lit(""))
     height = F.when(~F.isnan("baro_altitude"), F.col("baro_altitude"))
+    position = F.when(on_globe(), F.struct("longitude", "latitude"))
     seen = (
         silver.where("on_ground = false and icao24 is not null")
         .groupBy("icao24", callsign.alias("callsign"), STAMP)
-        .agg(F.max(height).alias("height"), F.max(flag).alias("over"))
+        .agg(F.max(height).alias("height"), F.max(flag).alias("over"), F.min(position).alias("position"))
     )
     in_order = Window.partitionBy("icao24", "callsign").orderBy(STAMP)
     pause = F.unix_micros(STAMP) - F.unix_micros(F.lag(STAMP).over(in_order))
     starts = F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0))
-    flights = seen.withColumn("starts", starts).withColumn("flight", F.sum("starts").over(in_order))
+    return seen.withColumn("starts", starts).withColumn("flight", F.sum("starts").over(in_order)).drop("starts")
+
+
+def on_globe() -> Column:
+    """Whether a row's longitude and latitude are numbers within their ranges."""
+    return F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
+
+
+def flight_log(silver: DataFrame, gap_minutes: int = 60, flag: str = "isPoland") -> DataFrame:
+    """Flights of every address and callsign: when, how high and whether over the region."""
+    flights = flight_sightings(silver, gap_minutes, flag)
     return flights.groupBy("icao24", "callsign", "flight").agg(
         F.min(STAMP).alias("first_seen"),
         F.max(STAMP).alias("last_seen"),
@@ -183,3 +197,55 @@ def flight_log(silver: DataFrame, gap_minutes: int = 60, flag: str = "isPoland")
         F.max("height").alias("max_baro_altitude"),
         F.max("over").alias("over_region"),
     ).drop("flight")
+
+
+def airline_activity(silver: DataFrame, gap_minutes: int = 60, flag: str = "isPoland") -> DataFrame:
+    """Per day and airline: aircraft, flights, those over the region, and kilometres flown.
+
+    A flight counts on the UTC day of its first snapshot.  Airlines are told by their
+    three-letter code before the flight's number; flights without one share a null
+    row.  Distances are great circles between the snapshots that have a position.
+    """
+    flights = flight_sightings(silver, gap_minutes, flag)
+    track = Window.partitionBy("icao24", "callsign", "flight").orderBy(STAMP)
+    earlier = F.last("position", ignorenulls=True).over(track.rowsBetween(Window.unboundedPreceding, -1))
+    legs = flights.withColumn("earlier", earlier)
+    km = great_circle_km(F.col("earlier"), F.col("position"))
+    summed = legs.groupBy("icao24", "callsign", "flight").agg(
+        F.min(STAMP).alias("first_seen"), F.max("over").alias("over"), F.coalesce(F.sum(km), F.lit(0.0)).alias("km")
+    )
+    airline = F.when(F.col("callsign").rlike("^[A-Z]{3}[0-9]"), F.substring("callsign", 1, 3))
+    return summed.groupBy(snapshot_date("first_seen").alias("day"), airline.alias("airline")).agg(
+        F.count_distinct("icao24").alias("aircraft"),
+        F.count("*").alias("flights"),
+        F.count_if("over").alias("region_flights"),
+        F.sum("km").alias("distance_km"),
+    )
+
+
+def position_losses(typed: DataFrame, max_age_minutes: int = 60) -> DataFrame:
+    """Per hour and one-degree cell: airborne aircraft, and those that lost their position there.
+
+    Many aircraft that lose their position in one area hint at disturbed satellite
+    navigation.  A report without a valid position is placed where its aircraft was
+    last seen, at most ``max_age_minutes`` before, and left out if there is no such place.
+    """
+    at = F.struct("longitude", "latitude")
+    airborne = typed.where("on_ground = false and icao24 is not null").select("icao24", STAMP, on_globe().alias("placed"), at.alias("at"))
+    airborne = airborne.withColumn("placed", F.coalesce("placed", F.lit(False)))
+    known = F.when(F.col("placed"), F.col("at"))
+    seen = airborne.groupBy("icao24", STAMP).agg(F.min(known).alias("at"), F.max(~F.col("placed")).alias("lost"))
+    before = Window.partitionBy("icao24").orderBy(STAMP).rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(F.col("at").isNotNull(), F.struct("at", F.unix_micros(STAMP).alias("t"))), ignorenulls=True)
+    lost = seen.withColumn("last", last.over(before)).where("lost")
+    recent = F.unix_micros(STAMP) - F.col("last.t") <= max_age_minutes * 60_000_000
+    lost = lost.where(recent).select("icao24", STAMP, F.col("last.at").alias("at"), F.lit(1).alias("lost"))
+    placed = airborne.where("placed").select("icao24", STAMP, "at", F.lit(0).alias("lost"))
+
+    hour = F.timestamp_micros(F.floor(F.unix_micros(STAMP) / F.lit(3_600_000_000)) * 3_600_000_000)
+    cell = [F.floor(f"at.{c}").cast("int").alias(name) for c, name in (("longitude", "lon_cell"), ("latitude", "lat_cell"))]
+    keys = ["hour", "lon_cell", "lat_cell"]
+    per_aircraft = placed.unionByName(lost).select("icao24", hour.alias("hour"), *cell, "lost")
+    per_aircraft = per_aircraft.groupBy(*keys, "icao24").agg(F.max("lost").alias("lost"))
+    counts = per_aircraft.groupBy(*keys).agg(F.count("*").alias("aircraft"), F.sum("lost").alias("lost_aircraft"))
+    return counts.withColumn("lost_share", F.col("lost_aircraft") / F.col("aircraft"))

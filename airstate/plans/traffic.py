@@ -12,7 +12,9 @@ from airstate.plans.silver import GROWN_BRONZE_SQL, TYPED_STATES_SQL, silver_sql
 from airstate.plans.sqltext import category_sql, typed_select
 from airstate.plans.summaries import regions_inside_sql
 from airstate.schema import DICTIONARY_CATEGORY_LABELS
+from airstate.session import run_folder
 from airstate.sources import boundary
+from airstate.sources import lake as lk
 
 
 def _usable_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,25 @@ def flight_log(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> Dat
     return movement.flight_log(silver, gap_minutes)
 
 
+def _written(spark: SparkSession, gold_table: DataFrame, name: str) -> DataFrame:
+    """A gold table written to a new folder, and read back."""
+    path = f"{run_folder(spark, 'gold')}/{name}"
+    lk.replace_table(gold_table, path)
+    return lk.read_table(spark, path)
+
+
+def airline_activity_report(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Write the gold report of each airline's aircraft, flights and kilometres by day."""
+    silver = to_silver(inputs.grown_bronze(spark, data_dir), inputs.region_ring(spark, data_dir))
+    return _written(spark, movement.airline_activity(silver, gap_minutes), "airline_activity")
+
+
+def position_loss_map(spark: SparkSession, data_dir: str, max_age_minutes: int = 60) -> DataFrame:
+    """Write the gold map of where airborne aircraft lost their position, by hour."""
+    typed = type_states(inputs.grown_bronze(spark, data_dir))
+    return _written(spark, movement.position_losses(typed, max_age_minutes), "position_losses")
+
+
 def category_code_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both label tables of emitter categories side by side, with each code's traffic."""
     return gold.category_meanings(type_states(inputs.bronze(spark, data_dir)))
@@ -81,6 +102,59 @@ SELECT icao24, callsign, min(t) AS first_seen, max(t) AS last_seen, count(*) AS
   max(height) AS max_baro_altitude, bool_or(over_it) AS over_region
 FROM numbered GROUP BY icao24, callsign, flight"""
 
+AIRLINE_ACTIVITY_REPORT_SQL = f"""
+WITH seen AS (
+  SELECT icao24, nullif(trim(callsign, ' '), '') AS callsign, ingestion_timestamp AS t, bool_or(isPoland) AS over_it,
+    min({{'x': CAST(longitude AS DOUBLE), 'y': CAST(latitude AS DOUBLE)}})
+      FILTER (WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90) AS p
+  FROM ({silver_sql(GROWN_BRONZE_SQL)}) WHERE on_ground = false AND icao24 IS NOT NULL GROUP BY 1, 2, 3
+), marked AS (
+  SELECT *, coalesce(epoch_us(t) - epoch_us(lag(t) OVER w) > 3600000000, false) AS starts
+  FROM seen WINDOW w AS (PARTITION BY icao24, callsign ORDER BY t)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY icao24, callsign ORDER BY t) AS flight FROM marked
+), legs AS (
+  SELECT icao24, callsign, flight, p, lag(p) OVER (PARTITION BY icao24, callsign, flight ORDER BY t) AS q
+  FROM numbered WHERE p IS NOT NULL
+), tracks AS (
+  SELECT icao24, callsign, flight, sum(2 * 6371.0 * asin(sqrt(pow(sin((radians(p.y) - radians(q.y)) / 2), 2)
+    + cos(radians(q.y)) * cos(radians(p.y)) * pow(sin(radians(p.x - q.x) / 2), 2)))) AS km
+  FROM legs GROUP BY 1, 2, 3
+), flights AS (
+  SELECT icao24, callsign, flight, CAST(make_timestamp(epoch_us(min(t))) AS DATE) AS day, bool_or(over_it) AS over_it
+  FROM numbered GROUP BY 1, 2, 3
+)
+SELECT day, CASE WHEN regexp_matches(f.callsign, '^[A-Z]{{3}}[0-9]') THEN left(f.callsign, 3) END AS airline,
+  count(DISTINCT f.icao24) AS aircraft, count(*) AS flights, count(*) FILTER (WHERE over_it) AS region_flights,
+  sum(coalesce(km, 0)) AS distance_km
+FROM flights f LEFT JOIN tracks k
+  ON f.icao24 = k.icao24 AND f.callsign IS NOT DISTINCT FROM k.callsign AND f.flight = k.flight
+GROUP BY 1, 2"""
+
+POSITION_LOSS_MAP_SQL = f"""
+WITH r AS (
+  SELECT icao24, ingestion_timestamp AS t, CAST(floor(longitude) AS INTEGER) AS lon_cell,
+    CAST(floor(latitude) AS INTEGER) AS lat_cell, longitude AS x, latitude AS y
+  FROM ({typed_select(f'({GROWN_BRONZE_SQL})')})
+  WHERE on_ground = false AND icao24 IS NOT NULL
+    AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+), lost AS (
+  SELECT DISTINCT icao24, ingestion_timestamp AS t FROM ({typed_select(f'({GROWN_BRONZE_SQL})')})
+  WHERE on_ground = false AND icao24 IS NOT NULL
+    AND NOT coalesce(longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90, false)
+), found AS (
+  SELECT l.icao24, l.t, r.lon_cell, r.lat_cell FROM lost l
+  JOIN r ON r.icao24 = l.icao24 AND r.t < l.t AND epoch_us(l.t) - epoch_us(r.t) <= 3600000000
+  QUALIFY row_number() OVER (PARTITION BY l.icao24, l.t ORDER BY r.t DESC, r.x, r.y) = 1
+), a AS (
+  SELECT icao24, t, lon_cell, lat_cell, false AS lost FROM r
+  UNION ALL SELECT icao24, t, lon_cell, lat_cell, true FROM found
+)
+SELECT make_timestamp(epoch_us(t) // 3600000000 * 3600000000) AS hour, lon_cell, lat_cell,
+  count(DISTINCT icao24) AS aircraft, count(DISTINCT icao24) FILTER (WHERE lost) AS lost_aircraft,
+  count(DISTINCT icao24) FILTER (WHERE lost) / count(DISTINCT icao24) AS lost_share
+FROM a GROUP BY 1, 2, 3"""
+
 _DICTIONARY_SQL = " ".join(f"WHEN {code} THEN '{label}'" for code, label in DICTIONARY_CATEGORY_LABELS.items())
 CATEGORY_CODE_MEANINGS_SQL = f"""
 WITH t AS ({TYPED_STATES_SQL}),

@@ -66,6 +66,8 @@ CASES = [
     ("region_boundary_crossings", traffic.region_boundary_crossings, traffic.REGION_BOUNDARY_CROSSINGS_SQL),
     ("overflight_report", traffic.overflight_report, traffic.OVERFLIGHT_REPORT_SQL),
     ("flight_log", traffic.flight_log, traffic.FLIGHT_LOG_SQL),
+    ("airline_activity_report", traffic.airline_activity_report, traffic.AIRLINE_ACTIVITY_REPORT_SQL),
+    ("position_loss_map", traffic.position_loss_map, traffic.POSITION_LOSS_MAP_SQL),
     ("category_code_meanings", traffic.category_code_meanings, traffic.CATEGORY_CODE_MEANINGS_SQL),
     ("close_encounters", tracking.close_encounters, tracking.CLOSE_ENCOUNTERS_SQL),
     ("aircraft_attribute_history", tracking.aircraft_attribute_history, tracking.AIRCRAFT_ATTRIBUTE_HISTORY_SQL),
