@@ -131,7 +131,7 @@ def region_traffic_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct aircraft per snapshot (HyperLogLog++; exact when small)."""
+    """Estimated distinct aircraft per snapshot (theta sketches; exact when small)."""
     return sketches.approx_distinct_aircraft(inputs.bronze(spark, data_dir))
 
 
