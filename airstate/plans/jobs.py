@@ -7,6 +7,7 @@ bronze input may also be any raw DataFrame, such as an existing flat table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -18,8 +19,9 @@ from airstate.functions.casts import type_states
 from airstate.operators import gold
 from airstate.operators import snapshots as snap
 from airstate.operators.enrich import to_silver
+from airstate.operators.laststate import merge_last_known
 from airstate.operators.quality import enrichment_report
-from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_ID, STAMP
+from airstate.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SNAPSHOT_ID, STAMP, TYPED_SCHEMA
 from airstate.sources import lake as lk
 from airstate.sources.polls import files_of_new_polls, polls_to_bronze
 
@@ -199,6 +201,41 @@ def poll_cycles(spark: SparkSession, polls: DataFrame, ring, lake: lk.Lake) -> N
         run_once(spark, polls.where(F.col("polled_at") == F.timestamp_micros(F.lit(micros))), ring, lake)
 
 
+# ---------------------------------------------------------------- last known state
+
+_VERSIONS = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
+
+
+def _last_known_version(spark: SparkSession, lake: lk.Lake) -> tuple[int, str | None]:
+    """The number and the folder of the table's current version; 0 and None before the first."""
+    versions = lk.read_table(spark, f"{lake.last_known}/versions", schema=_VERSIONS)
+    newest = versions.agg(F.max("version"), F.max_by("folder", F.struct("version", "folder"))).first()
+    return newest[0] or 0, newest[1]
+
+
+def read_last_known(spark: SparkSession, lake: lk.Lake) -> DataFrame:
+    """Each address's most recent typed report, as the last merge left it."""
+    _, folder = _last_known_version(spark, lake)
+    if folder is None:
+        return spark.createDataFrame([], TYPED_SCHEMA)
+    return spark.read.parquet(folder).select(*BRONZE_COLUMNS)
+
+
+def upsert_last_known(spark: SparkSession, reports: DataFrame, lake: lk.Lake) -> None:
+    """Merge a batch of typed reports into the stored table of last known states.
+
+    A newer report replaces its address's stored one; an older or equal one changes
+    nothing, so a batch can be merged again.  The merged table is written beside the
+    stored one and takes its place once it is complete: a stopped run leaves the
+    stored table as it was.  Earlier versions stay until they are cleaned up.
+    """
+    version, _ = _last_known_version(spark, lake)
+    folder = f"{lake.last_known}/{uuid.uuid4().hex}"
+    merge_last_known(read_last_known(spark, lake), reports).write.parquet(folder)
+    row = spark.createDataFrame([(version + 1, folder)], _VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{lake.last_known}/versions")
+
+
 # ---------------------------------------------------------------- cleaning
 
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airstate.functions.casts import type_states
-from airstate.operators.laststate import merge_last_known
+from airstate.operators.snapshots import latest_snapshot
 from airstate.plans import compaction, inputs, jobs
-from airstate.schema import BRONZE_COLUMNS, TYPED_SCHEMA
+from airstate.schema import BRONZE_COLUMNS, STAMP
 from airstate.session import pin_utc, run_folder
 from airstate.sources.catalog import table_path
 from airstate.sources import lake as lk
@@ -108,11 +108,17 @@ def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all pending reports into the last-known-state table, at first empty; returns it."""
-    path = run_folder(spark, "last-known") + "/v000001"
-    pending = type_states(inputs.bronze(spark, data_dir))
-    merge_last_known(spark.createDataFrame([], TYPED_SCHEMA), pending).write.parquet(path)
-    return spark.read.parquet(path).select(*BRONZE_COLUMNS)
+    """Keep the table of last known states up to date with bronze; returns it.
+
+    All snapshots but the newest are merged first and the newest one afterwards, as
+    by a run that follows a poll.
+    """
+    lake, bronze = _lake(spark, "last-known"), inputs.bronze(spark, data_dir)
+    newest = latest_snapshot(bronze)
+    earlier = bronze.join(newest.select(STAMP).distinct(), STAMP, "left_anti")
+    for batch in (earlier, newest):
+        jobs.upsert_last_known(spark, type_states(batch.select(*BRONZE_COLUMNS)), lake)
+    return jobs.read_last_known(spark, lake)
 
 
 def preview_current(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -141,7 +147,6 @@ def database_url(spark: SparkSession) -> str:
 
 def export_bronze_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the newest bronze snapshot into the database table; returns the rows it holds for it."""
-    from airstate.operators.snapshots import latest_snapshot
     from airstate.sources.database import export_snapshot
 
     snapshot = latest_snapshot(inputs.bronze(spark, data_dir))

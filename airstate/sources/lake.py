@@ -79,6 +79,10 @@ class Lake:
     def history(self) -> str:
         return f"{self.root}/silver_history"
 
+    @property
+    def last_known(self) -> str:
+        return f"{self.root}/last_known"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold"

@@ -3,7 +3,9 @@
 import json
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstate.functions.casts import type_states
 from airstate.operators.laststate import merge_last_known, newest_per_address
@@ -185,3 +187,22 @@ def test_scheduled_run_twice_changes_nothing(spark, scratch, small_dir):
     after = [rows_of_spark(t) for t in (lk.read_bronze(spark, lake), jobs.read_current(spark, lake), jobs.read_history(spark, lake))]
     for a, b in zip(before, after):
         assert same_multiset(a, b)
+
+
+def test_last_known_states_survive_a_stopped_merge(spark, odd_dir, scratch, monkeypatch):
+    typed = type_states(inputs.bronze(spark, odd_dir)).cache()
+    lake = lk.Lake(scratch)
+    assert jobs.read_last_known(spark, lake).count() == 0
+    early, late = typed.where("minute(ingestion_timestamp) < 20"), typed.where("minute(ingestion_timestamp) >= 20")
+    jobs.upsert_last_known(spark, late, lake)
+    before = rows_of_spark(jobs.read_last_known(spark, lake))
+    assert same_multiset(before, rows_of_spark(newest_per_address(late)))
+    with monkeypatch.context() as patch:
+        # The merged table can be written, but its version can't be recorded.
+        patch.setattr(jobs, "_VERSIONS", T.StructType([T.StructField("version", T.DateType())]))
+        with pytest.raises(Exception):
+            jobs.upsert_last_known(spark, early, lake)
+    assert same_multiset(rows_of_spark(jobs.read_last_known(spark, lake)), before)
+    for _ in range(2):
+        jobs.upsert_last_known(spark, early, lake)
+        assert same_multiset(rows_of_spark(jobs.read_last_known(spark, lake)), rows_of_spark(newest_per_address(typed)))
