@@ -7,11 +7,16 @@ matrix with its transpose.  Only few of its entries are needed:
 * Two sets that overlap enough share an n-gram among the first few of each in
   any common order, so only those entries are multiplied.  N-grams known to
   be frequent come last in that order.
-* Blocks of documents around one text are multiplied with a single member
-  first.  Those that it connects need no further comparison with each other.
-* Each pair's overlap is first counted over these few n-grams alone.  Pairs that
-  can't reach what their sizes demand, even if all later n-grams were common,
-  are dropped before texts are compared.
+* Rows are dealt into blocks.  A block's centre is a set that has most of its
+  first n-grams in common with others, such as the original of many near
+  copies.  Every set is multiplied with its centre, which gives their exact
+  overlap.
+* Within a block the centre's n-grams come last.  Two sets that have too little
+  in common with it can only link if they share an n-gram that it lacks, so the
+  n-grams that all members of a block have in common are never paired up.
+* Overlap counts are accumulated per pair.  Pairs that can't reach what their
+  sizes demand, even if everything not yet counted were common, are dropped
+  before texts are compared.
 """
 
 from __future__ import annotations
@@ -33,8 +38,6 @@ MOST_FREQUENT = 200_000
 # must occur among them.
 COUNTED_TOGETHER = 1_500_000
 FREQUENT = 2
-# Hubs with which a set is compared in one round: those with most shingles in common.
-HUBS = 6
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -85,11 +88,14 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent))
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sets ``x`` and ``y`` can link if this shingle is the first
-    that they have in common: only later ones can add to the overlap."""
-    most = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    return most >= _least_overlap(F.col("x.n"), F.col("y.n"), percent)
+def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of these sizes could link at all."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _first_length(n: Column, percent: int) -> Column:
+    """How many first shingles a set of this size has, see ``_first``."""
+    return n - F.ceil(percent * n / 100) + 1
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
@@ -101,7 +107,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
         often = times >= FREQUENT
         rows = {"shingle": found[often], "times": times[often]}
         empty = pa.nulls(int(often.sum()), pa.int64())
-        return pa.RecordBatch.from_pydict(dict.fromkeys(("doc_id", "n", "node"), empty) | rows)
+        return pa.RecordBatch.from_pydict(dict.fromkeys(profile_names, empty) | rows)
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = [], 0
@@ -118,14 +124,22 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                     sets, held = [], 0
             empty = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(nodes), empty, empty],
-                ["doc_id", "n", "node", "shingle", "times"],
+                [
+                    batch.column(0),
+                    batch.column(2),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(nodes, pa.int64()),
+                    empty,
+                    empty,
+                ],
+                [*profile_names, "shingle", "times"],
             )
         if held:
             yield frequent(sets)
 
-    schema = "doc_id long, n long, node long, shingle long, times long"
-    return docs.select("doc_id", "text").mapInArrow(profile, schema)
+    profile_names = ["doc_id", "text_hash", "n", "node"]
+    schema = "doc_id long, text_hash long, n long, node long, shingle long, times long"
+    return docs.select("doc_id", "text", "text_hash").mapInArrow(profile, schema)
 
 
 def _frequent_shingles(profiles: DataFrame) -> np.ndarray:
@@ -134,15 +148,19 @@ def _frequent_shingles(profiles: DataFrame) -> np.ndarray:
     return np.sort(top.toArrow()["shingle"].to_numpy())
 
 
-def _first(found: np.ndarray, late: np.ndarray, percent: int) -> np.ndarray:
-    """Those shingles of a set, in the common order, of which any set that
-    overlaps it enough must hold one.  Shingles in ``late`` come last."""
-    if len(late):
-        at = np.searchsorted(late, found)
-        is_late = late[np.minimum(at, len(late) - 1)] == found
-        found = np.concatenate([found[~is_late], found[is_late]])
-    n = len(found)
-    return found[: n - -(-percent * n // 100) + 1] if n else found
+def _in_order(found: np.ndarray, late: np.ndarray) -> np.ndarray:
+    """A set's shingles in the common order: by hash, those in ``late`` last."""
+    if not len(late) or not len(found):
+        return found
+    at = np.searchsorted(late, found)
+    is_late = late[np.minimum(at, len(late) - 1)] == found
+    return np.concatenate([found[~is_late], found[is_late]])
+
+
+def _first(n: int, percent: int) -> int:
+    """How many shingles of a set, in any common order, must be looked at so
+    that every set that overlaps it enough holds one of them."""
+    return n - -(-percent * n // 100) + 1 if n else 0
 
 
 def _first_shingles(docs: DataFrame, size: int, percent: int, last: np.ndarray) -> DataFrame:
@@ -160,7 +178,8 @@ def _first_shingles(docs: DataFrame, size: int, percent: int, last: np.ndarray)
                     found = shingles(text.as_py(), size)
                     nodes.append(set_hash(found))
                     sizes.append(len(found))
-                    chosen.append(_first(found, late, percent))
+                    length = _first(len(found), percent)
+                    chosen.append(_in_order(found, late)[:length])
                     counts.append(len(chosen[-1]))
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -209,26 +228,6 @@ def _around_hubs(entries: DataFrame) -> DataFrame:
     return ordered.mapInArrow(follow, schema)
 
 
-def _digests(texts: DataFrame, size: int, percent: int, last: np.ndarray) -> DataFrame:
-    """For each node its first shingles, 16 bits of each, and how many follow."""
-    shared = texts.sparkSession.sparkContext.broadcast(last)
-
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts, later = [], []
-            for text in batch.column(1):
-                found = shingles(text.as_py(), size)
-                first = _first(found, shared.value, percent)
-                firsts.append(first.astype(np.uint16).tobytes())
-                later.append(len(found) - len(first))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(firsts, pa.binary()), pa.array(later, pa.int64())],
-                ["node", "first", "later"],
-            )
-
-    return texts.select("node", "text").mapInArrow(digest, "node long, first binary, later long")
-
-
 def _of_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) with what ``rows`` hold for each of the two nodes.
 
@@ -240,29 +239,6 @@ def _of_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return one.join(two, ["a", "b"])
 
 
-def _possible(pairs: DataFrame, digests: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs whose sets may overlap enough, by their first shingles.
-
-    In the common order one set's first shingles end before the other's.  Up
-    to there all common ones are counted, and of that set only the later ones
-    can add to them.  Shingles that agree in 16 bits by chance only raise the
-    count, so no link is lost.
-    """
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, m, y, n in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
-                one, two = np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)
-                most = int(np.isin(one, two).sum()) + max(m, n)
-                both = len(one) + m + len(two) + n
-                keep.append((100 + percent) * most >= percent * both)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    compared = _of_both(pairs, digests).select("a", "b", "first_a", "later_a", "first_b", "later_b")
-    return compared.mapInArrow(compare, "a long, b long")
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose whole sets overlap enough."""
 
@@ -294,15 +270,18 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     Two documents link where ``percent`` of the union of their sets of
     ``size``-word shingles is common to both; ``component_id`` is the smallest
     ``doc_id`` that can be reached.  Documents without words link with
-    nothing.  Repeated rows link with each other; rows without an id are
-    returned as they are, without a component.
+    nothing.  Repeated rows link with each other, and rows with one id but
+    different texts are judged each by its own text.  Rows without an id are
+    returned as they are, without a component.  An empty table gives an empty
+    one, other columns are ignored, and texts count whole, however long.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     named = docs.where("doc_id is not null")
     profiles = stored(_profiles(docs, size), "profiles")
-    rows = profiles.where("n is not null").select("doc_id", "n", "node")
+    rows = profiles.where("n is not null").select("doc_id", "text_hash", "n", "node")
     nodes = rows.where("n > 0 and doc_id is not null").groupBy("node")
-    nodes = stored(nodes.agg(F.min("doc_id").alias("doc_id")), "nodes")
+    one = F.min(F.struct("doc_id", "text_hash")).alias("one")
+    nodes = stored(nodes.agg(one).select("node", "one.*"), "nodes")
     last = _frequent_shingles(profiles)
     around = stored(
         _around_hubs(_first_shingles(named, size, percent, last)), "shared-shingles"
@@ -310,15 +289,21 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     entries = around.select("shingle", "node", "n", "at").union(
         around.select("shingle", "hub", "hub_n", "hub_at").distinct()
     )
-    # Of two sets that link, the smaller one holds a common shingle this early.
-    early = F.col("n") - F.col("at") >= _least_overlap(F.col("n"), F.col("n"), percent)
-    entries = entries.withColumn("early", early)
-    active = entries.select("node").distinct().join(nodes, "node")
-    texts = stored(
-        named.join(active, "doc_id").select("node", "text").dropDuplicates(["node"]), "texts"
+    entries = stored(entries, "entries")
+    centres = stored(_centres(entries, percent), "centres")
+    chosen = centres.join(nodes, "node").select("doc_id", "text_hash", "node")
+    texts = named.join(chosen, ["doc_id", "text_hash"])
+    texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "texts")
+    members = stored(_with_centres(centres, texts, size, percent, last), "members")
+    union = F.expr("n + centre_n - common")
+    near = members.where(100 * F.col("common") >= percent * union).select("node", "centre")
+    groups = stored(connected_components(near.toDF("a", "b")), "groups")
+    pairs = _within_blocks(members, groups, percent).union(
+        _across_blocks(entries, centres, groups, percent)
     )
-    digests = stored(_digests(texts, size, percent, last), "digests")
-    links = _linked(entries, texts, digests, size, percent)
+    pairs = stored(pairs.distinct(), "pairs")
+    found = _confirmed(pairs, texts, size, percent)
+    links = groups.toDF("a", "b").union(found)
     components = nodes.join(connected_components(links), "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
@@ -330,78 +315,148 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     )
 
 
-# Rounds in which blocks are multiplied with single members.
-MOST_ROUNDS = 8
+def _centres(entries: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``n`` and its block's ``centre`` and ``centre_n`` for each set.
 
-
-def _linked(
-    entries: DataFrame, texts: DataFrame, digests: DataFrame, size: int, percent: int
+    Each shingle names the set with the largest share of first shingles in
+    common with others, for every scale of sizes.  A set's centre is the one
+    that most of its shingles name.  It may be the set itself.
+    """
+    shared = F.count("*") / _first_length(F.first("n"), percent)
+    scale = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+    shares = entries.groupBy("node").agg(shared.alias("share"))
+    scored = entries.join(shares, "node").withColumn("scale", scale)
+    candidate = F.struct("share", F.col("node").alias("centre"), F.col("n").alias("centre_n"))
+    best = scored.groupBy("shingle", "scale").agg(F.max(candidate).alias("c"))
+    scales = F.explode(F.sequence(F.col("scale") - 1, F.col("scale") + 1)).alias("scale")
+    named = scored.drop("share").join(best.select("shingle", scales, "c.*"), ["shingle", "scale"])
+    alike = _sizes_allow(F.col("n"), F.col("centre_n"), percent)
+    named = named.where(alike | F.expr("node = centre"))
+    votes = named.groupBy("node", "n", "centre", "centre_n", "share").agg(F.count("*").alias("k"))
+    most = F.max(F.struct("k", "share", "centre", "centre_n")).alias("c")
+    return votes.groupBy("node", "n").agg(most).select("node", "n", "c.centre", "c.centre_n")
+
+
+def _with_centres(
+    centres: DataFrame, texts: DataFrame, size: int, percent: int, last: np.ndarray
 ) -> DataFrame:
-    """Links that connect all sets which any links connect.
+    """Each set multiplied with its block's centre.
 
-    In each round every shingle picks one of its sets, and the others are
-    compared with it unless they are connected already.  The number of pairs
-    is that of the entries, however large a block is.  Once this finds few new
-    links, or few pairs are left, all remaining pairs are compared.
+    ``common`` is their overlap.  ``outside`` holds the set's first shingles
+    among those that the centre lacks, ``beyond`` counts the rest of these, and
+    ``inside`` continues the first shingles with those of the centre.
     """
-    schema = "a long, b long"
-    links = entries.sparkSession.createDataFrame([], schema)
-    groups = links.toDF("node", "component")
-    few_found = False
-    for turn in range(MOST_ROUNDS + 1):
-        grouped = entries.join(groups, "node", "left").select(
-            "shingle",
-            F.struct("node", "n", "at", "early", F.coalesce("component", "node").alias("g")).alias(
-                "x"
-            ),
-        )
-        early = F.sum(F.col("x.early").cast("long"))
-        sizes = grouped.groupBy("shingle", "x.g").agg(F.count("*").alias("k"), early.alias("e"))
-        # Early sets, each with all sets of other groups.
-        pairs = F.sum("k") * F.sum("e") - F.sum(F.col("k") * F.col("e"))
-        split = sizes.groupBy("shingle").agg(
-            pairs.alias("pairs"), F.max_by("g", F.struct("k", "g")).alias("main")
-        )
-        open_ = stored(grouped.join(split.where("pairs > 0"), "shingle"), "open-shingles")
-        pairs_by_shingle = open_.groupBy("shingle").agg(F.count("*").alias("k"), F.max("pairs"))
-        held, pairs_left = pairs_by_shingle.agg(F.sum("k"), F.sum("max(pairs)")).first()
-        if not held:
-            break
-        last = few_found or turn == MOST_ROUNDS or pairs_left < 3 * held
-        pairs = _remaining(open_, percent) if last else _with_one(open_, turn, percent)
-        pairs = stored(pairs, "pairs")
-        possible = stored(_possible(pairs, digests, percent), "possible-pairs")
-        found = stored(_confirmed(possible, texts, size, percent), "links")
-        links = links.union(found)
-        if last:
-            break
-        few_found = 50 * found.count() < pairs.count()
-        groups = stored(connected_components(links), "groups")
-    return links
-
-
-def _ordered(x: str, y: str) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
-def _with_one(open_: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each shingle's sets paired with an early one, another in every turn.
-
-    All shingles prefer the same sets, so that near copies meet around few hubs.
+    shared = texts.sparkSession.sparkContext.broadcast(last)
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest, of_centre = None, np.empty(0, np.int64)
+        for batch in batches:
+            common, outside, beyond, inside = [], [], [], []
+            for centre, text, centre_text in zip(*batch.columns[3:], strict=True):
+                if centre.as_py() != latest:
+                    latest, of_centre = centre.as_py(), shingles(centre_text.as_py(), size)
+                found = _in_order(shingles(text.as_py(), size), shared.value)
+                within = np.isin(found, of_centre, assume_unique=True)
+                length = _first(len(found), percent)
+                lacking = found[~within]
+                common.append(len(found) - len(lacking))
+                outside.append(lacking[:length])
+                beyond.append(len(lacking) - len(outside[-1]))
+                inside.append(found[within][: length - len(outside[-1])])
+            new = {
+                "common": pa.array(common, pa.int64()),
+                "outside": pa.array(outside, pa.list_(pa.int64())),
+                "beyond": pa.array(beyond, pa.int64()),
+                "inside": pa.array(inside, pa.list_(pa.int64())),
+            }
+            known = batch.select(["node", "n", "centre", "centre_n"])
+            yield pa.RecordBatch.from_arrays(
+                [*known.columns, *new.values()], [*known.schema.names, *new]
+            )
+
+    away = centres.where("node <> centre")
+    of_centres = texts.toDF("centre", "centre_text").join(away, "centre", "left_semi")
+    both = texts.join(away, "node").join(of_centres, "centre")
+    both = both.select("node", "n", "centre_n", "centre", "text", "centre_text")
+    schema = (
+        "node long, n int, centre long, centre_n int, common long, "
+        "outside array<long>, beyond long, inside array<long>"
+    )
+    return both.mapInArrow(multiply, schema)
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with ``g``, the group of linked sets to which ``node`` belongs so far."""
+    return rows.join(groups.withColumnRenamed("component", "g"), "node", "left").withColumn(
+        "g", F.coalesce("g", "node")
+    )
+
+
+def _paired(rows: DataFrame, keys: list[str], apart: str, columns: list[str]) -> DataFrame:
+    """Rows ``x`` and ``y`` that agree in ``keys`` and differ in ``apart``, each pair once.
+
+    The commonest value of ``apart`` under a key never meets itself, so a key
+    that one group dominates costs no more than the rows outside this group.
     """
-    place = F.xxhash64("x.node", F.lit(turn))
-    hubs = open_.where("x.early").groupBy("shingle").agg(F.min_by("x", place).alias("y"))
-    pairs = open_.join(hubs, "shingle").where("x.g <> y.g").where(_may_link(percent))
-    pairs = pairs.groupBy("x.node", F.col("y.node").alias("hub")).agg(F.count("*").alias("k"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("k"), "hub"))
-    best = pairs.withColumn("rank", rank).where(F.col("rank") <= HUBS)
-    return best.select(_ordered("node", "hub")).distinct()
-
-
-def _remaining(open_: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets with a shingle in common that aren't connected yet and
-    may link.  Sets of a shingle's largest group only meet those outside it."""
-    outside = open_.where("x.g <> main").select("shingle", F.col("x").alias("y"))
-    pairs = open_.select("shingle", "x", "main").join(outside, "shingle")
-    pairs = pairs.where("x.g <> y.g and (x.early or y.early) and (x.g = main or x.node < y.node)")
-    return pairs.where(_may_link(percent)).select(_ordered("x.node", "y.node")).distinct()
+    counts = rows.groupBy(*keys, apart).agg(F.count("*").alias("k"))
+    main = counts.groupBy(*keys).agg(
+        F.max_by(apart, F.struct("k", apart)).alias("main"), F.count("*").alias("values")
+    )
+    mixed = rows.select(*keys, F.struct(*columns).alias("x")).join(
+        main.where("values > 1").drop("values"), keys
+    )
+    others = mixed.where(f"x.{apart} <> main").select(*keys, F.col("x").alias("y"))
+    once = f"x.{apart} <> y.{apart} and (x.{apart} = main or x.node < y.node) and x.g <> y.g"
+    return mixed.join(others, keys).where(once)
+
+
+def _ordered() -> list[Column]:
+    return [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
+
+
+def _within_blocks(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one block that may link, though not both link to its centre."""
+    x_n, y_n = F.col("x.n"), F.col("y.n")
+    least = _least_overlap(x_n, y_n, percent)
+    with_centre = F.least("x.common", "y.common")
+    rows = _grouped(members, groups)
+    columns = ["node", "n", "g", "common", "beyond"]
+    outside = rows.select("centre", *columns, F.explode("outside").alias("shingle"))
+    pairs = _paired(outside, ["centre", "shingle"], "g", columns)
+    pairs = pairs.where(_sizes_allow(x_n, y_n, percent))
+    most = F.count("*") + F.first(F.greatest("x.beyond", "y.beyond") + with_centre)
+    pairs = pairs.groupBy(*_ordered()).agg(most.alias("most"), F.first(least).alias("least"))
+    # Where a set is smaller than the centre, what two sets have in common with
+    # it can suffice.  Only sets of such sizes are paired by its shingles.
+    reach = F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
+    rows = rows.withColumn("reach", reach)
+    apart = F.when(F.expr("g <> centre_g"), F.col("reach"))
+    rows = rows.join(groups.toDF("centre", "centre_g"), "centre", "left")
+    rows = rows.withColumn("centre_g", F.coalesce("centre_g", "centre"))
+    blocks = rows.groupBy("centre").agg(
+        F.min("n").alias("smallest"), F.max(apart).alias("furthest")
+    )
+    small = rows.join(blocks, "centre").where(
+        "n <= furthest or (g <> centre_g and reach >= smallest)"
+    )
+    inside = small.select("centre", *columns, F.explode("inside").alias("shingle"))
+    more = _paired(inside, ["centre", "shingle"], "g", columns)
+    more = more.where(_sizes_allow(x_n, y_n, percent) & (with_centre >= least))
+    return pairs.where("most >= least").select("a", "b").union(more.select(*_ordered()))
+
+
+def _across_blocks(
+    entries: DataFrame, centres: DataFrame, groups: DataFrame, percent: int
+) -> DataFrame:
+    """Pairs of different blocks that may link."""
+    x_n, y_n = F.col("x.n"), F.col("y.n")
+    rows = entries.join(_grouped(centres.select("node", "centre"), groups), "node")
+    pairs = _paired(rows, ["shingle"], "centre", ["node", "n", "g", "centre"])
+    pairs = pairs.where("x.centre <> y.node and y.centre <> x.node")
+    pairs = pairs.where(_sizes_allow(x_n, y_n, percent))
+    later = F.greatest(x_n - _first_length(x_n, percent), y_n - _first_length(y_n, percent))
+    pairs = pairs.groupBy(*_ordered()).agg(
+        (F.count("*") + F.first(later)).alias("most"),
+        F.first(_least_overlap(x_n, y_n, percent)).alias("least"),
+    )
+    return pairs.where("most >= least").select("a", "b")

@@ -43,8 +43,8 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_ngram_join_equals_brute_force(docs):
-    rows = docs.collect()
+def linked_by_brute_force(rows):
+    """Size of the shingle set and smallest linked id of every document."""
     sets = {}
     for r in rows:
         w = WORD.findall((r["text"] or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -55,10 +55,47 @@ def test_ngram_join_equals_brute_force(docs):
         if common and 100 * common >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_ngram_join_equals_brute_force(docs):
     found = ngram_join.link_documents(docs).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
-        i: (len(sets[i]), group[i]) for i in sets
-    }
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found}
+    assert got == linked_by_brute_force(docs.collect())
+
+
+def test_ngram_join_around_the_limit_of_large_groups(spark):
+    """Invented families of texts: copies of copies, edited, cut and extended so
+    that many pairs lie just above or below the limit."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(3000)]
+    passage = rng.choices(words, k=30)
+    texts = []
+    for _ in range(5):
+        family = [rng.choices(words, k=120) + passage]
+        for _ in range(90):
+            copy = list(family[0] if rng.random() < 0.7 else rng.choice(family))
+            for _ in range(rng.randint(0, 6)):
+                copy[rng.randrange(len(copy))] = rng.choice(words)
+            cut = rng.randint(0, 25)
+            copy = copy[cut:] if rng.random() < 0.5 else copy + rng.choices(words, k=cut)
+            family.append(copy)
+        texts += [" ".join(t) for t in family]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = linked_by_brute_force(docs.collect())
+    assert 20 < len({group for _, group in expected.values()}) < 400
+    found = ngram_join.link_documents(docs).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+
+
+def test_ngram_join_tells_texts_of_one_id_apart(spark):
+    one, other = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
+    rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, "alone"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", F.lit("x"))
+    found = ngram_join.link_documents(docs).select("doc_id", "component_id").collect()
+    expected = [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (None, None)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
 def test_quality_counts_equal_plain_python(docs):
