@@ -119,7 +119,7 @@ def backfill(spark: SparkSession, bronze: DataFrame, ring, lake: lk.Lake) -> int
     """Refine every bronze snapshot missing from history, oldest day first.
 
     The missing stamps are found once.  Each UTC day is then read by a range
-    of stamps and written as whole snapshot folders, so a stopped run loses at
+    of stamps and moved once, into whole snapshot folders, so a stopped run loses at
     most its open day and the next run continues where history ends.  Returns
     the snapshots added.
     """
@@ -131,7 +131,7 @@ def backfill(spark: SparkSession, bronze: DataFrame, ring, lake: lk.Lake) -> int
     for _, stamps in sorted(days.items()):
         first, last = (F.timestamp_micros(F.lit(m)) for m in (min(stamps), max(stamps)))
         rows = bronze.where(F.col(STAMP).between(first, last))
-        rows = rows.join(stamp_rows(spark, stamps), STAMP, "left_semi")
+        rows = rows.join(F.broadcast(stamp_rows(spark, stamps)), STAMP, "left_semi")
         lk.replace_snapshots(to_silver(rows.select(*BRONZE_COLUMNS), ring), lake.history, lake.fmt)
     return sum(map(len, days.values()))
 
@@ -159,7 +159,8 @@ def write_gold(spark: SparkSession, lake: lk.Lake) -> None:
         held = lk.read_table(spark, path, lake.fmt, _SNAPSHOT_KEY).select(SNAPSHOT_ID).distinct()
         missing = history.select(SNAPSHOT_ID).distinct().join(held, SNAPSHOT_ID, "left_anti")
         if not missing.isEmpty():
-            lk.replace_snapshots(summarise(history.join(missing, SNAPSHOT_ID, "left_semi")), path, lake.fmt)
+            lacking = history.join(F.broadcast(missing), SNAPSHOT_ID, "left_semi")
+            lk.replace_snapshots(summarise(lacking), path, lake.fmt)
 
 
 def read_gold(spark: SparkSession, lake: lk.Lake, name: str) -> DataFrame:

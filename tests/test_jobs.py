@@ -142,6 +142,22 @@ def test_backfill_resumes_without_copies(spark, scratch, small_dir):
     assert jobs.read_history(spark, lake).count() == bronze.count()
 
 
+def test_history_and_gold_move_reports_only_into_their_folders(spark, scratch, small_dir, monkeypatch):
+    lake, bronze, plans = lk.Lake(scratch), inputs.bronze(spark, small_dir), []
+    write = lk.replace_snapshots
+
+    def recorded(rows, path, fmt="parquet"):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path, fmt)
+
+    monkeypatch.setattr(lk, "replace_snapshots", recorded)
+    jobs.backfill(spark, bronze, RING, lake)
+    jobs.write_gold(spark, lake)
+    assert len(plans) == 1 + len(jobs.GOLD_TABLES)
+    joins = [line for p in plans for line in p.splitlines() if "LeftSemi" in line]
+    assert len(joins) == len(plans) and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_last_known_state_merge_is_order_free(spark, small_dir):
     typed = type_states(inputs.bronze(spark, small_dir))
     stamps = sorted(r[0] for r in typed.select(STAMP).distinct().collect())
