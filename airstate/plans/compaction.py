@@ -52,6 +52,15 @@ def _fingerprint(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first())
 
 
+def _file_count(size: int, target_bytes: int) -> int:
+    """Into how many files ``size`` bytes go: each gets between half the target and all of it.
+
+    A task sorts the rows of one file, which take several times the file's size on
+    their way there.
+    """
+    return max(1, 2 * size // target_bytes)
+
+
 def _write_sorted(rows: DataFrame, files: int, path: str, fmt: str) -> None:
     order = [STAMP, "icao24"]
     spread = rows.repartitionByRange(files, *order) if files > 1 else rows.coalesce(1)
@@ -88,7 +97,7 @@ def replace_day(spark: SparkSession, lake: lk.Lake, day: date, copy: str, target
     rows = spark.read.parquet(copy)
     size = rows.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
     merged = rows.withColumn(SNAPSHOT_ID, F.lit(lk.MANY_SNAPSHOTS).cast("long"))
-    _write_sorted(merged, max(1, (size or 0) // target_bytes), _day_path(lake, day), lake.fmt)
+    _write_sorted(merged, _file_count(size or 0, target_bytes), _day_path(lake, day), lake.fmt)
     if _fingerprint(_day_rows(spark, lake, day).select(rows.columns)) != _fingerprint(rows):
         raise RuntimeError(f"bronze of {day} differs from its copy in {copy}, which stays in use")
     _record_swap(spark, lake, day, copy, done=True)
@@ -109,7 +118,7 @@ def compact(spark: SparkSession, lake: lk.Lake, target_bytes: int = TARGET_BYTES
     for day, copy in lk.open_swaps(spark, lake).items():
         replace_day(spark, lake, day, copy, target_bytes)
     for found in day_files(spark, lake, target_bytes).where("small_files > 1").orderBy("day").collect():
-        copy = copy_day(spark, lake, found["day"], max(1, found["bytes"] // target_bytes))
+        copy = copy_day(spark, lake, found["day"], _file_count(found["bytes"], target_bytes))
         replace_day(spark, lake, found["day"], copy, target_bytes)
         lk.remove_folder(spark, copy)
     return compaction_report(spark, lake, {r["day"]: r["files"] for r in before})

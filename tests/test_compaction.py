@@ -49,6 +49,15 @@ def test_days_keep_files_near_the_target(spark, seeded):
     assert max(r["files"] for r in files) > 1 and all(r["small_files"] < 2 for r in files)
 
 
+def test_no_file_grows_far_beyond_the_target(spark, seeded):
+    day = compaction.day_files(spark, seeded).agg(F.min("day")).first()[0]
+    copy = compaction.copy_day(spark, seeded, day, 1)
+    size = spark.read.parquet(copy).select("_metadata.file_size").first()[0]
+    compaction.replace_day(spark, seeded, day, copy, size * 10 // 19)
+    files = {r["day"]: r["files"] for r in compaction.day_files(spark, seeded).collect()}
+    assert files[day] == 3
+
+
 @pytest.mark.parametrize("stop_after", ["copying", "recording", "emptying", "replacing"])
 def test_a_stopped_run_is_finished_by_the_next(spark, seeded, monkeypatch, stop_after):
     before = bronze_of(spark, seeded)
