@@ -3,8 +3,9 @@
 Comparing every aircraft with every other doesn't scale, and a grid of degrees
 breaks at the date line and the poles.  Positions are therefore put into cubes of
 space around the globe's centre and into bands of altitude.  One side of the join
-enters every cube within reach, the other only its own, so each close pair meets
-in exactly one place.  Crowded cubes are split, so that no task gets one whole.
+enters its own cube and those within reach that come after it in a fixed order, the
+other only its own, so each close pair meets in exactly one place.  Crowded cubes are
+split, so that no task gets one whole.
 """
 
 from __future__ import annotations
@@ -25,14 +26,14 @@ CELL = ["cell_x", "cell_y", "cell_z", "cell_h"]
 
 
 def _placed(typed: DataFrame) -> DataFrame:
-    """Distinct airborne positions with a finite altitude, and where they are in km and metres."""
+    """Airborne positions with a finite altitude, and where they are in km and metres."""
     usable = (
         "on_ground = false and icao24 is not null and longitude between -180 and 180"
         " and latitude between -90 and 90 and abs(baro_altitude) < double('infinity')"
     )
     at = typed.where(usable).select(STAMP, "icao24", *(F.col(c).cast("double") for c in ("longitude", "latitude", "baro_altitude")))
     lon, lat = F.radians("longitude"), F.radians("latitude")
-    return at.distinct().withColumns(
+    return at.withColumns(
         {
             "x": EARTH_KM * F.cos(lat) * F.cos(lon),
             "y": EARTH_KM * F.cos(lat) * F.sin(lon),
@@ -55,28 +56,36 @@ def close_encounters(typed: DataFrame, max_km: float = MAX_KM, max_m: float = MA
     def cell(axis: str, shift: float = 0.0) -> Column:
         return F.floor((F.col(axis) + shift) / (CELL_LIMITS * reach[axis]))
 
-    home = placed.withColumns({name: cell(axis) for name, axis in zip(CELL, "xyzh", strict=True)})
+    own = {name: cell(axis) for name, axis in zip(CELL, "xyzh", strict=True)}
+    place = [STAMP, *CELL, "share"]
+    home = placed.withColumns(own)
     crowded = home.groupBy(STAMP, *CELL).count().where(F.col("count") > CROWD)
-    crowded = crowded.select(STAMP, *CELL, F.ceil(F.col("count") / CROWD).alias("shares"))
+    # At most one row for every CROWD reports.
+    crowded = F.broadcast(crowded.select(STAMP, *CELL, F.ceil(F.col("count") / CROWD).alias("shares")))
     shares = F.coalesce("shares", F.lit(1))
     home = home.join(crowded, [STAMP, *CELL], "left").withColumn(
         "share", F.pmod(F.xxhash64("icao24", "longitude", "latitude", "h"), shares)
     )
-    visits = placed
+    visits = placed.withColumn("own", F.struct(*(c.alias(name) for name, c in own.items())))
     for name, axis in zip(CELL, "xyzh", strict=True):
         near = F.array_distinct(F.array(cell(axis, -reach[axis]), cell(axis, reach[axis])))
         visits = visits.withColumn(name, F.explode(near))
+    visits = visits.where(F.struct(*CELL) >= F.col("own")).withColumn("at_home", F.struct(*CELL) == F.col("own"))
     visits = visits.join(crowded, [STAMP, *CELL], "left")
     visits = visits.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
 
-    a, b = visits.alias("a"), home.alias("b")
-    same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (STAMP, *CELL, "share")]
+    # Repeated reports go where they meet, so rows are moved only once.
+    report = [*place, "icao24", "longitude", "latitude", "baro_altitude"]
+    a = visits.select(*report, "at_home").repartition(*place).distinct().alias("a")
+    b = home.select(*report).repartition(*place).distinct().alias("b")
+    same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in place]
+    once = F.expr("a.icao24 < b.icao24 or (not a.at_home and a.icao24 > b.icao24)")
     gap = F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude"))
-    pairs = a.join(b, [*same_cell, F.col("a.icao24") < F.col("b.icao24"), gap < max_m])
+    pairs = a.join(b, [*same_cell, once, gap < max_m])
     pairs = pairs.select(
         F.col(f"a.{STAMP}").alias(STAMP),
-        F.col("a.icao24").alias("icao24_a"),
-        F.col("b.icao24").alias("icao24_b"),
+        F.least("a.icao24", "b.icao24").alias("icao24_a"),
+        F.greatest("a.icao24", "b.icao24").alias("icao24_b"),
         great_circle_km(*(F.struct(f"{side}.longitude", f"{side}.latitude") for side in "ab")).alias("distance_km"),
         gap.alias("altitude_gap_m"),
     )

@@ -53,6 +53,18 @@ def test_encounters_equal_comparing_all(spark, monkeypatch, crowd):
     assert all(found[k] == pytest.approx(want[k], abs=1e-6) for k in want)
 
 
+def test_reports_are_moved_once_to_where_they_meet(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = encounters.close_encounters(typed(spark, []))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    # Both sides of the join, the counts that each side asks for, and the pairs.
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 def test_any_time_finds_one_range_per_aircraft(spark):
     rng = random.Random(3)
     rows = [
