@@ -4,7 +4,7 @@ A flight is a stretch of polls that saw an aircraft in the air under one
 callsign without a pause longer than the gap.  Spark's session windows would
 drop files that land after the watermark.  Here a late file may extend a flight,
 join two or add one at any time, so the stream's state keeps the times at which
-each (address, callsign) was seen: eight bytes per poll.
+each (address, callsign) was seen.
 
 Each micro-batch writes only the flights that it changed.  A reader takes the last
 version of each; every ``FOLD_EVERY`` batches they are merged into one table,
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,11 @@ CHANGE_SCHEMA = "icao24 string, callsign string, first_seen long, last_seen long
 # Files without any aircraft still tell how late it is.  They are counted under a
 # null address, over several keys so that no task gets them all.
 CLOCKS = 16
+AIRCRAFT = ["icao24", "callsign"]
+SIGHTED = pa.schema([("icao24", pa.string()), ("callsign", pa.string()), ("seen", pa.int64())])
+# Aircraft are updated by the share: a call for each of them would take longer than
+# its work.  A stream must keep the number that it began with.
+SHARES = 1024
 
 
 @dataclass(frozen=True)
@@ -70,13 +76,24 @@ def sightings(polls: DataFrame) -> DataFrame:
     return polls.select(F.explode(every).alias("s"), F.unix_micros("polled_at").alias("seen")).select("s.*", "seen")
 
 
-def _flights(seen: np.ndarray, gap: int) -> dict[int, tuple[int, int]]:
-    """first_seen: (last_seen, polls) of the flights in sorted times."""
-    if not len(seen):
-        return {}
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(seen) > gap) + 1])
-    ends = np.append(starts[1:], len(seen))
-    return {int(seen[a]): (int(seen[b - 1]), int(b - a)) for a, b in zip(starts, ends, strict=True)}
+def _flights(sighted: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """The flights in distinct sightings that are sorted by aircraft, callsign and time."""
+    aircraft = sighted.groupby(AIRCRAFT, dropna=False, sort=False).ngroup().to_numpy()
+    seen = sighted["seen"].to_numpy(np.int64)
+    starts = np.ones(len(seen), bool)
+    starts[1:] = (aircraft[1:] != aircraft[:-1]) | (np.diff(seen) > gap)
+    first = np.flatnonzero(starts)
+    after = np.append(first[1:], len(seen))[: len(first)]
+    flights = sighted.iloc[first].rename(columns={"seen": "first_seen"})
+    return flights.assign(last_seen=seen[after - 1], polls=after - first)
+
+
+def _packed(sighted: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(sighted, SIGHTED, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, SIGHTED, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def changed_flights(polls: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -87,22 +104,23 @@ def changed_flights(polls: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
     """
     gap = gap_minutes * 60_000_000
 
-    def update(key: tuple, batches: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(state.get[0], np.int64) if state.exists else np.zeros(0, np.int64)
-        if pd.isna(key[0]):
-            newest = max([*known.tolist(), *(int(b["seen"].max()) for b in batches)])
-            seen, before, after = np.array([newest]), {}, {0: (newest, 1)}
-        else:
-            seen = np.unique(np.concatenate([known, *(b["seen"].to_numpy() for b in batches)]))
-            before, after = _flights(known, gap), _flights(seen, gap)
-        state.update((seen.tobytes(),))
-        rows = [(*key, first, *rest) for first, rest in after.items() if before.get(first) != rest]
-        rows += [(*key, first, first, 0) for first in before if first not in after]
-        if rows:
-            yield pd.DataFrame(rows, columns=["icao24", "callsign", "first_seen", "last_seen", "polls"])
-
-    return sightings(polls).groupBy("icao24", "callsign").applyInPandasWithState(
-        update, CHANGE_SCHEMA, "seen binary", "update", "NoTimeout"
+    def update(_: tuple, batches: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else SIGHTED.empty_table()
+        known = known.to_pandas()
+        sighted = pd.concat([known, *(b[SIGHTED.names] for b in batches)]).drop_duplicates()
+        sighted = sighted.sort_values(SIGHTED.names, ignore_index=True)
+        state.update((_packed(sighted),))
+        before, after = _flights(known, gap), _flights(sighted, gap)
+        both = pd.concat([before.assign(gone=True), after.assign(gone=False)], ignore_index=True)
+        changed = both.drop_duplicates([c for c in both.columns if c != "gone"], keep=False)
+        changed = changed.drop_duplicates([*AIRCRAFT, "first_seen"], keep="last")
+        last_seen = changed["last_seen"].where(~changed["gone"], changed["first_seen"])
+        changed = changed.assign(last_seen=last_seen, polls=changed["polls"].where(~changed["gone"], 0))
+        yield changed[[*AIRCRAFT, "first_seen", "last_seen", "polls"]]
+
+    shared = sightings(polls).withColumn("share", F.pmod(F.xxhash64(*AIRCRAFT), F.lit(SHARES)))
+    return shared.groupBy("share").applyInPandasWithState(
+        update, CHANGE_SCHEMA, "sighted binary", "update", "NoTimeout"
     )
 
 

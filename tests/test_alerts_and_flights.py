@@ -90,6 +90,19 @@ def test_flights_of_many_polls_in_any_order(spark, scratch):
     assert same_multiset(rows_of_spark(found), expected(landing, flights.FLIGHT_SESSIONS_SQL))
 
 
+def test_many_aircraft_are_updated_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(flights, "SHARES", 3)
+    landing, tables = f"{scratch}/landing", flights.FlightTables(scratch)
+    for poll in ((1, 0), (2, 30), (3, 200)):
+        land(spark, landing, [(*poll, [seen(f"4800{i:02}", None if i % 3 else "F") for i in range(poll[0], 40)])])
+        query = flights.start_flight_stream(spark, landing, tables, fmt="parquet")
+        query.awaitTermination()
+        updates = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        assert updates and max(updates) <= 3
+    found = rows_of_spark(flights.read_flights(spark, tables))
+    assert same_multiset(found, expected(landing, flights.FLIGHT_SESSIONS_SQL))
+
+
 def test_a_repeated_batch_replaces_its_first_attempt(spark, scratch):
     tables, write = flights.FlightTables(scratch), flights.write_changes(flights.FlightTables(scratch), fold_every=2)
 
