@@ -11,6 +11,8 @@ matrix with its transpose.  Only few of its entries are needed:
   first n-grams in common with others, such as the original of many near
   copies.  Every set is multiplied with its centre, which gives their exact
   overlap.
+* A set that may link to a member of a larger block visits it: it is multiplied
+  with that block's centre, too.  So it meets a block once, not each member.
 * Within a block the centre's n-grams come last.  Two sets that have too little
   in common with it can only link if they share an n-gram that it lacks, so the
   n-grams that all members of a block have in common are never paired up.
@@ -164,8 +166,8 @@ def _first(n: int, percent: int) -> int:
 
 
 def _first_shingles(docs: DataFrame, size: int, percent: int, last: np.ndarray) -> DataFrame:
-    """(shingle, node, n, at) for those shingles of each set of which any set
-    that overlaps it enough must hold one; ``at`` is its place in the set."""
+    """(shingle, node, n) for those shingles of each set of which any set that
+    overlaps it enough must hold one."""
     shared = docs.sparkSession.sparkContext.broadcast(last)
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,11 +188,10 @@ def _first_shingles(docs: DataFrame, size: int, percent: int, last: np.ndarray)
                         "shingle": np.concatenate(chosen),
                         "node": np.repeat(np.array(nodes, np.int64), counts),
                         "n": np.repeat(np.array(sizes, np.int32), counts),
-                        "at": np.concatenate([np.arange(k, dtype=np.int32) for k in counts]),
                     }
                 )
 
-    return docs.select("text").mapInArrow(first, "shingle long, node long, n int, at int")
+    return docs.select("text").mapInArrow(first, "shingle long, node long, n int")
 
 
 def _around_hubs(entries: DataFrame) -> DataFrame:
@@ -198,33 +199,30 @@ def _around_hubs(entries: DataFrame) -> DataFrame:
     each other one as ``node``.  Reads sorted rows as a stream."""
 
     def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = (None, 0, 0, 0, 0)  # shingle; first node, its size and place; latest node
+        last = (None, 0, 0, 0)  # shingle; first node and its size; latest node
         for batch in batches:
-            shingle, node, n, at = (c.to_numpy() for c in batch.columns)
+            shingle, node, n = (c.to_numpy() for c in batch.columns)
             if not len(shingle):
                 continue
             starts = np.concatenate([[shingle[0] != last[0]], shingle[1:] != shingle[:-1]])
             group = np.cumsum(starts)
             hubs = np.concatenate([[last[1]], node[starts]])[group]
             hub_sizes = np.concatenate([[last[2]], n[starts]])[group].astype(np.int32)
-            hub_places = np.concatenate([[last[3]], at[starts]])[group].astype(np.int32)
-            new = np.concatenate([[node[0] != last[4]], node[1:] != node[:-1]]) | starts
+            new = np.concatenate([[node[0] != last[3]], node[1:] != node[:-1]]) | starts
             keep = new & (node != hubs)
-            last = (shingle[-1], hubs[-1], hub_sizes[-1], hub_places[-1], node[-1])
+            last = (shingle[-1], hubs[-1], hub_sizes[-1], node[-1])
             yield pa.RecordBatch.from_pydict(
                 {
                     "shingle": shingle[keep],
                     "hub": hubs[keep],
                     "hub_n": hub_sizes[keep],
-                    "hub_at": hub_places[keep],
                     "node": node[keep],
                     "n": n[keep],
-                    "at": at[keep],
                 }
             )
 
     ordered = entries.repartition("shingle").sortWithinPartitions("shingle", "node")
-    schema = "shingle long, hub long, hub_n int, hub_at int, node long, n int, at int"
+    schema = "shingle long, hub long, hub_n int, node long, n int"
     return ordered.mapInArrow(follow, schema)
 
 
@@ -286,22 +284,23 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     around = stored(
         _around_hubs(_first_shingles(named, size, percent, last)), "shared-shingles"
     )
-    entries = around.select("shingle", "node", "n", "at").union(
-        around.select("shingle", "hub", "hub_n", "hub_at").distinct()
+    entries = around.select("shingle", "node", "n").union(
+        around.select("shingle", "hub", "hub_n").distinct()
     )
     entries = stored(entries, "entries")
     centres = stored(_centres(entries, percent), "centres")
-    chosen = centres.join(nodes, "node").select("doc_id", "text_hash", "node")
-    texts = named.join(chosen, ["doc_id", "text_hash"])
-    texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "texts")
-    members = stored(_with_centres(centres, texts, size, percent, last), "members")
+    home = centres.where("node <> centre").withColumn("home", F.lit(True))
+    visits = _visits(entries, centres, percent).withColumn("home", F.lit(False))
+    places = stored(home.unionByName(visits), "places")
+    compared = places.select("node").union(places.select("centre")).distinct()
+    chosen = compared.join(nodes, "node").select("doc_id", "text_hash", "node")
+    texts = named.join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    texts = stored(texts.select("node", "text"), "texts")
+    members = stored(_with_centres(places, texts, size, percent, last), "members")
     union = F.expr("n + centre_n - common")
     near = members.where(100 * F.col("common") >= percent * union).select("node", "centre")
     groups = stored(connected_components(near.toDF("a", "b")), "groups")
-    pairs = _within_blocks(members, groups, percent).union(
-        _across_blocks(entries, centres, groups, percent)
-    )
-    pairs = stored(pairs.distinct(), "pairs")
+    pairs = stored(_within_blocks(members, groups, percent).distinct(), "pairs")
     found = _confirmed(pairs, texts, size, percent)
     links = groups.toDF("a", "b").union(found)
     components = nodes.join(connected_components(links), "node", "left").select(
@@ -337,10 +336,44 @@ def _centres(entries: DataFrame, percent: int) -> DataFrame:
     return votes.groupBy("node", "n").agg(most).select("node", "n", "c.centre", "c.centre_n")
 
 
+def _visits(entries: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``n``, ``centre`` and ``centre_n`` for each set and every larger
+    block, not its own, of which it may link to a member.
+
+    Its first shingles that any member has among its own are at least as many as
+    it has in common with one member, so they bound the overlap with all of them.
+    """
+    members = centres.groupBy("centre", "centre_n").agg(F.count("*").alias("members"))
+    block = F.struct("members", "centre", "centre_n").alias("block")
+    rows = entries.join(
+        centres.join(members, ["centre", "centre_n"]).select("node", block), "node"
+    )
+    hosts = rows.groupBy("shingle", F.col("block").alias("host")).agg(
+        F.min("n").alias("smallest"), F.max("n").alias("largest")
+    )
+    n, smallest, largest = F.col("n"), F.col("smallest"), F.col("largest")
+    met = rows.join(hosts, "shingle").where("block < host and node <> host.centre")
+    met = met.where((100 * largest >= percent * n) & (100 * n >= percent * smallest))
+    met = met.groupBy("node", "n", "host").agg(
+        F.count("*").alias("k"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
+    )
+
+    def may_link(size: Column) -> Column:
+        later = F.greatest(size - _first_length(size, percent), n - _first_length(n, percent))
+        return F.col("k") + later + 1 >= _least_overlap(size, n, percent)
+
+    # The least is asked of the smallest or the largest member, give or take one for rounding.
+    least = F.greatest(smallest, F.ceil(percent * n / 100))
+    most = F.least(largest, F.floor(100 * n / percent))
+    return met.where(may_link(least) | may_link(most)).select(
+        "node", "n", "host.centre", "host.centre_n"
+    )
+
+
 def _with_centres(
-    centres: DataFrame, texts: DataFrame, size: int, percent: int, last: np.ndarray
+    places: DataFrame, texts: DataFrame, size: int, percent: int, last: np.ndarray
 ) -> DataFrame:
-    """Each set multiplied with its block's centre.
+    """Each set multiplied with the centres of its block and of those it visits.
 
     ``common`` is their overlap.  ``outside`` holds the set's first shingles
     among those that the centre lacks, ``beyond`` counts the rest of these, and
@@ -352,7 +385,7 @@ def _with_centres(
         latest, of_centre = None, np.empty(0, np.int64)
         for batch in batches:
             common, outside, beyond, inside = [], [], [], []
-            for centre, text, centre_text in zip(*batch.columns[3:], strict=True):
+            for centre, text, centre_text in zip(*batch.columns[4:], strict=True):
                 if centre.as_py() != latest:
                     latest, of_centre = centre.as_py(), shingles(centre_text.as_py(), size)
                 found = _in_order(shingles(text.as_py(), size), shared.value)
@@ -369,17 +402,16 @@ def _with_centres(
                 "beyond": pa.array(beyond, pa.int64()),
                 "inside": pa.array(inside, pa.list_(pa.int64())),
             }
-            known = batch.select(["node", "n", "centre", "centre_n"])
+            known = batch.select(["node", "n", "centre_n", "home", "centre"])
             yield pa.RecordBatch.from_arrays(
                 [*known.columns, *new.values()], [*known.schema.names, *new]
             )
 
-    away = centres.where("node <> centre")
-    of_centres = texts.toDF("centre", "centre_text").join(away, "centre", "left_semi")
-    both = texts.join(away, "node").join(of_centres, "centre")
-    both = both.select("node", "n", "centre_n", "centre", "text", "centre_text")
+    of_centres = texts.toDF("centre", "centre_text").join(places, "centre", "left_semi")
+    both = texts.join(places, "node").join(of_centres, "centre")
+    both = both.select("node", "n", "centre_n", "home", "centre", "text", "centre_text")
     schema = (
-        "node long, n int, centre long, centre_n int, common long, "
+        "node long, n int, centre_n int, home boolean, centre long, common long, "
         "outside array<long>, beyond long, inside array<long>"
     )
     return both.mapInArrow(multiply, schema)
@@ -415,17 +447,20 @@ def _ordered() -> list[Column]:
 
 
 def _within_blocks(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one block that may link, though not both link to its centre."""
+    """Pairs of one block that may link, though not both link to its centre.
+
+    Two visitors are not paired; they meet in the block of one of them.
+    """
     x_n, y_n = F.col("x.n"), F.col("y.n")
     least = _least_overlap(x_n, y_n, percent)
     with_centre = F.least("x.common", "y.common")
     rows = _grouped(members, groups)
-    columns = ["node", "n", "g", "common", "beyond"]
+    columns = ["node", "n", "g", "home", "common", "beyond"]
     outside = rows.select("centre", *columns, F.explode("outside").alias("shingle"))
     pairs = _paired(outside, ["centre", "shingle"], "g", columns)
-    pairs = pairs.where(_sizes_allow(x_n, y_n, percent))
+    allowed = F.expr("x.home or y.home") & _sizes_allow(x_n, y_n, percent)
     most = F.count("*") + F.first(F.greatest("x.beyond", "y.beyond") + with_centre)
-    pairs = pairs.groupBy(*_ordered()).agg(most.alias("most"), F.first(least).alias("least"))
+    pairs = pairs.where(allowed).groupBy("centre", *_ordered()).agg(most.alias("most"), F.first(least).alias("least"))
     # Where a set is smaller than the centre, what two sets have in common with
     # it can suffice.  Only sets of such sizes are paired by its shingles.
     reach = F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
@@ -441,22 +476,5 @@ def _within_blocks(members: DataFrame, groups: DataFrame, percent: int) -> DataF
     )
     inside = small.select("centre", *columns, F.explode("inside").alias("shingle"))
     more = _paired(inside, ["centre", "shingle"], "g", columns)
-    more = more.where(_sizes_allow(x_n, y_n, percent) & (with_centre >= least))
+    more = more.where(allowed & (with_centre >= least))
     return pairs.where("most >= least").select("a", "b").union(more.select(*_ordered()))
-
-
-def _across_blocks(
-    entries: DataFrame, centres: DataFrame, groups: DataFrame, percent: int
-) -> DataFrame:
-    """Pairs of different blocks that may link."""
-    x_n, y_n = F.col("x.n"), F.col("y.n")
-    rows = entries.join(_grouped(centres.select("node", "centre"), groups), "node")
-    pairs = _paired(rows, ["shingle"], "centre", ["node", "n", "g", "centre"])
-    pairs = pairs.where("x.centre <> y.node and y.centre <> x.node")
-    pairs = pairs.where(_sizes_allow(x_n, y_n, percent))
-    later = F.greatest(x_n - _first_length(x_n, percent), y_n - _first_length(y_n, percent))
-    pairs = pairs.groupBy(*_ordered()).agg(
-        (F.count("*") + F.first(later)).alias("most"),
-        F.first(_least_overlap(x_n, y_n, percent)).alias("least"),
-    )
-    return pairs.where("most >= least").select("a", "b")

@@ -89,6 +89,17 @@ def test_ngram_join_around_the_limit_of_large_groups(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
 
 
+def test_sets_meet_a_large_block_once_and_not_each_member(spark):
+    """Made-up sets: 300 near copies, and 5 others that share 15 of their first n-grams."""
+    held = [(s, node, 100) for node in range(300) for s in range(20)]
+    held += [(s, node, 100) for node in range(300, 305) for s in range(5, 25)]
+    entries = spark.createDataFrame(held, "shingle long, node long, n int")
+    blocks = [(node, 100, 0 if node < 300 else node, 100) for node in range(305)]
+    centres = spark.createDataFrame(blocks, "node long, n int, centre long, centre_n int")
+    visits = ngram_join._visits(entries, centres, 75).where("centre = 0")
+    assert sorted(r["node"] for r in visits.collect()) == list(range(300, 305))
+
+
 def test_ngram_join_tells_texts_of_one_id_apart(spark):
     one, other = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
     rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, "alone"), (None, one)]
