@@ -40,6 +40,8 @@ MOST_FREQUENT = 200_000
 # must occur among them.
 COUNTED_TOGETHER = 1_500_000
 FREQUENT = 2
+# Bits that mark the texts to be compared, and how many lie in one row.
+MARKS, MARKS_IN_ROW = 1 << 26, 1 << 15
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -237,6 +239,21 @@ def _of_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return one.join(two, ["a", "b"])
 
 
+def _marked(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All ``docs`` with the text of a ``chosen`` row, and few others.
+
+    A table of bits, of one size however many are chosen, is held against the
+    documents where they are, so that the texts of most others are never moved.
+    """
+    mark = F.pmod("text_hash", F.lit(MARKS))
+    row, place = F.floor(mark / MARKS_IN_ROW).alias("marks_row"), (mark % MARKS_IN_ROW).alias("place")
+    marks = chosen.select(row, place).groupBy("marks_row").agg(F.bitmap_construct_agg("place").alias("marks"))
+    byte = F.expr("cast(conv(hex(substring(marks, cast(place div 8 as int) + 1, 1)), 16, 10) as int)")
+    is_set = byte.bitwiseAND(F.expr("shiftleft(1, cast(place % 8 as int))")) != 0
+    placed = docs.select("*", row, place).join(F.broadcast(marks), "marks_row")
+    return placed.where(is_set).select(docs.columns)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose whole sets overlap enough."""
 
@@ -294,7 +311,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     places = stored(home.unionByName(visits), "places")
     compared = places.select("node").union(places.select("centre")).distinct()
     chosen = compared.join(nodes, "node").select("doc_id", "text_hash", "node")
-    texts = named.join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    texts = _marked(named, chosen).join(chosen, ["doc_id", "text_hash"])
+    texts = texts.dropDuplicates(["doc_id", "text_hash"])
     texts = stored(texts.select("node", "text"), "texts")
     members = stored(_with_centres(places, texts, size, percent, last), "members")
     union = F.expr("n + centre_n - common")

@@ -100,6 +100,13 @@ def test_sets_meet_a_large_block_once_and_not_each_member(spark):
     assert sorted(r["node"] for r in visits.collect()) == list(range(300, 305))
 
 
+def test_texts_that_are_not_compared_stay_where_they_are(spark):
+    docs = spark.range(20000).select(F.xxhash64("id").alias("text_hash"), "id")
+    chosen = docs.where("id % 10 = 0")
+    found = {r["id"] for r in ngram_join._marked(docs, chosen).collect()}
+    assert found >= set(range(0, 20000, 10)) and len(found) < 2100
+
+
 def test_ngram_join_tells_texts_of_one_id_apart(spark):
     one, other = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
     rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, "alone"), (None, one)]
