@@ -18,7 +18,8 @@ from __future__ import annotations
 import heapq
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstate.llm.storage import stored
@@ -143,11 +144,17 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     known = {r["source"]: r["blocks"] for r in lengths.toLocalIterator()}
     end = max((ceil(n / rates[s]) for s, n in known.items()), default=0)
     passes = [(s, slots.get(s), rates[s], n, max(1, ceil(end * rates[s] / n))) for s, n in known.items()]
-    plan = spark.createDataFrame(passes, "source string, slots long, rate double, blocks long, passes long")
+    plan = _small_table(
+        spark,
+        passes,
+        {"source": pa.string(), "slots": pa.int64(), "rate": pa.float64(), "blocks": pa.int64(), "passes": pa.int64()},
+    )
     timetable: dict[str | None, list[int]] = {s: [] for s in rates}
     for slot, (source, _) in enumerate(one_period(slots)):
         timetable[source].append(slot)
-    table = spark.createDataFrame(list(timetable.items()), "source string, times array<long>")
+    table = _small_table(
+        spark, list(timetable.items()), {"source": pa.string(), "times": pa.list_(pa.int64())}
+    )
     same = F.col("p.source").eqNullSafe(F.col("t.source"))
     plan = plan.alias("p").join(table.alias("t"), same).select("p.*", "times")
     same = F.col("d.source").eqNullSafe(F.col("p.source"))
@@ -166,6 +173,12 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     return mixed.where((F.col("epoch") == 0) | (F.col("slot") < end))
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], columns: dict[str, pa.DataType]) -> DataFrame:
+    """Rows as a table.  Going through Arrow, it needs no Python workers in the executors."""
+    values = [[row[i] for row in rows] for i in range(len(columns))]
+    return spark.createDataFrame(pa.table(values, schema=pa.schema(list(columns.items()))))
+
+
 def _known(counts: DataFrame, rates: dict[str | None, float]) -> DataFrame:
     """Counts of those sources that have a weight; ``rates`` bounds their number."""
     names = [s for s in rates if s is not None]

@@ -3,7 +3,8 @@
 ``tokenizers`` reads the file and defines the ids.  Its merge loop is the
 slow part on text with many rare words, so the same vocabulary is handed to
 ``tiktoken``, which gives equal ids several times as fast.  Texts with
-characters on which the two might differ go to ``tokenizers`` itself.
+characters on which the two might differ go to ``tokenizers`` itself, which
+is loaded with the first of them, as it takes much memory in every worker.
 """
 
 from __future__ import annotations
@@ -13,9 +14,14 @@ import os
 import re
 import sys
 import unicodedata
+from functools import cache, cached_property
+from typing import TYPE_CHECKING
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # How byte-level vocabularies cut text into pre-tokens unless their file says otherwise.
 _BYTE_LEVEL_PATTERN = (
     r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -43,20 +49,34 @@ def _other_numbers() -> str:
     )
 
 
+def _read(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+@cache
+def sentence_closers(path: str) -> np.ndarray:
+    """For each token id of a vocabulary file, whether its text ends a sentence or a line."""
+    parts = _read(path)
+    tokens = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
+    closes = np.zeros(max(tokens.values()) + 1, bool)
+    for token, i in tokens.items():
+        # Byte-level vocabularies write a line break as this letter.
+        closes[i] = token.removesuffix(_WORD_END)[-1:] in (".", "!", "?", "Ċ")
+    return closes
+
+
 class TextEncoder:
     """``encode(text)`` equals ``Tokenizer.encode(text, add_special_tokens=False).ids``,
     including the default handling of special strings inside texts."""
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self._library = Tokenizer.from_file(path)
-        self._library.no_truncation()
-        self._library.no_padding()
-        special = {t.content for t in self._library.get_added_tokens_decoder().values()}
+        self._path = path
+        parts = _read(path)
+        special = {t["content"] for t in parts["added_tokens"]}
         letters = _letter_bytes()
-        parts = json.loads(self._library.to_str())
         self._ends = parts["model"].get("end_of_word_suffix") == _WORD_END
         ranks = {}
         for token, rank in parts["model"]["vocab"].items():
@@ -87,6 +107,15 @@ class TextEncoder:
             os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_file(self._path)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids as unsigned 32-bit integers; none for null and empty text."""
         if not text:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstate.llm.tokens import encoder
+from airstate.llm.tokens import encoder, sentence_closers
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -80,18 +80,6 @@ def possible_cuts(
     return places, costs
 
 
-def sentence_closers(tokenizer_path: str) -> np.ndarray:
-    """For each token id, whether its text ends a sentence or a line."""
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_file(tokenizer_path)
-    closes = np.zeros(library.get_vocab_size(), bool)
-    for token, i in library.get_vocab().items():
-        # Byte-level vocabularies write a line break as this letter.
-        closes[i] = token.removesuffix("</w>")[-1:] in (".", "!", "?", "Ċ")
-    return closes
-
-
 def _pack_run(
     docs: list[tuple[int, np.ndarray]], closes: np.ndarray, window: int, first_sequence: int
 ) -> tuple[pa.RecordBatch, int]:
@@ -107,7 +95,7 @@ def _pack_run(
     doc = np.searchsorted(doc_ends, starts, side="right")
     sequence = np.searchsorted(cuts, starts, side="right")
     window_starts = np.concatenate([[0], cuts[:-1]])
-    raw = memoryview(stream.astype("<u4").tobytes())
+    raw = memoryview(stream.astype("<u4", copy=False)).cast("B")
     kinds = {0.0: "document", SENTENCE_CUT: "sentence", WORD_CUT: "word"}
     rows = pa.RecordBatch.from_pydict(
         {
@@ -145,11 +133,11 @@ def pack_documents(
         run: list[tuple[int, np.ndarray]] = []
         tokens, sequence = 0, None
         for batch in batches:
-            for doc_id, text, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_id, text, part in zip(*batch.columns, strict=True):
                 if sequence is None:
-                    sequence = part << 40
-                ids = np.append(encode(text), np.uint32(end_id))
-                run.append((doc_id, ids))
+                    sequence = part.as_py() << 40
+                ids = np.append(encode(text.as_py()), np.uint32(end_id))
+                run.append((doc_id.as_py(), ids))
                 tokens += len(ids)
                 if tokens >= RUN_TOKENS:
                     rows, sequence = _pack_run(run, closes, window, sequence)

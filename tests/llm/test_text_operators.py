@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airstate.llm import language_mixture, ngram_join, quality_rules, source_mixing
 from airstate.llm import token_counts, token_records, window_packing
 from airstate.llm.storage import stored
-from airstate.llm.tokens import TextEncoder, tokenizer_file
+from airstate.llm.tokens import TextEncoder, sentence_closers, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n long"
@@ -148,6 +148,24 @@ def test_encoder_and_token_counts_equal_the_library(docs, monkeypatch, held):
     }
 
 
+def test_the_library_is_loaded_only_for_texts_that_need_it():
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = TextEncoder(tokenizer_file(name))
+        encoder.encode("Plain text, with é and 12 numbers.\n")
+        assert "_library" not in vars(encoder)
+        encoder.encode("one <|endoftext|> two")
+        assert "_library" in vars(encoder)
+
+
+def test_sentence_closers_follow_the_vocabulary():
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        closes = sentence_closers(tokenizer_file(name))
+        library = TextEncoder(tokenizer_file(name))._library
+        assert len(closes) == library.get_vocab_size()
+        for token, i in library.get_vocab().items():
+            assert closes[i] == token.removesuffix("</w>").endswith((".", "!", "?", "Ċ"))
+
+
 def test_token_records_round_trip_and_damage(docs, scratch):
     path = tokenizer_file("word_bpe_49k.json")
     index = stored(token_records.write_token_records(docs, path, 2, scratch), "index")
@@ -212,6 +230,12 @@ def test_mix_uses_every_document(docs):
     assert mixed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_schedule_of_the_mix_needs_no_python_workers(docs):
+    weights = source_mixing.tempered_weights(source_mixing.source_sizes(docs))
+    plan = source_mixing.mix_sources(docs, weights)._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_languages_of_held_out_and_odd_texts(spark):
     rng = random.Random(1)
     words = {"x": ["the", "thing", "that"], "y": ["ein", "schön", "und"]}
